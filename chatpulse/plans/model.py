@@ -52,3 +52,26 @@ def bundle_validation_metrics(spark: SparkSession, folder: str, seed: int = 42,
     seq = F.coalesce(scorer.sequence(F.col("cleaned")), F.array().cast("array<int>"))
     scored = staged.withColumn("p", scorer.score(seq)).withColumn("y", binary_label("label"))
     return binary_metrics(scored, "y", "p")
+
+
+def saved_bundle_tensors(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
+    """Save the landed bundle (weights, vocabulary, padding rule, thresholds) and read its
+    weights back: (tensor, row, values)."""
+    from chatpulse.session import scratch_path
+    path = bundle_path or scratch_path(spark, "bundle")
+    landed_bundle(spark, folder).save(path)
+    return ModelBundle.load(spark, path).tensors.select("tensor", "row", "values")
+
+
+def loaded_bundle_vocabulary(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
+    """Save the landed bundle, load it back, and expose its vocabulary with its settings:
+    (token, token_id, freq, padding, low, high, n_tensors)."""
+    from chatpulse.session import scratch_path
+    path = bundle_path or scratch_path(spark, "bundle")
+    landed_bundle(spark, folder).save(path)
+    loaded = ModelBundle.load(spark, path)
+    n_tensors = loaded.tensors.select("tensor").distinct().count()
+    return loaded.vocabulary.select(
+        "token", "token_id", "freq", F.lit(loaded.padding).alias("padding"),
+        F.lit(float(loaded.low)).alias("low"), F.lit(float(loaded.high)).alias("high"),
+        F.lit(int(n_tensors)).alias("n_tensors"))

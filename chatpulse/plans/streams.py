@@ -39,11 +39,6 @@ def decoded_results(spark: SparkSession, folder: str) -> DataFrame:
                            result_label(F.col("m")).alias("sentiment")))
 
 
-DECODED_RESULTS_SQL = """
-WITH m AS (SELECT partition, "offset", decode(value) AS m FROM result_records WHERE value IS NOT NULL)
-SELECT partition, "offset", regexp_extract(m, '(?s)^(.*)=', 1) AS input_text, regexp_extract(m, '(?s)=([^=]*)$', 1) AS sentiment
-FROM m WHERE strpos(m, '=') > 0
-"""
 
 
 def compat_decoded_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,15 +162,3 @@ def search_index_written(spark: SparkSession, folder: str) -> DataFrame:
     IX.write_index(docs, f"{base}/table")
     IX.write_bulk_json(docs, f"{base}/ndjson")
     return IX.read_index(spark, f"{base}/table")
-
-
-INDEX_DOCUMENTS_SQL = """
-WITH m AS (SELECT topic, partition, "offset", "timestamp", decode(value) AS m FROM result_records WHERE value IS NOT NULL)
-SELECT topic || ':' || partition || ':' || "offset" AS message_id, "timestamp"::TIMESTAMP AS ts,
-       CAST("timestamp"::TIMESTAMP AS DATE) AS day,
-       regexp_extract(m, '(?s)^(.*)=', 1) AS input_text, regexp_extract(m, '(?s)=([^=]*)$', 1) AS sentiment
-FROM m WHERE strpos(m, '=') > 0
-"""
-
-INPUT_TOPIC_TEXTS_SQL = """SELECT partition, "offset", "timestamp"::TIMESTAMP AS ts, decode(value) AS text
-FROM feed_records WHERE topic = 'comments-in'"""

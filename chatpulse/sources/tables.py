@@ -51,17 +51,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one landed table with its declared schema.
-
-    New files named ``{name}.parquet`` or ``{name}*.parquet`` landing in ``folder``
-    (or inside a ``{name}.parquet`` directory) are picked up as they arrive.
-    """
-    schema = STREAM_SCHEMAS[name]
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(schema).format("parquet")
+    """Streaming read of one landed table file ``{folder}/{name}*.parquet`` with its
+    declared schema; further files named like it that land in ``folder`` are picked up."""
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-    if os.path.isdir(path):
-        return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder)
+
+
+def read_dataset_stream(spark: SparkSession, path: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a dataset directory holding records of table ``name``."""
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name]).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)

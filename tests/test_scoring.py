@@ -45,3 +45,15 @@ def test_validation_metrics_shape(spark):
     assert len(row) == 1
     assert row[0].n == 176
     assert 0 <= row[0].accuracy <= 1 and row[0].loss > 0
+
+
+def test_bundle_round_trip(spark):
+    folder = data_dir("sf0.001")
+    table = {(r["tensor"], r["row"]): r["values"] for r in pq.read_table(f"{folder}/model_tensors.parquet").to_pylist()}
+    got = {(r.tensor, r.row): r["values"] for r in M.saved_bundle_tensors(spark, folder).collect()}
+    assert got.keys() == table.keys()
+    for k, v in table.items():
+        assert np.array_equal(np.array(got[k], dtype=np.float32), np.array(v, dtype=np.float32))
+    vocab = M.loaded_bundle_vocabulary(spark, folder).collect()
+    assert len(vocab) == 4999
+    assert {(r.padding, r.low, r.high, r.n_tensors) for r in vocab} == {("word-count", 0.4, 0.7, 9)}
