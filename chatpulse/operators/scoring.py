@@ -25,18 +25,15 @@ from chatpulse.operators.network import network_from_tensors, predict
 from chatpulse.operators.vocabulary import make_dictionary_encoder
 from chatpulse.session import ship_package
 
-_NETWORKS: dict[int, object] = {}
+_CACHED: list = [None, None]
 
 
 def _network_for(weights_broadcast):
+    """The network of a broadcast, built once per worker process and broadcast value."""
     value = weights_broadcast.value
-    key = id(value)
-    net = _NETWORKS.get(key)
-    if net is None:
-        net = network_from_tensors(value)
-        _NETWORKS.clear()
-        _NETWORKS[key] = net
-    return net
+    if _CACHED[0] is not value:
+        _CACHED[0], _CACHED[1] = value, network_from_tensors(value)
+    return _CACHED[1]
 
 
 def make_score_udf(weights_broadcast):
