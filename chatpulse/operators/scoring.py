@@ -53,8 +53,9 @@ def make_score_udf(weights_broadcast):
 class Scorer:
     """Broadcasts one bundle's weights and vocabulary and builds scoring columns."""
 
-    def __init__(self, spark: SparkSession, bundle: ModelBundle):
+    def __init__(self, spark: SparkSession, bundle: ModelBundle, spread_to: int | None = None):
         ship_package(spark)
+        self.spread_to = spread_to if spread_to is not None else 2 * spark.sparkContext.defaultParallelism
         self.bundle = bundle
         weights = bundle.weight_arrays()
         self.embedding_rows = int(weights["embedding"].shape[0])
@@ -80,8 +81,12 @@ class Scorer:
         Text that cleans to nothing (or null) gets a null score and the label NA.
         """
         cols = keep if keep is not None else df.columns
-        staged = df.select(*cols, *([] if text_col in cols else [text_col])) \
-                   .withColumn("cleaned", clean_text(F.col(text_col)))
+        staged = df.select(*cols, *([] if text_col in cols else [text_col]))
+        if not staged.isStreaming and self.spread_to:
+            # the network is CPU-bound; a round-robin spread keeps every core busy even
+            # when the input is one file split or a small, coalesced shuffle output
+            staged = staged.repartition(self.spread_to)
+        staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
         staged = staged.withColumn("seq", self.sequence(F.col("cleaned")))
         staged = staged.withColumn("score", self.score(F.col("seq")))
         return staged.withColumn("sentiment", bucket_sentiment(F.col("score"), self.bundle.low, self.bundle.high))

@@ -62,9 +62,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+# Python tasks run one per core, so their linear algebra should not start extra threads.
+WORKER_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make ``chatpulse`` importable by Python workers (once per application)."""
+    """Make ``chatpulse`` importable by Python workers (once per application) and give
+    workers single-threaded linear algebra."""
     sc = spark.sparkContext
+    for key, value in WORKER_ENV.items():
+        sc.environment.setdefault(key, value)
     app = sc.applicationId
     if app in _SHIPPED:
         return
