@@ -18,6 +18,7 @@ from chatpulse.functions.text import (ENGLISH_STOP_WORDS, NOT_LETTER_OR_SPACE, S
 from chatpulse.operators.splits import split_three_way, split_train_validation
 from chatpulse.operators.vocabulary import (dictionary_encoder, encode_with_full_vocabulary,
                                             fit_capped_vocabulary, fit_full_vocabulary)
+from chatpulse.session import checkpoint_root
 from chatpulse.sources.tables import read_table
 
 VOCABULARY_CAP = 5000
@@ -326,9 +327,13 @@ def experiment_features(spark: SparkSession, folder: str, n: int = EXPERIMENT_RO
                         length: int = EXPERIMENT_LENGTH, seed: int = 1234) -> DataFrame:
     """Feature table of the experiment: first n reviews, signed labels, tokens, full-vocabulary
     ids fitted on those rows, ids left-padded to ``length``, and a 70/10/20 split."""
+    # the first n rows are a bounded top-n; materialise them once, since the vocabulary
+    # fit, the encoding and the final join each read them
     base = (first_reviews(spark, folder, n)
             .select("review_id", signed_review_label("label").alias("label"), tokenize(F.col("text")).alias("tokens"))
             .where(F.size("tokens") > 0))
+    checkpoint_root(spark)
+    base = base.checkpoint(eager=True)
     vocab = fit_full_vocabulary(base, "tokens")
     ids = encode_with_full_vocabulary(base, "review_id", "tokens", vocab)
     feats = base.join(ids, "review_id").withColumn("padded", pad_fixed(F.col("ids"), length))
