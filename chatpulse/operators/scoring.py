@@ -55,7 +55,7 @@ class Scorer:
 
     def __init__(self, spark: SparkSession, bundle: ModelBundle, spread_to: int | None = None):
         ship_package(spark)
-        self.spread_to = spread_to if spread_to is not None else 2 * spark.sparkContext.defaultParallelism
+        self.spread_to = spread_to if spread_to is not None else spark.sparkContext.defaultParallelism
         self.bundle = bundle
         weights = bundle.weight_arrays()
         self.embedding_rows = int(weights["embedding"].shape[0])
@@ -82,9 +82,9 @@ class Scorer:
         """
         cols = keep if keep is not None else df.columns
         staged = df.select(*cols, *([] if text_col in cols else [text_col]))
-        if not staged.isStreaming and self.spread_to:
-            # the network is CPU-bound; a round-robin spread keeps every core busy even
-            # when the input is one file split or a small, coalesced shuffle output
+        if not staged.isStreaming and self.spread_to and staged.rdd.getNumPartitions() < self.spread_to:
+            # the network is CPU-bound: an input of few splits (one small file, say) is
+            # spread round-robin so that every core scores; wide inputs are left alone
             staged = staged.repartition(self.spread_to)
         staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
         staged = staged.withColumn("seq", self.sequence(F.col("cleaned")))

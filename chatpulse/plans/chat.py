@@ -36,10 +36,14 @@ def sentiment_timeline(spark: SparkSession, folder: str, width_s: int = HOUR,
                        lateness_s: int = LATENESS_S) -> DataFrame:
     """(window_start, sentiment, n) per hour of send time, leaving out messages that
     arrived after their hour closed plus the lateness allowance."""
-    scored = C.with_windows(scored_chat(spark, folder), width_s)
-    kept = scored.where(F.col("ts").isNotNull() &
-                        C.on_time(F.col("window_start"), F.col("received_at"), width_s, lateness_s))
-    return kept.groupBy("window_start", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    # re-deliveries are exact copies, so filtering before the de-duplication shuffle
+    # (and before scoring) keeps the same messages and moves less data
+    timed = C.with_windows(read_table(spark, folder, "chat_records"), width_s)
+    kept = timed.where(F.col("ts").isNotNull() &
+                       C.on_time(F.col("window_start"), F.col("received_at"), width_s, lateness_s))
+    scorer = Scorer(spark, landed_bundle(spark, folder))
+    scored = scorer.score_texts(C.distinct_messages(kept), "message")
+    return scored.groupBy("window_start", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
 def video_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +68,8 @@ def score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) ->
 
 def distinct_chatters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors per video and hour of send time (HyperLogLog++)."""
-    msgs = C.with_windows(C.distinct_messages(read_table(spark, folder, "chat_records")), HOUR)
-    msgs = msgs.where(F.col("ts").isNotNull() & F.col("author").isNotNull())
+    msgs = C.with_windows(read_table(spark, folder, "chat_records"), HOUR)
+    msgs = C.distinct_messages(msgs.where(F.col("ts").isNotNull() & F.col("author").isNotNull()))
     return (msgs.groupBy("video_id", "window_start")
                 .agg(F.approx_count_distinct(F.col("author.name"), rsd).cast("bigint").alias("approx_authors")))
 
@@ -78,10 +82,11 @@ def trending_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def late_chat(spark: SparkSession, folder: str, width_s: int = HOUR, lateness_s: int = LATENESS_S) -> DataFrame:
     """Messages that arrived after their hour's window closed plus the allowance."""
-    msgs = C.with_windows(C.distinct_messages(read_table(spark, folder, "chat_records")), width_s)
+    msgs = C.with_windows(read_table(spark, folder, "chat_records"), width_s)
     window_end_us = F.unix_micros("window_start") + F.lit(width_s * 1_000_000)
-    late = msgs.where(F.col("ts").isNotNull() &
-                      ~C.on_time(F.col("window_start"), F.col("received_at"), width_s, lateness_s))
+    late = C.distinct_messages(msgs.where(F.col("ts").isNotNull() &
+                                          ~C.on_time(F.col("window_start"), F.col("received_at"),
+                                                     width_s, lateness_s)))
     return late.select("id", "video_id", "ts", "received_at",
                        F.floor((F.unix_micros("received_at") - window_end_us) / F.lit(1_000_000))
                         .cast("bigint").alias("delay_seconds"))
