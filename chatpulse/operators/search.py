@@ -75,19 +75,29 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("video_id").agg(best.alias("d")).select("video_id", "d.*")
 
 
-def upsert_catalogue(spark, path: str, fetches: DataFrame) -> DataFrame:
-    """Merge new fetches into the catalogue table at ``path`` by video_id and return it."""
-    cols = ["video_id", "fetched_at", "title", "description", "latitude", "longitude"]
-    incoming = fetches.select(*cols)
+CATALOGUE_COLUMNS = ["video_id", "fetched_at", "title", "description", "latitude", "longitude"]
+
+
+def upsert_catalogue(spark, path: str, fetches: DataFrame, buckets: int = 64) -> DataFrame:
+    """Merge new fetches into the catalogue table at ``path`` by video_id and return it.
+
+    The table is partitioned by a hash bucket of video_id; a merge reads and rewrites
+    only the buckets the new fetches touch (dynamic partition overwrite), so its cost
+    follows the batch, not the catalogue.
+    """
+    bucket = F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int").alias("bucket")
+    incoming = fetches.select(*CATALOGUE_COLUMNS, bucket)
     try:
-        current = spark.read.parquet(path).select(*cols)
-        merged = merge_latest(current.unionByName(incoming))
+        current = spark.read.parquet(path).select(*CATALOGUE_COLUMNS, "bucket")
+        touched = current.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
+        merged = merge_latest(touched.drop("bucket").unionByName(incoming.drop("bucket")))
     except Exception:
-        merged = merge_latest(incoming)
+        merged = merge_latest(incoming.drop("bucket"))
     checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    merged = merged.select(*CATALOGUE_COLUMNS, bucket).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("bucket").parquet(path))
+    return spark.read.parquet(path).select(*CATALOGUE_COLUMNS)
 
 
 def query_words(query: str) -> list[str]:

@@ -44,3 +44,22 @@ def test_keyword_and_location_search(spark):
     assert len(near) <= 5
     for r in near:
         assert r.distance_km <= 100 and r.relevance >= 1 and r.video_id in hits
+
+
+def test_catalogue_merge_is_order_independent(spark):
+    from pyspark.sql import functions as F
+    from chatpulse.operators.search import upsert_catalogue
+    from chatpulse.session import scratch_path
+    from chatpulse.sources.tables import read_table
+    folder = data_dir("odd")
+    d = read_table(spark, folder, "video_details")
+    flat = d.select("video_id", "fetched_at", F.col("snippet.title").alias("title"),
+                    F.col("snippet.description").alias("description"),
+                    F.col("recordingDetails.location.latitude").alias("latitude"),
+                    F.col("recordingDetails.location.longitude").alias("longitude"))
+    path = scratch_path(spark, "catalogue-test")
+    newest_first = flat.where(F.col("fetched_at") >= "2026-03-15")
+    oldest = flat.where(F.col("fetched_at") < "2026-03-15")
+    upsert_catalogue(spark, path, newest_first, buckets=4)
+    got = upsert_catalogue(spark, path, oldest, buckets=4)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in SP.current_catalogue(spark, folder).collect())
