@@ -50,6 +50,32 @@ def make_score_udf(weights_broadcast):
     return score
 
 
+def _serving_ids(text: str, lookup: dict, padding: str) -> list[int]:
+    words = text.split(" ")
+    ids = [i for i in map(lookup.get, words) if i is not None]
+    if padding == WORD_COUNT_PADDING:
+        return ids + [0] * (len(words) - len(ids))
+    n = int(padding.split("-")[1])
+    return ids[-n:] if len(ids) >= n else [0] * (n - len(ids)) + ids
+
+
+def make_text_score_udf(weights_broadcast, vocab_broadcast, padding: str):
+    """pandas UDF: cleaned text -> probability in one pass (encode, pad, run the network);
+    null or '' gives null."""
+    @F.pandas_udf(T.DoubleType())
+    def score_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        net = _network_for(weights_broadcast)
+        lookup = vocab_broadcast.value
+        for texts in batches:
+            present = np.fromiter((t is not None and t != "" for t in texts), dtype=bool, count=len(texts))
+            out = np.full(len(texts), np.nan)
+            if present.any():
+                seqs = [_serving_ids(t, lookup, padding) for t in texts[present]]
+                out[present] = predict(net, seqs)
+            yield pd.Series(np.where(present, out, None), dtype=object).astype("float64")
+    return score_text
+
+
 class Scorer:
     """Broadcasts one bundle's weights and vocabulary and builds scoring columns."""
 
@@ -64,6 +90,7 @@ class Scorer:
         self.vocab = sc.broadcast(bundle.vocabulary_dict(self.embedding_rows))
         self.encode = make_dictionary_encoder(self.vocab)
         self.score = make_score_udf(self.weights)
+        self.score_text = make_text_score_udf(self.weights, self.vocab, bundle.padding)
 
     def sequence(self, cleaned: Column, padding: str | None = None) -> Column:
         """The network input for cleaned text; null when nothing survived cleaning."""
@@ -76,7 +103,7 @@ class Scorer:
         return F.when(cleaned.isNotNull() & (cleaned != ""), seq)
 
     def score_texts(self, df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
-        """Add ``cleaned``, ``seq``, ``score`` and ``sentiment`` for a text column.
+        """Add ``cleaned``, ``score`` and ``sentiment`` for a text column.
 
         Text that cleans to nothing (or null) gets a null score and the label NA.
         """
@@ -87,6 +114,5 @@ class Scorer:
             # spread round-robin so that every core scores; wide inputs are left alone
             staged = staged.repartition(self.spread_to)
         staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
-        staged = staged.withColumn("seq", self.sequence(F.col("cleaned")))
-        staged = staged.withColumn("score", self.score(F.col("seq")))
+        staged = staged.withColumn("score", self.score_text(F.col("cleaned")))
         return staged.withColumn("sentiment", bucket_sentiment(F.col("score"), self.bundle.low, self.bundle.high))
