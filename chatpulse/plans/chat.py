@@ -3,7 +3,7 @@ trending words, distinct chatters, transcripts and vocabulary drift."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.functions.records import decode_payload
@@ -169,3 +169,45 @@ WITH m AS (SELECT video_id, id, {_TS} AS ts,
 SELECT video_id, count(*) AS n_lines, string_agg(line, chr(10) ORDER BY ts NULLS LAST, id) AS transcript
 FROM m GROUP BY video_id
 """
+
+
+def negative_spike_alerts(spark: SparkSession, folder: str, min_messages: int = 20, jump: float = 0.2,
+                          baseline_hours: int = 24) -> DataFrame:
+    """Hours where a video's negative share jumps above its own trailing baseline.
+
+    Per (video, hour of send time) over distinct scored messages: n scored messages and
+    the negative share; baseline = negative messages / scored messages over the video's
+    preceding ``baseline_hours`` hours (the hour itself excluded).  One row per hour with
+    at least ``min_messages`` scored messages, a baseline, and a share at least ``jump``
+    above it.  The trailing window runs over the hourly table, which holds one row per
+    video-hour, so even the busiest video's window is bounded by its hours.
+    """
+    scored = C.with_windows(scored_chat(spark, folder), HOUR).where(
+        F.col("ts").isNotNull() & F.col("score").isNotNull())
+    hourly = scored.groupBy("video_id", "window_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("sentiment") == "Negative", 1).otherwise(0)).alias("neg"))
+    hour_no = (F.unix_seconds("window_start") / F.lit(HOUR)).cast("bigint")
+    trailing = (Window.partitionBy("video_id").orderBy(hour_no)
+                .rangeBetween(-baseline_hours, -1))
+    with_base = (hourly.withColumn("base_n", F.sum("n").over(trailing))
+                       .withColumn("base_neg", F.sum("neg").over(trailing)))
+    out = with_base.select("video_id", "window_start", F.col("n").cast("bigint").alias("n"),
+                           (F.col("neg") / F.col("n")).alias("negative_share"),
+                           (F.col("base_neg") / F.col("base_n")).alias("baseline_share"))
+    return out.where((F.col("n") >= min_messages) & F.col("baseline_share").isNotNull() &
+                     (F.col("negative_share") >= F.col("baseline_share") + F.lit(jump)))
+
+
+def author_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chat author: messages, videos, scored messages and negative / positive shares,
+    to find persistent negative posters.  Authors with a null name are left out."""
+    scored = scored_chat(spark, folder).where(F.col("author.name").isNotNull())
+    n_scored = F.count("score")
+
+    def share(label):
+        return F.sum(F.when(F.col("sentiment") == label, 1).otherwise(0)) / F.nullif(n_scored, F.lit(0))
+    return (scored.groupBy(F.col("author.name").alias("author")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count_distinct("video_id").alias("n_videos"),
+        n_scored.alias("n_scored"), share("Negative").alias("negative_share"),
+        share("Positive").alias("positive_share")))

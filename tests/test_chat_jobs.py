@@ -83,3 +83,35 @@ def test_trending_words_exact_counts(spark):
     for v, c in counts.items():
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         assert [got[v][i + 1] for i in range(len(ranked))] == ranked
+
+
+def test_spike_alerts_and_author_profiles_match_pandas(spark):
+    import pandas as pd
+    folder = data_dir("sf0.01")
+    scored = CH.scored_chat(spark, folder).select(
+        "video_id", "datetime", "received_at", "score", "sentiment", "author.name").toPandas()
+    # author profiles
+    named = scored[scored["name"].notna()]
+    got = {r.author: r for r in CH.author_sentiment_profile(spark, folder).collect()}
+    assert set(got) == set(named["name"])
+    for name, g in named.groupby("name"):
+        r = got[name]
+        sc = g[g["score"].notna()]
+        assert r.n_messages == len(g) and r.n_videos == g["video_id"].nunique() and r.n_scored == len(sc)
+        if len(sc):
+            assert abs(r.negative_share - (sc["sentiment"] == "Negative").mean()) < 1e-12
+    # alerts, with a low threshold so that some fire
+    got_alerts = {(r.video_id, r.window_start.replace(tzinfo=None)) for r in
+                  CH.negative_spike_alerts(spark, folder, min_messages=3, jump=0.1).collect()}
+    s = scored[scored["score"].notna()].copy()
+    s["ts"] = pd.to_datetime(s["datetime"], errors="coerce", utc=True, format="mixed")
+    s = s[s["ts"].notna()]
+    s["hour"] = s["ts"].dt.floor("h").dt.tz_localize(None)
+    hourly = s.groupby(["video_id", "hour"]).agg(n=("score", "size"), neg=("sentiment", lambda x: (x == "Negative").sum()))
+    want = set()
+    for (vid, hour), row in hourly.iterrows():
+        prev = hourly.loc[vid]
+        prev = prev[(prev.index < hour) & (prev.index >= hour - pd.Timedelta(hours=24))]
+        if row.n >= 3 and prev["n"].sum() > 0 and row.neg / row.n >= prev["neg"].sum() / prev["n"].sum() + 0.1:
+            want.add((vid, hour.to_pydatetime()))
+    assert got_alerts == want
