@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.records import decode_payload
 from chatpulse.functions.text import clean_text, word_count
-from chatpulse.functions.timefmt import floor_time, parse_utc
 from chatpulse.operators import chat as C
 from chatpulse.operators.scoring import Scorer
 from chatpulse.plans.model import landed_bundle

@@ -104,6 +104,14 @@ def video_minute_counts(spark: SparkSession, folder: str, trigger: str | None =
     stream = read_table_stream(spark, folder, "chat_records")
     return SC.minute_counts(spark, stream, scorer, f"{base}/counts", f"{base}/checkpoint", trigger)
 
+def streamed_sentiment_timeline(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+    """The hourly sentiment timeline (10-minute lateness allowance) computed as a stream."""
+    base = scratch_path(spark, "timeline-stream")
+    scorer = Scorer(spark, landed_bundle(spark, folder))
+    stream = read_table_stream(spark, folder, "chat_records")
+    return SC.windowed_counts(spark, stream, scorer, f"{base}/counts", f"{base}/checkpoint", trigger,
+                              keys=(), width_s=3600, lateness_s=600)
+
 # --------------------------------------------------------------------------- scoring streams
 
 

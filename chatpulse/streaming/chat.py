@@ -47,11 +47,12 @@ def publish_chat(spark: SparkSession, stream: DataFrame, messages_path: str, sto
     return read_batches(spark, messages_path).drop("batch_id")
 
 
-def minute_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,
-                  trigger: str | None = None, width_s: int = 60, lateness_s: int = 120,
-                  skew_allowance: str = "1 hour") -> DataFrame:
-    """Per (video_id, minute of send time, sentiment) message counts over the chat stream.
+def windowed_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,
+                    trigger: str | None = None, keys: tuple[str, ...] = ("video_id",), width_s: int = 60,
+                    lateness_s: int = 120, skew_allowance: str = "1 hour") -> DataFrame:
+    """Sentiment counts per (keys, window of send time) over the chat stream.
 
+    A message counts when it arrived before its window closed plus ``lateness_s``.
     Emitted in update mode; each micro-batch's updated counts land in a batch folder,
     and the current table keeps, per key, the count from the latest batch.
     """
@@ -63,14 +64,19 @@ def minute_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_pa
     kept = (timed.withWatermark("closes_at", skew_allowance)
                  .dropDuplicatesWithinWatermark(["id"])
                  .where(F.col("received_at") <= F.col("closes_at")))
-    scored = scorer.score_texts(kept, "message", keep=["id", "video_id", "window_start", "closes_at", "message"])
-    counts = scored.groupBy("video_id", "window_start", "closes_at", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    scored = scorer.score_texts(kept, "message", keep=["id", *keys, "window_start", "closes_at", "message"])
+    counts = scored.groupBy(*keys, "window_start", "closes_at", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch.drop("closes_at"), out_path, batch_id)
 
     run_batches(counts, write, checkpoint, trigger, output_mode="update")
     written = read_batches(spark, out_path)
-    latest = written.groupBy("video_id", "window_start", "sentiment").agg(
-        F.max_by("n", "batch_id").alias("n"))
-    return latest.select("video_id", "window_start", "sentiment", F.col("n").cast("bigint"))
+    latest = written.groupBy(*keys, "window_start", "sentiment").agg(F.max_by("n", "batch_id").alias("n"))
+    return latest.select(*keys, "window_start", "sentiment", F.col("n").cast("bigint"))
+
+
+def minute_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,
+                  trigger: str | None = None) -> DataFrame:
+    """Per (video_id, minute, sentiment) counts with a two-minute lateness allowance."""
+    return windowed_counts(spark, stream, scorer, out_path, checkpoint, trigger, ("video_id",), 60, 120)

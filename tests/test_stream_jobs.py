@@ -143,3 +143,11 @@ def test_video_minute_counts_follow_on_time_rule(spark):
     got = {(r.video_id, r.window_start.replace(tzinfo=None), r.sentiment): r.n
            for r in ST.video_minute_counts(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_streamed_timeline_equals_batch(spark):
+    from chatpulse.plans import chat as CH
+    folder = data_dir("sf0.001")
+    batch = sorted((r.window_start, r.sentiment, r.n) for r in CH.sentiment_timeline(spark, folder).collect())
+    stream = sorted((r.window_start, r.sentiment, r.n) for r in ST.streamed_sentiment_timeline(spark, folder).collect())
+    assert batch == stream
