@@ -50,13 +50,17 @@ def video_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collect_video_comments(spark: SparkSession, folder: str, topic: str = "comments-in",
-                           store: TopicStore | None = None) -> DataFrame:
+                           store: TopicStore | None = None, audit_path: str | None = None) -> DataFrame:
     """Publish one keyless record per top-level comment to the input topic.
 
-    Every kept page counts, including pages after a missing page; the chain order is
-    computed alongside so collection can be audited per video.
+    Each video's pages are followed along their next-page tokens and the chain table
+    (step from the head, reachable, last) is written to ``audit_path``, so gaps from
+    missing pages are visible; every kept page counts, including pages after a gap.
     """
-    store = store or TopicStore("parquet", scratch_path(spark, "topics"))
+    base = scratch_path(spark, "collect-comments")
+    store = store or TopicStore("parquet", f"{base}/topics")
+    pages = read_table(spark, folder, "comment_pages")
+    CM.order_chains(pages).write.mode("overwrite").parquet(audit_path or f"{base}/chains")
     comments = video_comments(spark, folder)
     publish(as_records(comments.where(F.col("value").isNotNull()), topic, "value"), store, topic)
     return comments
@@ -154,3 +158,18 @@ SELECT k.video_id, k.page_id, k.page_token, CAST(s.step AS INTEGER) AS step, s.s
        k.next_page_token IS NULL AS last
 FROM k LEFT JOIN s ON k.page_id = s.page_id
 """
+
+
+def thread_escalation(spark: SparkSession, folder: str, min_replies: int = 2, share: float = 0.5) -> DataFrame:
+    """Threads whose replies turn negative although the top-level comment is not.
+
+    From the per-thread sentiment: threads with at least ``min_replies`` scored replies,
+    a comment not labelled Negative, and at least ``share`` of scored replies Negative.
+    """
+    scored_replies = F.col("n_negative") + F.col("n_neutral") + F.col("n_positive")
+    threads = thread_sentiment(spark, folder).withColumn("n_scored_replies", scored_replies)
+    return (threads.where((F.col("n_scored_replies") >= min_replies) &
+                          (F.col("comment_sentiment") != "Negative") &
+                          (F.col("n_negative") >= F.lit(share) * F.col("n_scored_replies")))
+                   .select("video_id", "comment_id", "comment_sentiment", "n_replies", "n_scored_replies",
+                           (F.col("n_negative") / F.col("n_scored_replies")).alias("negative_reply_share")))

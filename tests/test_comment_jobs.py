@@ -29,3 +29,15 @@ def test_thread_sentiment_counts_replies(spark):
     for r in rows:
         assert r.n_replies == threads[(r.video_id, r.comment_id)]
         assert r.n_negative + r.n_neutral + r.n_positive + r.n_na == r.n_replies
+
+
+def test_thread_escalation_follows_thread_sentiment(spark):
+    folder = data_dir("sf0.01")
+    threads = CP.thread_sentiment(spark, folder).collect()
+    want = set()
+    for r in threads:
+        scored = r.n_negative + r.n_neutral + r.n_positive
+        if scored >= 1 and r.comment_sentiment != "Negative" and r.n_negative >= 0.5 * scored:
+            want.add((r.video_id, r.comment_id))
+    got = {(r.video_id, r.comment_id) for r in CP.thread_escalation(spark, folder, min_replies=1).collect()}
+    assert got == want
