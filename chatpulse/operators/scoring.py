@@ -70,8 +70,10 @@ def make_text_score_udf(weights_broadcast, vocab_broadcast, padding: str):
             present = np.fromiter((t is not None and t != "" for t in texts), dtype=bool, count=len(texts))
             out = np.full(len(texts), np.nan)
             if present.any():
-                seqs = [_serving_ids(t, lookup, padding) for t in texts[present]]
-                out[present] = predict(net, seqs)
+                # identical texts (frequent in chat) run through the network once per batch
+                codes, uniques = pd.factorize(texts[present])
+                seqs = [_serving_ids(t, lookup, padding) for t in uniques]
+                out[present] = predict(net, seqs)[codes]
             yield pd.Series(np.where(present, out, None), dtype=object).astype("float64")
     return score_text
 
