@@ -118,3 +118,15 @@ class Scorer:
         staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
         staged = staged.withColumn("score", self.score_text(F.col("cleaned")))
         return staged.withColumn("sentiment", bucket_sentiment(F.col("score"), self.bundle.low, self.bundle.high))
+
+
+def external_model_udf(make_predict_fn, length: int, batch_size: int = 256):
+    """Score id sequences with a caller's own model through Spark ML's ``predict_batch_udf``.
+
+    ``make_predict_fn()`` runs once per Python worker and returns ``predict(ids)`` mapping
+    a (rows, steps) int array to one probability per row (for example an ONNX session);
+    sequences must have ``length`` ids, as fixed-length padding gives.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    return predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
+                             input_tensor_shapes=[[length]])
