@@ -65,12 +65,18 @@ def score_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) ->
                   .select("video_id", *[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q90"])]))
 
 
-def distinct_chatters(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct authors per video and hour of send time (HyperLogLog++)."""
+def distinct_chatters(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct authors per video and hour of send time.
+
+    A mergeable HyperLogLog sketch (at most 2^lg_k bytes per group, merged map-side):
+    it keeps exact hash coupons for small groups, so counts below a few hundred come
+    out exact, and larger ones carry about 1.04 / sqrt(2^lg_k) relative error.
+    """
     msgs = C.with_windows(read_table(spark, folder, "chat_records"), HOUR)
     msgs = C.distinct_messages(msgs.where(F.col("ts").isNotNull() & F.col("author").isNotNull()))
+    sketch = F.hll_sketch_agg(F.col("author.name"), lg_k)
     return (msgs.groupBy("video_id", "window_start")
-                .agg(F.approx_count_distinct(F.col("author.name"), rsd).cast("bigint").alias("approx_authors")))
+                .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_authors")))
 
 
 def trending_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
