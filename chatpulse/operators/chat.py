@@ -43,6 +43,12 @@ def on_time(window_start: F.Column, received_at: F.Column, width_s: int, latenes
     return received_at <= window_start + F.make_dt_interval(secs=F.lit(width_s + lateness_s))
 
 
+def approx_distinct(col: F.Column, lg_k: int = 12) -> F.Column:
+    """Distinct count from a mergeable HyperLogLog sketch of at most 2^lg_k bytes; exact
+    hash coupons are kept for small groups, so small counts come out exact."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+
+
 def breakdown(scored: DataFrame, keys: list[str]) -> DataFrame:
     """Count and share of each label per key; shares per key sum to 1.
 

@@ -74,9 +74,8 @@ def distinct_chatters(spark: SparkSession, folder: str, lg_k: int = 12) -> DataF
     """
     msgs = C.with_windows(read_table(spark, folder, "chat_records"), HOUR)
     msgs = C.distinct_messages(msgs.where(F.col("ts").isNotNull() & F.col("author").isNotNull()))
-    sketch = F.hll_sketch_agg(F.col("author.name"), lg_k)
     return (msgs.groupBy("video_id", "window_start")
-                .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("approx_authors")))
+                .agg(C.approx_distinct(F.col("author.name"), lg_k).alias("approx_authors")))
 
 
 def trending_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -115,3 +115,18 @@ def test_spike_alerts_and_author_profiles_match_pandas(spark):
         if row.n >= 3 and prev["n"].sum() > 0 and row.neg / row.n >= prev["neg"].sum() / prev["n"].sum() + 0.1:
             want.add((vid, hour.to_pydatetime()))
     assert got_alerts == want
+
+
+def test_sketch_counts_are_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+    from chatpulse.operators.chat import approx_distinct
+    # group g holds g distinct made-up author names, each repeated twice
+    df = (spark.range(1, 301).withColumnRenamed("id", "g")
+          .select("g", F.explode(F.sequence(F.lit(1), (F.col("g") * 2).cast("int"))).alias("k"))
+          .select("g", F.concat(F.lit("author-"), F.col("g").cast("string"), F.lit("-"),
+                                (F.col("k") % F.col("g")).cast("string")).alias("a")))
+    for r in df.groupBy("g").agg(approx_distinct(F.col("a")).alias("n")).collect():
+        if r.g < 100:
+            assert r.n == r.g
+        else:
+            assert abs(r.n - r.g) <= 0.05 * r.g
