@@ -104,16 +104,19 @@ class Scorer:
             seq = pad_fixed(ids, int(padding.split("-")[1]))
         return F.when(cleaned.isNotNull() & (cleaned != ""), seq)
 
-    def score_texts(self, df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
+    def score_texts(self, df: DataFrame, text_col: str, keep: list[str] | None = None,
+                    spread: bool = True) -> DataFrame:
         """Add ``cleaned``, ``score`` and ``sentiment`` for a text column.
 
-        Text that cleans to nothing (or null) gets a null score and the label NA.
+        Text that cleans to nothing (or null) gets a null score and the label NA.  Pass
+        ``spread=False`` when the input was just shuffled (it is spread already).
         """
         cols = keep if keep is not None else df.columns
         staged = df.select(*cols, *([] if text_col in cols else [text_col]))
-        if not staged.isStreaming and self.spread_to and staged.rdd.getNumPartitions() < self.spread_to:
-            # the network is CPU-bound: an input of few splits (one small file, say) is
-            # spread round-robin so that every core scores; wide inputs are left alone
+        if spread and self.spread_to and (staged.isStreaming or staged.rdd.getNumPartitions() < self.spread_to):
+            # the network is CPU-bound: an input of few splits (one small file, a topic
+            # with few partitions, a micro-batch) is spread round-robin so that every core
+            # scores; wide batch inputs are left alone
             staged = staged.repartition(self.spread_to)
         staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
         staged = staged.withColumn("score", self.score_text(F.col("cleaned")))

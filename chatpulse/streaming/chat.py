@@ -64,7 +64,9 @@ def windowed_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_
     kept = (timed.withWatermark("closes_at", skew_allowance)
                  .dropDuplicatesWithinWatermark(["id"])
                  .where(F.col("received_at") <= F.col("closes_at")))
-    scored = scorer.score_texts(kept, "message", keep=["id", *keys, "window_start", "closes_at", "message"])
+    # the de-duplication shuffle has spread the rows already
+    scored = scorer.score_texts(kept, "message", keep=["id", *keys, "window_start", "closes_at", "message"],
+                                spread=False)
     counts = scored.groupBy(*keys, "window_start", "closes_at", "sentiment").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
