@@ -112,8 +112,14 @@ def _forward_sorted(net: Network, ids: np.ndarray, lengths: np.ndarray) -> np.nd
     return h[-1]
 
 
+# Matrix kernels may differ in the last bit for different batch shapes; rounding the
+# probability keeps a sequence's score independent of the rows that share its batch.
+SCORE_DECIMALS = 12
+
+
 def predict(net: Network, sequences: list, max_cells: int = 1 << 18, max_rows: int = 1024) -> np.ndarray:
-    """Probability per sequence.  Rows are grouped by length so that batches stay dense."""
+    """Probability per sequence (rounded to SCORE_DECIMALS).  Rows are grouped by length so
+    that batches stay dense."""
     seqs = [np.asarray(s, dtype=np.int64) if s is not None else np.zeros(0, np.int64) for s in sequences]
     lengths = np.fromiter((len(s) for s in seqs), dtype=np.int64, count=len(seqs))
     order = np.argsort(-lengths, kind="stable")
@@ -128,7 +134,7 @@ def predict(net: Network, sequences: list, max_cells: int = 1 << 18, max_rows: i
         for r, j in enumerate(idx):
             ids[r, :lens[r]] = seqs[j]
         final = _forward_sorted(net, ids, lens)
-        out[idx] = sigmoid(final @ net.dense_kernel + net.dense_bias).reshape(-1)
+        out[idx] = np.round(sigmoid(final @ net.dense_kernel + net.dense_bias).reshape(-1), SCORE_DECIMALS)
         i += take
     return out
 
