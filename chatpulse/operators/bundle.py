@@ -65,7 +65,7 @@ class ModelBundle:
             raise ValueError(f"vocabulary has {n} tokens but the embedding only {max_size} rows")
         return {r["token"]: int(r["token_id"]) for r in self.vocabulary.select("token", "token_id").collect()}
 
-    def save(self, path: str, mode: str = "overwrite") -> None:
+    def save(self, path: str, mode: str = "errorifexists") -> None:
         spark = self.tensors.sparkSession
         self.tensors.select("tensor", "row", "values").write.mode(mode).parquet(f"{path}/tensors")
         self.vocabulary.select("token", "token_id", "freq").write.mode(mode).parquet(f"{path}/vocabulary")

@@ -96,10 +96,11 @@ def late_chat(spark: SparkSession, folder: str, width_s: int = HOUR, lateness_s:
                         .cast("bigint").alias("delay_seconds"))
 
 
-def quarantine_late_chat(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+def quarantine_late_chat(spark: SparkSession, folder: str, quarantine_path: str | None = None,
+                         mode: str = "errorifexists") -> DataFrame:
     """Write late messages to a quarantine table and return the table."""
     path = quarantine_path or scratch_path(spark, "late-chat")
-    late_chat(spark, folder).write.mode("overwrite").parquet(path)
+    late_chat(spark, folder).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 
