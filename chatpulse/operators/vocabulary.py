@@ -106,13 +106,18 @@ def make_dictionary_encoder(vocab_broadcast) -> "callable":
 
 
 def encode_with_dictionary_join(df: DataFrame, id_col: str, cleaned_col: str,
-                                vocab: DataFrame) -> DataFrame:
-    """JVM-only encoding through a broadcast join and a regroup by row id.
+                                vocab: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+    """JVM-only encoding through a join and a regroup by row id.
 
-    Equivalent to the dictionary encoder; useful where Python workers are unwanted.
+    Equivalent to the dictionary encoder; useful where Python workers are unwanted.  The
+    vocabulary is broadcast only when its row count is within ``max_broadcast``;
+    otherwise the join shuffles.
     """
     occ = df.select(F.col(id_col), F.posexplode_outer(words(F.col(cleaned_col))).alias("position", "token"))
-    hits = occ.join(F.broadcast(vocab.select("token", "token_id")), "token", "left")
+    lookup = vocab.select("token", "token_id")
+    if lookup.count() <= max_broadcast:
+        lookup = F.broadcast(lookup)
+    hits = occ.join(lookup, "token", "left")
     return (hits.groupBy(id_col)
                 .agg(F.array_sort(F.collect_list(F.when(F.col("token_id").isNotNull(),
                                                         F.struct("position", "token_id")))).alias("_p"))
