@@ -9,7 +9,6 @@ from chatpulse.functions.text import clean_text, words
 from chatpulse.functions.timefmt import floor_time, parse_utc
 
 HOUR = 3600
-MINUTE = 60
 
 
 def canonical_chat(records: DataFrame) -> DataFrame:

@@ -58,3 +58,17 @@ def test_fetch_follows_tokens(spark):
     got = sorted((r.video_id, r.page_index, r.page_token, r.next_page_token, [i.id for i in r["items"]]) for r in rows)
     assert got == [("v1", 0, None, "t1", ["a"]), ("v1", 1, "t1", "t2", []), ("v1", 2, "t2", None, ["b"]),
                    ("v2", 0, None, None, ["c"])]
+
+
+def test_chat_json_stream_keeps_malformed_lines_aside(spark):
+    from chatpulse.session import scratch_path
+    from chatpulse.sources.landed import read_chat_json_stream
+    from chatpulse.streaming.runner import drain_to_files
+    # made-up chat lines; the second one is deliberately cut short
+    folder = _write_lines([json.dumps({"id": "a", "video_id": "v", "message": "hi", "received_at": "2026-03-04T00:00:00Z"}),
+                           '{"id": "b", "video_id": '])
+    base = scratch_path(spark, "chat-json-stream")
+    rows = drain_to_files(read_chat_json_stream(spark, folder), f"{base}/t", f"{base}/c").collect()
+    good = [r for r in rows if r["_corrupt_record"] is None]
+    bad = [r for r in rows if r["_corrupt_record"] is not None]
+    assert [r.id for r in good] == ["a"] and len(bad) == 1

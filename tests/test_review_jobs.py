@@ -34,3 +34,15 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_dictionary_join_equals_dictionary_encoder(spark):
+    from pyspark.sql import functions as F
+    from chatpulse.functions.text import clean_text
+    from chatpulse.operators.vocabulary import encode_with_dictionary_join
+    folder = data_dir("odd")
+    reviews = spark.read.parquet(f"{folder}/reviews.parquet").select("review_id", clean_text(F.col("text")).alias("c"))
+    vocab = spark.read.parquet(f"{folder}/model_vocab.parquet")
+    joined = {r.review_id: r.ids for r in encode_with_dictionary_join(reviews, "review_id", "c", vocab).collect()}
+    encoded = {r.review_id: r.ids for r in R.encoded_reviews(spark, folder).collect()}
+    assert joined == encoded
