@@ -17,6 +17,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,6 @@ def bundle_from_tables(tensors: DataFrame, vocabulary: DataFrame, padding: str =
 
 def tensors_table(spark: SparkSession, arrays: dict[str, np.ndarray]) -> DataFrame:
     """Weights as a (tensor, row, n_values, values) DataFrame."""
-    import pandas as pd
     records = []
     for name, arr in arrays.items():
         a = np.asarray(arr, dtype=np.float32)

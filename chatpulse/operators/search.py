@@ -9,6 +9,7 @@ description words, and distance is the haversine distance on a 6,371.0088 km sph
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +103,6 @@ def upsert_catalogue(spark, path: str, fetches: DataFrame, buckets: int = 64) ->
 
 def query_words(query: str) -> list[str]:
     """Distinct cleaned words of a query (cleaned like catalogue text)."""
-    import re
     t = query.lower()
     t = re.sub(r"<[^>\n]*>", "", t)
     t = re.sub(r"[^a-z\s]", "", t)

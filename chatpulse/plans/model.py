@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions.labels import binary_label
+from chatpulse.functions.text import clean_text
 from chatpulse.operators.bundle import ModelBundle, bundle_from_tables
 from chatpulse.operators.metrics import binary_metrics
 from chatpulse.operators.scoring import Scorer
 from chatpulse.operators.splits import split_train_validation
+from chatpulse.session import scratch_path
 from chatpulse.sources.tables import read_table
 
 
@@ -46,9 +48,7 @@ def bundle_validation_metrics(spark: SparkSession, folder: str, seed: int = 42,
     scorer = Scorer(spark, landed_bundle(spark, folder))
     reviews = read_table(spark, folder, "reviews").select("review_id", "label", "text")
     held_out = split_train_validation(reviews, "review_id", seed, share).where(F.col("split") == "validation")
-    staged = held_out.withColumn("cleaned", F.coalesce(F.col("text"), F.lit("")))
-    from chatpulse.functions.text import clean_text
-    staged = staged.withColumn("cleaned", clean_text(F.col("cleaned")))
+    staged = held_out.withColumn("cleaned", clean_text(F.coalesce(F.col("text"), F.lit(""))))
     seq = F.coalesce(scorer.sequence(F.col("cleaned")), F.array().cast("array<int>"))
     scored = staged.withColumn("p", scorer.score(seq)).withColumn("y", binary_label("label"))
     return binary_metrics(scored, "y", "p")
@@ -57,7 +57,6 @@ def bundle_validation_metrics(spark: SparkSession, folder: str, seed: int = 42,
 def saved_bundle_tensors(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Save the landed bundle (weights, vocabulary, padding rule, thresholds) and read its
     weights back: (tensor, row, values)."""
-    from chatpulse.session import scratch_path
     path = bundle_path or scratch_path(spark, "bundle")
     landed_bundle(spark, folder).save(path)
     return ModelBundle.load(spark, path).tensors.select("tensor", "row", "values")
@@ -66,7 +65,6 @@ def saved_bundle_tensors(spark: SparkSession, folder: str, bundle_path: str | No
 def loaded_bundle_vocabulary(spark: SparkSession, folder: str, bundle_path: str | None = None) -> DataFrame:
     """Save the landed bundle, load it back, and expose its vocabulary with its settings:
     (token, token_id, freq, padding, low, high, n_tensors)."""
-    from chatpulse.session import scratch_path
     path = bundle_path or scratch_path(spark, "bundle")
     landed_bundle(spark, folder).save(path)
     loaded = ModelBundle.load(spark, path)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatpulse.session import checkpoint_root
 from chatpulse.sources.tables import CHAT_RECORD_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -67,7 +68,6 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> t
     df = (spark.read.schema(_with_corrupt(schema)).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT).json(path))
     # the parsed frame is read twice (records and rejects); checkpoint it once
-    from chatpulse.session import checkpoint_root
     checkpoint_root(spark)
     df = df.checkpoint(eager=True)
     good = df.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
@@ -93,7 +93,7 @@ def read_chat_json_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fetch_comment_pages(video_ids: DataFrame, fetch: Callable[[str, str | None], dict],
-                        id_col: str = "video_id", max_pages: int = 100_000) -> DataFrame:
+                        id_col: str = "video_id") -> DataFrame:
     """Follow each video's next-page tokens through ``fetch`` and return one row per page:
     (video_id, page_index, page_token, next_page_token, fetched_at, items).
 
@@ -104,8 +104,8 @@ def fetch_comment_pages(video_ids: DataFrame, fetch: Callable[[str, str | None],
         for batch in batches:
             rows = []
             for vid in batch[id_col]:
-                token, seen = None, set()
-                for index in range(max_pages):
+                token, seen, index = None, set(), 0
+                while True:
                     response = fetch(vid, token) or {}
                     nxt = response.get("nextPageToken")
                     rows.append((vid, index, token, nxt, pd.Timestamp.now(tz="UTC"),
@@ -113,7 +113,7 @@ def fetch_comment_pages(video_ids: DataFrame, fetch: Callable[[str, str | None],
                     if not nxt or nxt in seen:
                         break
                     seen.add(nxt)
-                    token = nxt
+                    token, index = nxt, index + 1
             yield pd.DataFrame(rows, columns=["video_id", "page_index", "page_token", "next_page_token",
                                               "fetched_at", "items_json"])
 
