@@ -41,3 +41,19 @@ def test_thread_escalation_follows_thread_sentiment(spark):
             want.add((r.video_id, r.comment_id))
     got = {(r.video_id, r.comment_id) for r in CP.thread_escalation(spark, folder, min_replies=1).collect()}
     assert got == want
+
+
+def test_chains_with_cycle_gap_and_orphan(spark):
+    import datetime as dt
+    from chatpulse.operators.comments import order_chains
+    t0 = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
+    # made-up pages: video v has head 1 -> 2 -> 3 -> back to 2 (a cycle), an orphan 4 that
+    # points into the chain, and a page 5 after a missing page; video w has only a refetched head
+    rows = [(1, "v", None, "a", t0), (2, "v", "a", "b", t0), (3, "v", "b", "a", t0),
+            (4, "v", "x", "b", t0), (5, "v", "gone", None, t0),
+            (6, "w", None, None, t0), (7, "w", None, "z", t0 + dt.timedelta(hours=1))]
+    pages = spark.createDataFrame(rows, "page_id long, video_id string, page_token string, "
+                                        "next_page_token string, fetched_at timestamp")
+    got = {r.page_id: (r.step, r.reachable, r.last) for r in order_chains(pages).collect()}
+    assert got == {1: (0, True, False), 2: (1, True, False), 3: (2, True, False),
+                   4: (None, False, False), 5: (None, False, True), 7: (0, True, False)}

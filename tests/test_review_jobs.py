@@ -46,3 +46,16 @@ def test_dictionary_join_equals_dictionary_encoder(spark):
     joined = {r.review_id: r.ids for r in encode_with_dictionary_join(reviews, "review_id", "c", vocab).collect()}
     encoded = {r.review_id: r.ids for r in R.encoded_reviews(spark, folder).collect()}
     assert joined == encoded
+
+
+def test_global_rank_with_many_partitions_and_ties(spark):
+    import random
+    from pyspark.sql import functions as F
+    from chatpulse.operators.ranking import global_rank
+    rng = random.Random(11)
+    rows = [(f"t{i:05d}", rng.choice([1, 1, 1, 2, 3, 50])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "token string, freq long").repartition(13)
+    got = {r.token: r.rank for r in global_rank(df, [F.col("freq").desc(), F.col("token")], "rank",
+                                                 num_partitions=17).collect()}
+    want = {t: i for i, (t, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
