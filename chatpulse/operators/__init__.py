@@ -1,0 +1 @@
+"""DataFrame operators: splits, ranks, vocabularies, the recurrent network, scoring, training, pages, chat, search."""

@@ -1,0 +1 @@
+"""Readers and writers: landed tables and JSON, CSV exports, topics."""
