@@ -67,13 +67,17 @@ WORKER_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THRE
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``chatpulse`` importable by Python workers (once per application) and give
-    workers single-threaded linear algebra."""
+    """Give Python workers single-threaded linear algebra and, in local mode, make
+    ``chatpulse`` importable by them (once per application).
+
+    On a cluster the package is installed on the executors or submitted with
+    ``--py-files``; nothing is staged in a machine-local folder there.
+    """
     sc = spark.sparkContext
     for key, value in WORKER_ENV.items():
         sc.environment.setdefault(key, value)
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="chatpulse-pkg-")
