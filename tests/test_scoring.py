@@ -57,3 +57,22 @@ def test_bundle_round_trip(spark):
     vocab = M.loaded_bundle_vocabulary(spark, folder).collect()
     assert len(vocab) == 4999
     assert {(r.padding, r.low, r.high, r.n_tensors) for r in vocab} == {("word-count", 0.4, 0.7, 9)}
+
+
+def test_trained_bundle_loads_and_scores(spark):
+    from chatpulse.operators.bundle import ModelBundle
+    from chatpulse.operators.scoring import Scorer
+    from chatpulse.plans import training as TR
+    from chatpulse.session import scratch_path
+    folder = data_dir("sf0.001")
+    path = scratch_path(spark, "trained-bundle-test")
+    summary = TR.trained_sentiment_model(spark, folder, bundle_path=path, epochs=1).first()
+    assert summary.n_train + summary.n_validation == 88 and summary.n_validation == 18
+    bundle = ModelBundle.load(spark, path)
+    assert bundle.padding == "left-250" and (bundle.low, bundle.high) == (0.4, 0.7)
+    assert bundle.vocabulary.count() <= 4999
+    texts = spark.read.parquet(f"{folder}/reviews.parquet").select("review_id", "text")
+    scored = Scorer(spark, bundle).score_texts(texts, "text").collect()
+    assert len(scored) == 88
+    assert all((r.score is None) == (r.sentiment == "NA") for r in scored)
+    assert all(r.score is None or 0 < r.score < 1 for r in scored)
