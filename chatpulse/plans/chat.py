@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.records import decode_payload
 from chatpulse.functions.text import clean_text, word_count
+from chatpulse.functions.timefmt import utc_date
 from chatpulse.operators import chat as C
 from chatpulse.operators.scoring import Scorer
 from chatpulse.plans.model import landed_bundle
@@ -216,3 +217,25 @@ def author_sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages"), F.count_distinct("video_id").alias("n_videos"),
         n_scored.alias("n_scored"), share("Negative").alias("negative_share"),
         share("Positive").alias("positive_share")))
+
+
+def scoring_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and text source: texts, NA share, mean score and vocabulary coverage, to
+    catch drift between the text the bundle was trained on and the text it serves.
+
+    Sources: 'chat' (distinct messages, by arrival day) and 'feed' (every input-topic
+    record, by broker day).  One map-only scoring pass feeds an aggregate per (day, source).
+    """
+    scorer = Scorer(spark, landed_bundle(spark, folder))
+    chat = C.distinct_messages(read_table(spark, folder, "chat_records")).select(
+        F.lit("chat").alias("source"), utc_date(F.col("received_at")).alias("day"), F.col("message").alias("text"))
+    feed = read_table(spark, folder, "feed_records").select(
+        F.lit("feed").alias("source"), utc_date(F.col("timestamp")).alias("day"), decode_payload("value").alias("text"))
+    scored = scorer.score_texts(chat.unionByName(feed), "text")
+    measured = scored.select("source", "day", "score", "sentiment", word_count(F.col("cleaned")).alias("nw"),
+                             F.size(scorer.encode(F.col("cleaned"))).alias("nk"))
+    return (measured.groupBy("day", "source").agg(
+        F.count(F.lit(1)).alias("n_texts"),
+        F.avg(F.when(F.col("sentiment") == "NA", 1.0).otherwise(0.0)).alias("na_share"),
+        F.avg("score").alias("mean_score"),
+        (F.sum("nk") / F.nullif(F.sum("nw"), F.lit(0))).alias("coverage")))

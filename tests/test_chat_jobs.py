@@ -130,3 +130,33 @@ def test_sketch_counts_are_exact_for_small_groups(spark):
             assert r.n == r.g
         else:
             assert abs(r.n - r.g) <= 0.05 * r.g
+
+
+def test_scoring_drift_monitor_matches_pandas(spark):
+    import pandas as pd
+    folder = data_dir("sf0.001")
+    lookup, w = brute.load_bundle(folder)
+    rows = []
+    for m in _distinct_chat(folder):
+        rows.append(("chat", m["received_at"].date(), m["message"]))
+    for r in pq.read_table(f"{folder}/feed_records.parquet").to_pylist():
+        v = r["value"]
+        rows.append(("feed", r["timestamp"].date(), None if v is None else bytes(v).decode("utf-8", errors="replace")))
+    recs = []
+    for source, day, text in rows:
+        seq = brute.serving_sequence(text, lookup)
+        p = None if seq is None else brute.forward(seq, w)
+        c = brute.clean(text) or ""
+        words = c.split(" ") if c else []
+        recs.append((source, day, p, len(words), sum(x in lookup for x in words)))
+    df = pd.DataFrame(recs, columns=["source", "day", "p", "nw", "nk"])
+    got = {(r.day, r.source): r for r in CH.scoring_drift_monitor(spark, folder).collect()}
+    assert len(got) == df.groupby(["day", "source"]).ngroups
+    for (day, source), g in df.groupby(["day", "source"]):
+        r = got[(day, source)]
+        assert r.n_texts == len(g)
+        assert abs(r.na_share - g["p"].isna().mean()) < 1e-12
+        if g["p"].notna().any():
+            assert abs(r.mean_score - g["p"].mean()) < 1e-9
+        if g["nw"].sum():
+            assert abs(r.coverage - g["nk"].sum() / g["nw"].sum()) < 1e-12
