@@ -83,20 +83,25 @@ def thread_rows(kept_pages: DataFrame) -> DataFrame:
     """Threads of kept pages: one row per distinct (video_id, comment_id).
 
     Replies are the reply texts in order when the declared count is positive and the
-    replies field is present, else [].  A thread on several pages takes the page with
-    more replies, then the larger page_id.
+    replies field is present, else [] (``reply_times`` likewise holds their publish
+    times).  A thread on several pages takes the page with more replies, then the larger
+    page_id.
     """
     items = flatten_pages(kept_pages)
     count = F.col("item.snippet.totalReplyCount")
     texts = F.transform(F.col("item.replies.comments"), lambda c: c["snippet"]["textDisplay"])
-    replies = F.when((count > 0) & F.col("item.replies").isNotNull(),
-                     F.coalesce(texts, F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>"))
+    times = F.transform(F.col("item.replies.comments"), lambda c: c["snippet"]["publishedAt"])
+    present = (count > 0) & F.col("item.replies").isNotNull()
+    replies = F.when(present, F.coalesce(texts, F.array().cast("array<string>"))) \
+               .otherwise(F.array().cast("array<string>"))
+    reply_times = F.when(present, F.coalesce(times, F.array().cast("array<timestamp>"))) \
+                   .otherwise(F.array().cast("array<timestamp>"))
     rows = items.select("video_id", "page_id", F.col("item.id").alias("comment_id"),
                         F.col(f"{_TOP}.textDisplay").alias("text"),
                         F.col(f"{_TOP}.authorDisplayName").alias("author"),
                         F.col(f"{_TOP}.publishedAt").alias("published_at"),
-                        count.alias("reply_count"), replies.alias("replies"))
-    best = F.max_by(F.struct("text", "author", "published_at", "reply_count", "replies"),
+                        count.alias("reply_count"), replies.alias("replies"), reply_times.alias("reply_times"))
+    best = F.max_by(F.struct("text", "author", "published_at", "reply_count", "replies", "reply_times"),
                     F.struct(F.size("replies"), F.col("page_id")))
     return (rows.groupBy("video_id", "comment_id").agg(best.alias("t"))
                 .select("video_id", "comment_id", "t.*"))

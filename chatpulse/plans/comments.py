@@ -110,6 +110,19 @@ def thread_sentiment(spark: SparkSession, folder: str) -> DataFrame:
                            ("n_negative", "n_neutral", "n_positive", "n_na")]))
 
 
+def reply_latency(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per video: threads with a timed first reply, and the median and mean seconds from a
+    top-level comment to its first reply (threads as in threads_with_replies)."""
+    threads = CM.thread_rows(_kept_pages(spark, folder))
+    first = F.array_min(F.filter("reply_times", lambda t: t.isNotNull()))
+    timed = threads.select("video_id", (F.unix_micros(first) - F.unix_micros("published_at")).alias("us")) \
+                   .where(F.col("us").isNotNull()).withColumn("s", F.col("us") / F.lit(1e6))
+    return timed.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("n_threads"),
+        F.percentile_approx("s", 0.5, accuracy).alias("median_first_reply_s"),
+        F.avg("s").alias("mean_first_reply_s"))
+
+
 _KEPT = """(SELECT * FROM comment_pages QUALIFY row_number() OVER (PARTITION BY video_id, page_token
              ORDER BY fetched_at DESC, page_id DESC) = 1)"""
 

@@ -57,3 +57,28 @@ def test_chains_with_cycle_gap_and_orphan(spark):
     got = {r.page_id: (r.step, r.reachable, r.last) for r in order_chains(pages).collect()}
     assert got == {1: (0, True, False), 2: (1, True, False), 3: (2, True, False),
                    4: (None, False, False), 5: (None, False, True), 7: (0, True, False)}
+
+
+def test_reply_latency_matches_python(spark):
+    import math
+    from collections import defaultdict
+    folder = data_dir("sf0.01")
+    con_rows = CP.threads_with_replies(spark, folder)  # the same thread selection
+    threads = {(r.video_id, r.comment_id) for r in con_rows.collect()}
+    from chatpulse.operators.comments import keep_latest_fetch, thread_rows
+    from chatpulse.sources.tables import read_table
+    rows = thread_rows(keep_latest_fetch(read_table(spark, folder, "comment_pages"))).collect()
+    per_video = defaultdict(list)
+    for r in rows:
+        times = [t for t in r.reply_times if t is not None]
+        if times and r.published_at is not None:
+            per_video[r.video_id].append((min(times) - r.published_at).total_seconds())
+    assert {(r.video_id, r.comment_id) for r in rows} == threads
+    got = {r.video_id: r for r in CP.reply_latency(spark, folder).collect()}
+    assert got.keys() == per_video.keys()
+    for v, xs in per_video.items():
+        xs = sorted(xs)
+        r = got[v]
+        assert r.n_threads == len(xs)
+        assert abs(r.mean_first_reply_s - sum(xs) / len(xs)) < 1e-6
+        assert r.median_first_reply_s == xs[math.ceil(0.5 * len(xs)) - 1]
