@@ -239,3 +239,26 @@ def scoring_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(F.col("sentiment") == "NA", 1.0).otherwise(0.0)).alias("na_share"),
         F.avg("score").alias("mean_score"),
         (F.sum("nk") / F.nullif(F.sum("nw"), F.lit(0))).alias("coverage")))
+
+
+def chat_burst_detection(spark: SparkSession, folder: str, trailing_minutes: int = 30,
+                         factor: float = 5.0, min_messages: int = 10) -> DataFrame:
+    """Minutes where a video's message rate jumps far above its trailing rate, to catch
+    raids and spam waves.
+
+    Per (video, minute of send time) over distinct messages: n messages; baseline = the
+    video's messages in the preceding ``trailing_minutes`` minutes divided by that many
+    minutes.  One row per minute with at least ``min_messages`` messages and n at least
+    ``factor`` times the baseline.  The trailing window runs over the per-minute table,
+    so even the busiest video's window is bounded by its minutes.
+    """
+    msgs = C.with_windows(read_table(spark, folder, "chat_records"), 60)
+    per_minute = (C.distinct_messages(msgs.where(F.col("ts").isNotNull()))
+                  .groupBy("video_id", "window_start").agg(F.count(F.lit(1)).alias("n")))
+    minute_no = (F.unix_seconds("window_start") / F.lit(60)).cast("bigint")
+    trailing = Window.partitionBy("video_id").orderBy(minute_no).rangeBetween(-trailing_minutes, -1)
+    rated = per_minute.withColumn(
+        "baseline_per_minute", F.coalesce(F.sum("n").over(trailing), F.lit(0)) / F.lit(float(trailing_minutes)))
+    return (rated.where((F.col("n") >= min_messages) &
+                        (F.col("n") >= F.lit(factor) * F.col("baseline_per_minute")))
+                 .select("video_id", "window_start", "n", "baseline_per_minute"))

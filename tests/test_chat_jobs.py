@@ -160,3 +160,22 @@ def test_scoring_drift_monitor_matches_pandas(spark):
             assert abs(r.mean_score - g["p"].mean()) < 1e-9
         if g["nw"].sum():
             assert abs(r.coverage - g["nk"].sum() / g["nw"].sum()) < 1e-12
+
+
+def test_chat_bursts_match_pandas(spark):
+    import pandas as pd
+    folder = data_dir("sf0.01")
+    msgs = pd.DataFrame(_distinct_chat(folder))
+    msgs["ts"] = pd.to_datetime(msgs["datetime"], errors="coerce", utc=True, format="mixed")
+    msgs = msgs[msgs["ts"].notna()]
+    msgs["minute"] = msgs["ts"].dt.floor("min").dt.tz_localize(None)
+    per = msgs.groupby(["video_id", "minute"]).size()
+    want = set()
+    for (vid, minute), n in per.items():
+        prev = per.loc[vid]
+        prev = prev[(prev.index < minute) & (prev.index >= minute - pd.Timedelta(minutes=30))]
+        if n >= 3 and n >= 2.0 * prev.sum() / 30:
+            want.add((vid, minute.to_pydatetime()))
+    got = {(r.video_id, r.window_start.replace(tzinfo=None)) for r in
+           CH.chat_burst_detection(spark, folder, factor=2.0, min_messages=3).collect()}
+    assert got == want and got
