@@ -355,3 +355,30 @@ SELECT review_id, label, tokens, ids::INTEGER[] AS ids,
        CASE WHEN {_sql_bucket(1234, 'review_id')} < 7000 THEN 'train' WHEN {_sql_bucket(1234, 'review_id')} < 8000 THEN 'validation' ELSE 'test' END AS split
 FROM e
 """
+
+
+def conflicting_review_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of reviews whose cleaned texts are identical but whose raw labels disagree,
+    to clean the training corpus.
+
+    One row per such cleaned text (empty texts excluded): n_reviews, the sorted distinct
+    labels (null shown as missing), and the smallest review_id as an example.  Counting
+    and label sets aggregate partially per partition, so a text shared by very many
+    reviews never gathers its rows in one task; the label set is bounded by the few
+    distinct label values.
+    """
+    reviews = read_table(spark, folder, "reviews").select(
+        "review_id", "label", clean_text(F.col("text")).alias("cleaned"))
+    groups = (reviews.where(F.col("cleaned") != "")
+                     .groupBy("cleaned")
+                     .agg(F.count(F.lit(1)).alias("n_reviews"),
+                          F.array_sort(F.collect_set(F.coalesce(F.col("label"), F.lit("<null>")))).alias("labels"),
+                          F.min("review_id").alias("example_review_id")))
+    return groups.where(F.size("labels") > 1)
+
+
+CONFLICTING_REVIEW_LABELS_SQL = f"""
+WITH c AS (SELECT review_id, coalesce(label, '<null>') AS label, {_sql_clean('text')} AS cleaned FROM reviews)
+SELECT cleaned, count(*) AS n_reviews, list_sort(list_distinct(list(label))) AS labels, min(review_id) AS example_review_id
+FROM c WHERE cleaned <> '' GROUP BY cleaned HAVING count(DISTINCT label) > 1
+"""

@@ -26,6 +26,7 @@ CASES = [
     (R.encoded_review_tokens_full, R.ENCODED_REVIEW_TOKENS_FULL_SQL),
     (R.tokenful_tweets, R.TOKENFUL_TWEETS_SQL),
     (R.experiment_features, R.EXPERIMENT_FEATURES_SQL),
+    (R.conflicting_review_labels, R.CONFLICTING_REVIEW_LABELS_SQL),
 ]
 
 
