@@ -12,7 +12,7 @@ from chatpulse.functions.timefmt import utc_date
 from chatpulse.operators import chat as C
 from chatpulse.operators.scoring import Scorer
 from chatpulse.plans.model import landed_bundle
-from chatpulse.session import scratch_path
+from chatpulse.session import checkpoint_root, scratch_path
 from chatpulse.sources.tables import read_table
 from chatpulse.sources.topics import TopicStore, as_records, publish, read_topic
 
@@ -262,3 +262,28 @@ def chat_burst_detection(spark: SparkSession, folder: str, trailing_minutes: int
     return (rated.where((F.col("n") >= min_messages) &
                         (F.col("n") >= F.lit(factor) * F.col("baseline_per_minute")))
                  .select("video_id", "window_start", "n", "baseline_per_minute"))
+
+
+def moderation_queue(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k most negative (lowest-score) distinct messages of each video-hour, with their
+    author's negative share over all the author's scored messages, for human review.
+
+    Messages are scored once and a slim table is checkpointed; author shares come from a
+    partial aggregation (no per-author window, so a prolific author is never one task);
+    the per-hour top-k is limited before its shuffle, and only those rows meet the author
+    table.  Ties in score are broken by message id.
+    """
+    scored = C.with_windows(scored_chat(spark, folder), HOUR).where(F.col("score").isNotNull())
+    slim = scored.select(F.col("id").alias("message_id"), "video_id", "window_start",
+                         F.col("author.name").alias("author"), "score",
+                         F.when(F.col("sentiment") == "Negative", 1.0).otherwise(0.0).alias("neg"))
+    checkpoint_root(spark)
+    slim = slim.checkpoint(eager=True)
+    authors = (slim.where(F.col("author").isNotNull()).groupBy("author")
+                   .agg(F.avg("neg").alias("author_negative_share")))
+    order = Window.partitionBy("video_id", "window_start").orderBy("score", "message_id")
+    top = (slim.where(F.col("window_start").isNotNull())
+               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    return (top.join(authors, "author", "left")
+               .select("video_id", "window_start", F.col("rank").cast("int"), "message_id", "author",
+                       "score", "author_negative_share"))

@@ -179,3 +179,32 @@ def test_chat_bursts_match_pandas(spark):
     got = {(r.video_id, r.window_start.replace(tzinfo=None)) for r in
            CH.chat_burst_detection(spark, folder, factor=2.0, min_messages=3).collect()}
     assert got == want and got
+
+
+def test_moderation_queue_matches_pandas(spark):
+    import pandas as pd
+    folder = data_dir("sf0.01")
+    scored = CH.scored_chat(spark, folder).select(
+        "id", "video_id", "datetime", "score", "sentiment", F_author()).toPandas()
+    scored = scored[scored["score"].notna()].copy()
+    shares = (scored[scored["author"].notna()].assign(neg=lambda d: (d["sentiment"] == "Negative").astype(float))
+              .groupby("author")["neg"].mean())
+    scored["ts"] = pd.to_datetime(scored["datetime"], errors="coerce", utc=True, format="mixed")
+    scored = scored[scored["ts"].notna()]
+    scored["hour"] = scored["ts"].dt.floor("h").dt.tz_localize(None)
+    want = {}
+    for (vid, hour), g in scored.groupby(["video_id", "hour"]):
+        g = g.sort_values(["score", "id"]).head(3)
+        for rank, (_, r) in enumerate(g.iterrows(), start=1):
+            want[(vid, hour.to_pydatetime(), rank)] = (r["id"], None if pd.isna(r["author"]) else shares.get(r["author"]))
+    got = {(r.video_id, r.window_start.replace(tzinfo=None), r.rank): (r.message_id, r.author_negative_share)
+           for r in CH.moderation_queue(spark, folder, k=3).collect()}
+    assert got.keys() == want.keys()
+    for key, (mid, share) in want.items():
+        assert got[key][0] == mid
+        assert (share is None and got[key][1] is None) or abs(got[key][1] - share) < 1e-12
+
+
+def F_author():
+    from pyspark.sql import functions as F
+    return F.col("author.name").alias("author")
