@@ -8,9 +8,10 @@ differ (Mitzenmacher, Pagh and Pham, "Efficient estimation for high similarities
 sketches", 2014), which rules out chance meetings.  Links are confirmed on whole sets.
 
 Equal sets are merged first.  A bucket is not compared pair by pair: its texts are held
-against its first and then its last text, and links are closed into components.  Only in
-buckets where several components are left are texts of different components compared, so
-that no link that could still join two components is missed.
+against its first one, and the links found are closed into components.  Texts that meet in
+buckets form a family.  Where a family still has several components, the texts outside its
+largest one are compared with the rest, in blocks of bounded size that give back only the
+links that join components.  So no link that matters is missed, and no pairs are stored.
 
 Defined cases: texts with fewer words than a shingle have their whole word sequence as
 their only shingle; null texts and texts without words have none and are linked with
@@ -38,7 +39,8 @@ from chatpulse.session import ship_package
 
 BANDS, ROWS = 40, 5
 SAMPLES, SKETCH_WORDS = BANDS * ROWS, 8        # a sketch has 64 bits a word
-SLACK = 0.2                                    # how far below the threshold an estimate may lie
+SLACK, CLOSE_SLACK = 0.2, 0.12                 # how far below the threshold an estimate may lie
+BLOCK = 512                                    # texts of a family that meet as many others at once
 KNOWN_WORDS = 300_000
 
 
@@ -105,6 +107,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
         1 + bits / (4 * SAMPLES) * F.log(1 - 2 * F.least(differ, F.lit(bits // 2 - 1)) / bits))
 
 
+def most_different(similarity: float) -> int:
+    """How many bits two odd sketches differ in when ``estimated_similarity`` is this low."""
+    bits = 64 * SKETCH_WORDS
+    return int(bits / 2 * (1 - np.exp((similarity - 1) * 4 * SAMPLES / bits)))
+
+
 def signatures(spark: SparkSession, docs: DataFrame, text: str, words: int) -> DataFrame:
     """``row_id``, ``row`` (all columns of ``docs``), ``n_shingles``, ``set_id``, ``buckets``
     and ``sketch``, written once."""
@@ -154,6 +162,62 @@ def confirmed(pairs: DataFrame, signed: DataFrame, text: str, words: int, percen
             .select("u", "v", "a", "b").mapInArrow(compare, "u long, v long"))
 
 
+def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text: str, words: int, percent: int
+                 ) -> DataFrame:
+    """Links between components of one family, as many as it takes to join them.
+
+    ``families`` and ``roots`` place a ``node`` in its family and, within it, its component."""
+    nodes = families.select("node", F.col("root").alias("family")).union(
+        families.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct())
+    placed = nodes.join(roots, "node", "left").select("family", "node", F.coalesce("root", "node").alias("root"))
+    parts = placed.groupBy("family", "root").agg(F.count("*").alias("n"))
+    mixed = (parts.groupBy("family").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
+             .filter("all > main.n and all > 2")
+             .select("family", F.col("main.root").alias("main"), F.ceil(F.col("all") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("outer_blocks")))
+    members = (placed.join(mixed, "family").withColumn("code", F.xxhash64("node"))
+               .withColumn("i", F.pmod("code", "outer_blocks")).withColumn("j", F.pmod("code", "blocks")))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    outer = members.filter("root <> main").select("family", "i", spread("blocks").alias("j"), "node", "root", F.lit(True).alias("outer"))
+    inner = members.select("family", spread("outer_blocks").alias("i"), "j", "node", "root", F.lit(False).alias("outer"))
+    texts = signed.select(F.col("row_id").alias("node"), "sketch", F.col("row")[text].alias("text"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        hasher, links, leader = ShingleHasher(words), [], {}
+        ids, own_roots, texts = (table.column(c).to_pylist() for c in ("node", "root", "text"))
+        sketches = np.array(table.column("sketch").to_pylist(), np.int64).view(np.uint64)
+        outside = table.column("outer").to_numpy()
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        sets: dict[int, set[int]] = {}
+
+        def find(x: int) -> int:
+            while (y := leader.get(x, x)) != x:
+                leader[x] = x = leader.get(y, y)
+            return x
+
+        def shingles(i: int) -> set[int]:
+            if ids[i] not in sets:
+                sets[ids[i]] = set(hasher.hashes(texts[i]).tolist())
+            return sets[ids[i]]
+
+        differ = np.zeros((len(left), len(right)), np.int64)
+        for k in range(SKETCH_WORDS):
+            differ += np.bitwise_count(sketches[left, k][:, None] ^ sketches[right, k][None, :])
+        a, b = np.nonzero(differ <= most_different(percent / 100 - CLOSE_SLACK))
+        order = np.argsort(differ[a, b], kind="stable")  # the most alike first
+        for i, j in zip(left[a[order]].tolist(), right[b[order]].tolist(), strict=True):
+            if (x := find(own_roots[i])) != (y := find(own_roots[j])):
+                one, other = shingles(i), shingles(j)
+                common = len(one & other)
+                if 100 * common >= percent * (len(one) + len(other) - common):
+                    leader[x] = y
+                    links.append((ids[i], ids[j]))
+        return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
+
+    return (outer.union(inner).join(texts, "node").groupBy("family", "i", "j")
+            .applyInArrow(compare, "u long, v long"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
                 percent: int = 80) -> DataFrame:
     """For each row of ``docs`` its ``row``, ``n_shingles``, ``component_id`` (the smallest
@@ -165,34 +229,14 @@ def near_copies(spark: SparkSession, docs: DataFrame, text: str = "text", key: s
     sets = written(spark, signed.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("row_id").alias("node"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch")), "sets")
     in_bucket = sets.select("node", F.explode("buckets").alias("bucket"))
-    shared = in_bucket.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    # Texts that meet others, with the two that each bucket holds them against.
-    meeting = written(spark, in_bucket.join(shared, "bucket"), "meetings")
+    first = in_bucket.groupBy("bucket").agg(F.min("node").alias("u"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    met = in_bucket.join(first, "bucket").filter("node <> u").select("u", F.col("node").alias("v")).distinct()
     sketches = sets.select("node", "sketch")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        """Pairs that the sketches don't rule out."""
-        return (pairs.join(sketches.toDF("u", "a"), "u").join(sketches.toDF("v", "b"), "v")
-                .filter(estimated_similarity(F.col("a"), F.col("b")) >= percent / 100 - SLACK).select("u", "v"))
-
-    against = F.explode(F.array("first", "last")).alias("u")
-    stars = meeting.select(against, F.col("node").alias("v")).filter("u <> v").select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    links = written(spark, confirmed(alike(stars), signed, text, words, percent), "links")
+    candidates = written(spark, met.join(sketches.toDF("u", "a"), "u").join(sketches.toDF("v", "b"), "v").filter(
+        estimated_similarity(F.col("a"), F.col("b")) >= percent / 100 - SLACK).select("u", "v"), "candidates")
+    links = written(spark, confirmed(candidates, signed, text, words, percent), "links")
     roots = components(spark, links)
-    # What is left: buckets with three texts or more that lie in different components.
-    placed = meeting.join(roots, "node", "left").select(
-        "bucket", "node", "first", "last", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).filter(
-        "low < high and n > 2").select("bucket")
-    rest = written(spark, placed.join(mixed, "bucket").join(sketches, "node"), "mixed-buckets")
-    a, b = rest.alias("a"), rest.alias("b")
-    missed = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node"))
-                     & (F.col("a.root") != F.col("b.root"))
-                     & (estimated_similarity(F.col("a.sketch"), F.col("b.sketch")) >= percent / 100 - SLACK))
-              .select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
-              .join(stars, ["u", "v"], "left_anti"))
-    more = written(spark, confirmed(missed, signed, text, words, percent), "more-links")
+    more = written(spark, missed_links(signed, components(spark, candidates), roots, text, words, percent), "more-links")
     if not more.isEmpty():
         roots = components(spark, links.union(more))
     whole = (signed.join(sets.select("set_id", "node"), "set_id", "left").join(roots, "node", "left")
