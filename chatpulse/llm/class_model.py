@@ -34,10 +34,10 @@ from pyspark.sql import functions as F
 from chatpulse.llm.shared import WORD, hashed_remainder, lower_ascii, written
 from chatpulse.session import ship_package
 
-SINGLE_WORDS, ENDINGS, CLASSES = 1000, 255, 48
+SINGLE_WORDS, ENDINGS, CLASSES = 600, 127, 40
 ITEMS = SINGLE_WORDS + ENDINGS + 1
 END = ITEMS - 1                # the token behind every text, and before its first word
-FREQUENT_WORDS = 150_000       # words whose counts every task knows
+FREQUENT_WORDS = 50_000        # words whose counts every task knows
 HELD_WORDS = 400_000           # distinct words that a task counts before it passes them on
 SLICE = 500                    # texts handled at once
 
