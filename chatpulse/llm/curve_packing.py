@@ -16,10 +16,11 @@ packed each for itself.  An empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm.shared import written
+from chatpulse.llm.shared import lower_ascii, written
 from chatpulse.session import ship_package
 
 DIMENSIONS, BITS = 4, 12
-KNOWN_WORDS = 200_000
-#: No token of a word-based tokenizer reaches over these.
-WORD_GAP = re.compile(r"[ \n]+")
+KNOWN_WORDS = 400_000
+MARKS = ".,!?;:|*#$%&"      # punctuation that often follows a word
+#: The characters by which byte-level vocabularies spell bytes that aren't printable.
+BYTE_CHARS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -63,30 +65,47 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Ids of whole texts from a tokenizer that never joins words over white space.
 
-    Each word is encoded once, by the tokenizer, and then looked up."""
+    Each word is encoded once, by the tokenizer, and then looked up here, as little-endian
+    32-bit numbers.  Words of letters go straight to its vocabulary model, without the
+    punctuation behind them, if it is seen to treat them that way."""
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.any_case = self._encode("Plain wörd") == self._encode("plain wörd")
+        self.plain = self._encode("wörd.,") == self._letters("wörd") + self._encode(".,")
+
+    def _encode(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelt)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(MARKS)
+        if stem != word and self.plain and stem.isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        elif self.plain and word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            ids = self._letters(word)
+        else:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian 32-bit numbers."""
-        words = WORD_GAP.split(text)
-        if new := list(set(words).difference(self.known)):
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known = {}
-                new = list(set(words))
-            for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        text = lower_ascii(text) if self.any_case else text
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
