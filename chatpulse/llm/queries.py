@@ -48,7 +48,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_votes_on_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of each document and the verdict of the weighed rules."""
-    judged = rule_votes.judged(read_table(spark, folder, "documents"))
+    judged = rule_votes.judged(spark, read_table(spark, folder, "documents"), carry=["doc_id"])
     return judged.select("row.doc_id", *rule_votes.MEASURES, "base_failed", "kept", "good_chance")
 
 

@@ -14,13 +14,12 @@ are judged alike.  An empty table gives an empty result.  Other columns pass unt
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm.shared import BREAKS, WORD
+from chatpulse.llm.shared import BREAKS, WORD, written
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -33,10 +32,11 @@ def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (all columns of ``docs``) and the measures that the rules judge."""
-    whole = F.coalesce(F.col("row")[text], F.lit(""))
-    base = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+def measured(docs: DataFrame, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """``row`` (all columns of ``docs``, or those in ``carry``) and the measures that the rules judge."""
+    whole = F.coalesce("whole", F.lit(""))
+    base = (docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"),
+                        F.col(text).alias("whole"))
             .withColumn("words", F.array_remove(F.split(whole, BREAKS), ""))
             .withColumn("lines", F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD.pattern))))
     # Windows of five words as (hash, position), sorted so that equal ones are neighbours.
@@ -50,7 +50,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     # A repeated window adds the words that the one before it does not cover.
     covered = F.transform("repeats", lambda p, i: F.coalesce(
         F.least(p - F.get("repeats", i - 1), F.lit(WINDOW)), F.lit(WINDOW)))
-    measures = base.select(
+    return base.select(
         "row", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count(whole, SYMBOLS).alias("n_symbols"),
@@ -60,9 +60,6 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         _count(whole, "[.,;:?]").alias("n_stops"),
         _count(whole, "[!-@\\[-`{-~]").alias("n_marks"),
         F.regexp_count(whole, F.lit(r"([!-/:-@\[-`{-~])\1\1")).alias("n_runs"))
-    # Filters don't move below a point that is observed.  Below it, a filter on a measure
-    # would search all windows anew for each window.
-    return measures.observe(f"measured-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
 
 
 def vote_columns() -> dict[str, Column]:
@@ -138,9 +135,12 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def judged(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """``row``, the measures, ``base_failed``, ``good_chance`` and ``kept`` for each row."""
-    measures = measured(docs, text)
+def judged(spark: SparkSession, docs: DataFrame, text: str = "text", carry: list[str] | None = None,
+           threshold: float = 0.5) -> DataFrame:
+    """``row``, the measures, ``base_failed``, ``good_chance`` and ``kept`` for each row.
+
+    The measures are written once: the model is fitted on them, then applied to them."""
+    measures = written(spark, measured(docs, text, carry), "measures")
     model = fit_vote_model(measures)
     return measures.select(
         "row", *MEASURES, base_failed().alias("base_failed"),
@@ -148,6 +148,6 @@ def judged(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataF
     ).withColumn("kept", ~F.col("base_failed") & (F.col("good_chance") >= threshold))
 
 
-def good_documents(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+def good_documents(spark: SparkSession, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that are judged good, as they were."""
-    return judged(docs, text, threshold).filter("kept").select("row.*")
+    return judged(spark, docs, text, threshold=threshold).filter("kept").select("row.*")

@@ -20,7 +20,7 @@ LEAST_QUALITY = 0.3
 
 
 def drop_rejected_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return rule_votes.good_documents(docs)
+    return rule_votes.good_documents(spark, docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
