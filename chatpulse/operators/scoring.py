@@ -77,13 +77,17 @@ def make_text_score_udf(weights_broadcast, vocab_broadcast, padding: str):
             yield pd.Series(np.where(present, out, None), dtype=object).astype("float64")
     return score_text
 
+#: Session setting: partitions to deal rows into before batch scoring, for inputs of few
+#: splits.  Unset, nothing is shuffled.
+SPREAD_SETTING = "chatpulse.scoring.partitions"
+
 
 class Scorer:
     """Broadcasts one bundle's weights and vocabulary and builds scoring columns."""
 
     def __init__(self, spark: SparkSession, bundle: ModelBundle, spread_to: int | None = None):
         ship_package(spark)
-        self.spread_to = spread_to if spread_to is not None else spark.sparkContext.defaultParallelism
+        self.spread_to = spread_to or int(spark.conf.get(SPREAD_SETTING, "0"))
         self.bundle = bundle
         weights = bundle.weight_arrays()
         self.embedding_rows = int(weights["embedding"].shape[0])
@@ -104,19 +108,15 @@ class Scorer:
             seq = pad_fixed(ids, int(padding.split("-")[1]))
         return F.when(cleaned.isNotNull() & (cleaned != ""), seq)
 
-    def score_texts(self, df: DataFrame, text_col: str, keep: list[str] | None = None,
-                    spread: bool = True) -> DataFrame:
+    def score_texts(self, df: DataFrame, text_col: str, keep: list[str] | None = None) -> DataFrame:
         """Add ``cleaned``, ``score`` and ``sentiment`` for a text column.
 
-        Text that cleans to nothing (or null) gets a null score and the label NA.  Pass
-        ``spread=False`` when the input was just shuffled (it is spread already).
+        Text that cleans to nothing (or null) gets a null score and the label NA.  Rows are
+        scored in the partitions they come in, unless batch scoring is told to spread them.
         """
         cols = keep if keep is not None else df.columns
         staged = df.select(*cols, *([] if text_col in cols else [text_col]))
-        if spread and self.spread_to and (staged.isStreaming or staged.rdd.getNumPartitions() < self.spread_to):
-            # the network is CPU-bound: an input of few splits (one small file, a topic
-            # with few partitions, a micro-batch) is spread round-robin so that every core
-            # scores; wide batch inputs are left alone
+        if self.spread_to and not staged.isStreaming:
             staged = staged.repartition(self.spread_to)
         staged = staged.withColumn("cleaned", clean_text(F.col(text_col)))
         staged = staged.withColumn("score", self.score_text(F.col("cleaned")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,10 +91,12 @@ def upsert_catalogue(spark, path: str, fetches: DataFrame, buckets: int = 64) ->
     incoming = fetches.select(*CATALOGUE_COLUMNS, bucket)
     try:
         current = spark.read.parquet(path).select(*CATALOGUE_COLUMNS, "bucket")
-        touched = current.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
-        merged = merge_latest(touched.drop("bucket").unionByName(incoming.drop("bucket")))
-    except Exception:
-        merged = merge_latest(incoming.drop("bucket"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current = incoming.limit(0)  # the first merge creates the table
+    touched = current.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
+    merged = merge_latest(touched.drop("bucket").unionByName(incoming.drop("bucket")))
     checkpoint_root(spark)
     merged = merged.select(*CATALOGUE_COLUMNS, bucket).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

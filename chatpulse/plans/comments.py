@@ -62,7 +62,7 @@ def collect_video_comments(spark: SparkSession, folder: str, topic: str = "comme
     pages = read_table(spark, folder, "comment_pages")
     CM.order_chains(pages).write.mode("errorifexists").parquet(audit_path or f"{base}/chains")
     comments = video_comments(spark, folder)
-    publish(as_records(comments.where(F.col("value").isNotNull()), topic, "value"), store, topic)
+    publish(as_records(comments, topic, "value"), store, topic)
     return comments
 
 

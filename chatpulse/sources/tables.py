@@ -1,8 +1,8 @@
 """Landed tables: one Parquet dataset per table below a folder, with declared schemas.
 
 Batch jobs read ``{folder}/{name}.parquet``.  Streaming jobs read the same files with a
-declared schema through the file source, restricted to the table's file name, so a
-folder of landed tables can be replayed as a stream without copying.
+declared schema through the file source, so a folder of landed tables can be replayed as
+a stream without copying.
 """
 
 from __future__ import annotations
@@ -51,12 +51,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one landed table file ``{folder}/{name}*.parquet`` with its
-    declared schema; further files named like it that land in ``folder`` are picked up."""
+    """Streaming read of one landed table, ``{folder}/{name}*.parquet``, with its declared
+    schema.  The table may be one file or a folder of part files; further files that land
+    there are picked up."""
     reader = spark.readStream.schema(STREAM_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def read_dataset_stream(spark: SparkSession, path: str, name: str,

@@ -2,10 +2,8 @@
 
 Re-deliveries are exact copies that arrive within minutes, so de-duplication keeps
 per-id state only while the event-time watermark allows (a day past ``received_at``
-by default).  Windowed counts use an explicit on-time rule (arrival before the window
-closes plus the lateness allowance) and a watermark on the window's closing time that
-trails by a further allowance for clock skew, so state for closed windows is dropped
-without ever dropping an on-time message.
+by default).  Windowed counts use an explicit on-time rule: arrival before the window
+closes plus the lateness allowance.
 """
 
 from __future__ import annotations
@@ -49,33 +47,27 @@ def publish_chat(spark: SparkSession, stream: DataFrame, messages_path: str, sto
 
 def windowed_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,
                     trigger: str | None = None, keys: tuple[str, ...] = ("video_id",), width_s: int = 60,
-                    lateness_s: int = 120, skew_allowance: str = "1 hour") -> DataFrame:
+                    lateness_s: int = 120) -> DataFrame:
     """Sentiment counts per (keys, window of send time) over the chat stream.
 
     A message counts when it arrived before its window closed plus ``lateness_s``.
-    Emitted in update mode; each micro-batch's updated counts land in a batch folder,
-    and the current table keeps, per key, the count from the latest batch.
+    Progress follows arrival times, never the send times that senders claim.  Each
+    micro-batch writes its own counts, which a replay overwrites; the current table adds
+    them up, so no state is kept for windows.
     """
     close = F.make_dt_interval(secs=F.lit(width_s + lateness_s))
-    timed = (stream.withColumn("ts", parse_utc(F.col("datetime")))
-                   .withColumn("window_start", floor_time(F.col("ts"), width_s))
-                   .where(F.col("ts").isNotNull())
-                   .withColumn("closes_at", F.col("window_start") + close))
-    kept = (timed.withWatermark("closes_at", skew_allowance)
-                 .dropDuplicatesWithinWatermark(["id"])
-                 .where(F.col("received_at") <= F.col("closes_at")))
-    # the de-duplication shuffle has spread the rows already
-    scored = scorer.score_texts(kept, "message", keep=["id", *keys, "window_start", "closes_at", "message"],
-                                spread=False)
-    counts = scored.groupBy(*keys, "window_start", "closes_at", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    timed = (deduplicated(stream).withColumn("ts", parse_utc(F.col("datetime")))
+             .withColumn("window_start", floor_time(F.col("ts"), width_s))
+             .where(F.col("ts").isNotNull() & (F.col("received_at") <= F.col("window_start") + close)))
+    scored = scorer.score_texts(timed, "message", keep=[*keys, "window_start", "message"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch.drop("closes_at"), out_path, batch_id)
+        counts = batch.groupBy(*keys, "window_start", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+        overwrite_batch(counts, out_path, batch_id)
 
-    run_batches(counts, write, checkpoint, trigger, output_mode="update")
-    written = read_batches(spark, out_path)
-    latest = written.groupBy(*keys, "window_start", "sentiment").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select(*keys, "window_start", "sentiment", F.col("n").cast("bigint"))
+    run_batches(scored.select(*keys, "window_start", "sentiment"), write, checkpoint, trigger)
+    return (read_batches(spark, out_path).groupBy(*keys, "window_start", "sentiment")
+            .agg(F.sum("n").cast("bigint").alias("n")))
 
 
 def minute_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,

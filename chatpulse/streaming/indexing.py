@@ -1,19 +1,20 @@
 """Indexing result records: parse ``text=label`` values into documents kept by day.
 
 A document's id is ``topic:partition:offset``, so a replayed record maps to the same
-document and writing it again replaces it.  The index table is partitioned by UTC day;
-stream batches write their own ``batch_id`` sub-partitions with dynamic partition
-overwrite, so replaying a batch rewrites exactly what it wrote before.
+document and writing it again replaces it.  The index table is partitioned by UTC day and
+batch; replaying a stream batch rewrites exactly what it wrote before, and merged documents
+are a batch like any other.  Reading the index keeps the latest document of each id.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions.records import decode_payload, has_separator, is_valid_utf8, result_label, result_text
 from chatpulse.functions.timefmt import utc_date
-from chatpulse.session import checkpoint_root
 from chatpulse.streaming.runner import overwrite_batch, run_batches
 
 DOCUMENT_COLUMNS = ["message_id", "ts", "day", "input_text", "sentiment"]
@@ -47,18 +48,21 @@ def rejects(records: DataFrame, needs_separator: bool) -> DataFrame:
 
 
 def write_index(docs: DataFrame, index_path: str, batch_id: int | None = None) -> None:
-    """Write documents into the day-partitioned index, replacing what the same batch wrote."""
-    out = docs.select(*DOCUMENT_COLUMNS)
-    keys = ["day"]
-    if batch_id is not None:
-        out = out.withColumn("batch_id", F.lit(batch_id))
-        keys.append("batch_id")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys).parquet(index_path))
+    """Add documents to the index, replacing what the same stream batch wrote before.
+
+    Without ``batch_id`` the documents form a batch of their own."""
+    batch = f"merge-{time.time_ns()}" if batch_id is None else f"stream-{batch_id}"
+    (docs.select(*DOCUMENT_COLUMNS).withColumn("indexed_at", F.current_timestamp())
+         .withColumn("batch", F.lit(batch))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(index_path))
 
 
 def read_index(spark: SparkSession, index_path: str) -> DataFrame:
-    return spark.read.parquet(index_path).select(*DOCUMENT_COLUMNS)
+    """The index as it stands: of each ``message_id``, the document that was indexed last."""
+    latest = F.max_by(F.struct(*DOCUMENT_COLUMNS[1:]), F.struct("indexed_at", "batch"))
+    return (spark.read.parquet(index_path).groupBy("message_id").agg(latest.alias("d"))
+            .select("message_id", "d.*").select(*DOCUMENT_COLUMNS))
 
 
 def write_bulk_json(docs: DataFrame, path: str) -> None:
@@ -71,34 +75,26 @@ def upsert_documents(spark: SparkSession, index_path: str, docs: DataFrame) -> D
     """Merge documents into the index by message_id: a document replaces any indexed one
     with the same id, else it is added.
 
-    Only the days the new documents touch are read and rewritten (a document's day is
-    fixed by its id's record timestamp); other day partitions are left alone.
-    """
-    new = docs.select(*DOCUMENT_COLUMNS).dropDuplicates(["message_id"])
-    try:
-        current = read_index(spark, index_path)
-        touched = current.join(new.select("day").distinct(), "day", "left_semi")
-        merged = touched.join(new.select("message_id"), "message_id", "left_anti").unionByName(new)
-    except Exception:
-        merged = new
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(index_path)
+    Nothing that is indexed is read or rewritten; ``read_index`` picks the latest document."""
+    write_index(docs.dropDuplicates(["message_id"]), index_path)
     return read_index(spark, index_path)
 
 
 def start_indexing(spark: SparkSession, source: DataFrame, index_path: str, rejects_path: str,
-                   checkpoint: str, trigger: str | None = None, echo: bool = True) -> None:
-    """Stream result records into the index; rejects go to their own table; each batch is
-    echoed to standard output."""
+                   checkpoint: str, trigger: str | None = None, echo: bool = True, echo_rows: int = 20) -> None:
+    """Stream result records into the index; records without a separator or
+    a value go to a table of rejects.  With ``echo``, the size and the first ``echo_rows``
+    documents of each batch are printed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         docs = documents(batch)
         write_index(docs, index_path, batch_id)
-        overwrite_batch(rejects(batch, needs_separator=True), rejects_path, batch_id)
+        unused = batch.where(F.col("value").isNull() | ~has_separator(decode_payload("value")))
+        overwrite_batch(rejects(unused, needs_separator=True), rejects_path, batch_id)
         if echo:
-            docs.show(20, truncate=False)
+            print(f"batch {batch_id}: {docs.count()} documents")
+            docs.show(echo_rows, truncate=False)
         batch.unpersist()
 
     run_batches(source, write, checkpoint, trigger)

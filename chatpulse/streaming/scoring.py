@@ -39,8 +39,9 @@ class ScoringOutputs:
 
 
 def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, outputs: ScoringOutputs,
-                  checkpoint: str, trigger: str | None = None, echo: bool = False) -> None:
-    """Run the scoring stream over ``source`` (a streaming DataFrame of topic records)."""
+                  checkpoint: str, trigger: str | None = None, echo: bool = False, echo_rows: int = 20) -> None:
+    """Run the scoring stream over ``source`` (a streaming DataFrame of topic records).
+    With ``echo``, the size and the first ``echo_rows`` results of each batch are printed."""
     scored = scored_records(source, scorer)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +54,8 @@ def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, output
         else:
             overwrite_batch(records, outputs.results.topic_path(outputs.result_topic), batch_id)
         if echo:
-            batch.select("value").show(20, truncate=False)
+            print(f"batch {batch_id}: {batch.count()} results")
+            batch.select("value").show(echo_rows, truncate=False)
         batch.unpersist()
 
     run_batches(scored, write, checkpoint, trigger)

@@ -1,19 +1,27 @@
 """Straightforward single-row versions of cleaning, encoding and the forward pass."""
 
 import math
-import re
 
 import numpy as np
 import pyarrow.parquet as pq
 
 
 def clean(text):
+    """Reads the text once: tags that close on their own line are skipped, letters are
+    gathered into words, white space ends a word and everything else is passed over."""
     if text is None:
         return None
-    t = text.lower()
-    t = re.sub(r"<.*?>", "", t)
-    t = re.sub(r"[^a-z\s]", "", t)
-    return re.sub(r"\s+", " ", t).strip()
+    text, words, i = text.lower(), [""], 0
+    while i < len(text):
+        close = text.find(">", i) if text[i] == "<" else -1
+        if close > 0 and "\n" not in text[i:close]:
+            i = close
+        elif text[i].isspace():
+            words.append("")
+        elif "a" <= text[i] <= "z":
+            words[-1] += text[i]
+        i += 1
+    return " ".join(filter(None, words))
 
 
 def load_bundle(folder):
