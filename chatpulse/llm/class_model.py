@@ -73,7 +73,8 @@ def word_counts(training: DataFrame, text: str) -> DataFrame:
                 if len(found) > HELD_WORDS:
                     yield pd.DataFrame({"word": found.keys(), "n": found.values()})
                     found = Counter()
-        yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+        if found:
+            yield pd.DataFrame({"word": found.keys(), "n": found.values()})
 
     return (training.select(text).mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
