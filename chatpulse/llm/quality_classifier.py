@@ -102,7 +102,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs:
 
 def fit_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, text: str = "text",
                       key: str = "doc_id", label: str = "quality", held_out: Column | None = None,
-                      most: int = 3000) -> QualityModel:
+                      most: int = 2000) -> QualityModel:
     """Trains on at most ``most`` labelled documents, chosen by a hash of their ids,
     leaving out those for which ``held_out`` (over the id column) is true."""
     ship_package(spark)
@@ -112,16 +112,17 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, t
     chosen = (usable.groupBy(key).agg(F.min("good").alias("good"))
               .orderBy(F.xxhash64(F.lit("sample"), key), key).limit(most))  # bounded, so it may be broadcast
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def bag(texts: pd.Series) -> pd.Series:
-        found = [Counter(b for w, n in Counter(WORD.findall(t or "")).items() for b in subword_buckets(w) * n)
-                 for t in texts]
-        return pd.Series([[x for pair in sorted(c.items()) for x in pair] for c in found])
+        """Distinct buckets, then how often each occurs, as 32-bit numbers."""
+        return texts.map(lambda t: np.concatenate(np.unique(np.array(
+            [b for w, n in Counter(WORD.findall(t or "")).items() for b in subword_buckets(w) * n], np.int32),
+            return_counts=True)).astype("<i4").tobytes(), na_action=None)
 
     rows = (docs.select(key, text).join(F.broadcast(chosen), key).select(key, "good", bag(text).alias("bag"))
             .limit(2 * most).toPandas().sort_values(key, kind="stable"))
-    filled = [(np.asarray(b, np.int64).reshape(-1, 2), g) for b, g in zip(rows.bag, rows.good, strict=True) if len(b)]
-    return train([(b[:, 0], b[:, 1]) for b, _ in filled], np.array([g for _, g in filled], np.int64))
+    filled = [(np.frombuffer(b, "<i4").reshape(2, -1), g) for b, g in zip(rows.bag, rows.good, strict=True) if b]
+    return train([tuple(b) for b, _ in filled], np.array([g for _, g in filled], np.int64))
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
