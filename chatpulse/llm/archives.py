@@ -141,7 +141,10 @@ def normalise_archives(spark: SparkSession, decided: DataFrame, folder: str) ->
             out.write(index[["start", "length"]].to_csv(sep=" ", index=False, header=False).encode())
         return index
 
-    index = decided.groupBy("archive").applyInPandas(normalise, "archive string, start long, length long")
+    # The rows are few and small, but each archive is work for a task of its own.
+    archives = max(1, decided.select("archive").distinct().count())
+    index = (decided.repartition(archives, "archive").groupBy("archive")
+             .applyInPandas(normalise, "archive string, start long, length long"))
     return written(spark, index, "archive-index")
 
 
@@ -176,7 +179,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             file.close()
 
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    return index.select("archive", "start", "length").mapInArrow(
+    archives = max(1, index.select("archive").distinct().count())
+    places = index.select("archive", "start", "length").repartition(archives, "archive").sortWithinPartitions("archive", "start")
+    return places.mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

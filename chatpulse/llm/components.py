@@ -34,10 +34,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node that has an
     edge (``u``, ``v``) and isn't the root itself."""
-    edges, before = edges.filter("u <> v").select("u", "v"), None
+    edges = edges.filter("u <> v").select("u", "v")
     while True:
         edges = written(spark, _small_star(_large_star(edges)), "stars")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Done when all are stars: a node has one link down, or links up only.
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(
+            edges.select(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+        if ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up")).filter(
+                "down > 1 or (down = 1 and up = 1)").isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = now

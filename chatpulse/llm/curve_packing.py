@@ -124,7 +124,8 @@ def curve_place(ids: np.ndarray) -> np.ndarray:
     return ((1 / (1 + np.exp(-6 * points))) * ((1 << BITS) - 1)).astype(np.int64)
 
 
-def encoded(spark: SparkSession, docs: DataFrame, definition: str, end_id: int, text: str, key: str) -> DataFrame:
+def encoded(spark: SparkSession, docs: DataFrame, definition: str, end_id: int, text: str, key: str,
+            narrow: bool) -> DataFrame:
     """``row_id``, key, token ``ids`` (with ``end_id`` behind them), their number and the
     place on the curve, written once."""
     shared = spark.sparkContext.broadcast(definition)
@@ -137,6 +138,8 @@ def encoded(spark: SparkSession, docs: DataFrame, definition: str, end_id: int,
                 batch = whole.slice(first, 500)
                 ids = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
                 places = hilbert_key(np.array([curve_place(np.frombuffer(b, "<u4")) for b in ids]))
+                if narrow and max(np.frombuffer(b, "<u4").max() for b in ids) >= 1 << 16:
+                    raise ValueError("token ids exceed 16 bits; pass narrow=False")
                 small = [np.frombuffer(b, "<u4").astype("<u2").tobytes() for b in ids] if narrow else ids
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(number, number + len(ids)), pa.int64()), batch.column(0).cast(pa.int64()),
@@ -144,16 +147,10 @@ def encoded(spark: SparkSession, docs: DataFrame, definition: str, end_id: int,
                     ["row_id", "key", "ids", "tokens", "place"])
                 number += len(ids)
 
-    narrow = _vocabulary_size(definition) <= 1 << 16 and end_id < 1 << 16
     return written(spark, docs.select(key, text).mapInArrow(
         encode, "row_id long, key long, ids binary, tokens long, place long"), "token-ids")
 
 
-@cache
-def _vocabulary_size(definition: str) -> int:
-    return _encoder(definition).tokenizer.get_vocab_size()
-
-
 def stream_starts(spark: SparkSession, tokens: DataFrame) -> DataFrame:
     """``row_id`` and ``start``: where the row begins in the stream of all tokens."""
 
@@ -177,17 +174,17 @@ def stream_starts(spark: SparkSession, tokens: DataFrame) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, definition: str, end_id: int = 1, length: int = 2048,
-           text: str = "text", key: str = "doc_id", with_ids: bool = False) -> DataFrame:
+           text: str = "text", key: str = "doc_id", with_ids: bool = False, narrow: bool = True) -> DataFrame:
     """Pieces of the documents in sequences of ``length`` tokens.
 
     ``definition`` is the JSON of a word-based tokenizer; ``end_id`` ends each document.
     One row for each piece: key, ``start`` in its document, ``length``, ``ids_crc32`` over
     its ids as little-endian 32-bit numbers, ``doc_tokens``, ``sequence_id`` and ``offset``
-    there; with ``with_ids`` also ``ids`` themselves, as such bytes.
+    there; with ``with_ids`` also ``ids`` themselves, as such bytes.  ``narrow`` stores ids in
+    16 bits until then; larger vocabularies need it off.
     """
     ship_package(spark)
-    tokens = encoded(spark, docs, definition, end_id, text, key)
-    narrow = _vocabulary_size(definition) <= 1 << 16 and end_id < 1 << 16
+    tokens = encoded(spark, docs, definition, end_id, text, key, narrow)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -236,9 +236,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, text: str = "text", key: s
         estimated_similarity(F.col("a"), F.col("b")) >= percent / 100 - SLACK).select("u", "v"), "candidates")
     links = written(spark, confirmed(candidates, signed, text, words, percent), "links")
     roots = components(spark, links)
-    more = written(spark, missed_links(signed, components(spark, candidates), roots, text, words, percent), "more-links")
+    known = roots.toDF("u", "v")  # stars already, so that what is added soon settles
+    families = components(spark, known.union(candidates.join(links, ["u", "v"], "left_anti")))
+    more = written(spark, missed_links(signed, families, roots, text, words, percent), "more-links")
     if not more.isEmpty():
-        roots = components(spark, links.union(more))
+        roots = components(spark, known.union(more))
     whole = (signed.join(sets.select("set_id", "node"), "set_id", "left").join(roots, "node", "left")
              .select("row", "row_id", "n_shingles", F.coalesce("root", "node", "row_id").alias("root")))
     first = whole.groupBy("root").agg(F.min(F.struct(
