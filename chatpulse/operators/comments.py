@@ -35,13 +35,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def chain_steps(kept: DataFrame, max_rounds: int = 40) -> DataFrame:
+def chain_steps(kept: DataFrame) -> DataFrame:
     """(page_id, step): links from the video's head page to each reachable page.
 
     Pointer doubling: ``jump`` maps a page to the page 2^k links ahead; each round
     extends the reached set by one jump from every reached page and squares the jump
     table, so chains of length L need about log2(L) rounds of joins, and no video's
-    pages are ever gathered into one task.
+    pages are ever gathered into one task.  The rounds end with the first one that reaches
+    no further page: links lead from step to step, so nothing can lie behind a gap.
     """
     links = kept.select("video_id", "page_id", "page_token", "next_page_token")
     succ = (links.alias("a").join(links.alias("b"),
@@ -51,21 +52,17 @@ def chain_steps(kept: DataFrame, max_rounds: int = 40) -> DataFrame:
     jump = _cut(succ)
     reached = _cut(links.where(F.col("page_token").isNull())
                    .select("page_id", F.lit(0).alias("step")))
-    n_pages = links.count()
-    span = 1
-    # after a round with jump length `span`, every page within 2 * span links of a head
-    # is reached; a simple path is shorter than the page count, so longer jumps only
-    # ever revisit pages on a cycle
-    for _ in range(max_rounds):
-        if span > n_pages or jump.isEmpty():
-            break
+    n_reached, span = reached.count(), 1
+    while True:
         ahead = (reached.join(jump, reached.page_id == jump.src)
                  .select(F.col("dst").alias("page_id"), (F.col("step") + span).alias("step")))
         reached = _cut(reached.unionByName(ahead).groupBy("page_id").agg(F.min("step").alias("step")))
+        before, n_reached = n_reached, reached.count()
+        if n_reached == before:
+            return reached.select("page_id", F.col("step").cast("int"))
         jump = _cut(jump.alias("j1").join(jump.alias("j2"), F.col("j1.dst") == F.col("j2.src"))
                     .select(F.col("j1.src").alias("src"), F.col("j2.dst").alias("dst")))
         span *= 2
-    return reached.select("page_id", F.col("step").cast("int"))
 
 
 def order_chains(pages: DataFrame) -> DataFrame:

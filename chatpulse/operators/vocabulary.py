@@ -9,9 +9,9 @@ Two vocabularies exist:
 
 Encoding against a capped vocabulary is a map-only, Arrow-batched dictionary lookup
 (the dictionary is bounded by the cap).  Encoding against the unbounded full vocabulary
-is a join: the most frequent ``hot_size`` tokens go through a broadcast join and the
-long tail through a shuffle join, so no join key can hold more than 1/hot_size of the
-token occurrences.
+is a join: the most frequent ``hot_size`` tokens are looked up in a broadcast table and
+the long tail in a shuffled one, so no join key can hold more than 1/hot_size of the token
+occurrences.
 """
 
 from __future__ import annotations
@@ -65,19 +65,20 @@ def encode_with_full_vocabulary(df: DataFrame, id_col: str, tokens_col: str, voc
 
     Ids are frequency ranks, so ``token_id < hot_size`` selects the most frequent
     tokens (a bounded broadcast); every remaining token occurs at most
-    total/hot_size times, so the shuffle join on the tail is free of hot keys.
+    total/hot_size times, so the shuffle join on the tail is free of hot keys.  Occurrences
+    that are already settled go along under ``spread`` values that match nothing, so the
+    text is read and tokenized once.
     """
     occ = df.select(F.col(id_col), F.posexplode_outer(F.col(tokens_col)).alias("position", "token"))
     hot = vocab.where(F.col("token_id") < hot_size).select("token", F.col("token_id").alias("_hot_id"))
-    tail = vocab.where(F.col("token_id") >= hot_size).select("token", F.col("token_id").alias("_tail_id"))
-    probed = occ.join(F.broadcast(hot), "token", "left")
-    resolved = probed.where(F.col("_hot_id").isNotNull() | F.col("token").isNull()) \
-                     .select(id_col, "position", F.col("_hot_id").alias("token_id"))
-    rest = probed.where(F.col("_hot_id").isNull() & F.col("token").isNotNull()) \
-                 .join(tail, "token", "left") \
-                 .select(id_col, "position", F.col("_tail_id").alias("token_id"))
-    both = resolved.unionByName(rest)
-    return (both.groupBy(id_col)
+    tail = vocab.where(F.col("token_id") >= hot_size).select(
+        "token", F.lit(0).cast("bigint").alias("spread"), F.col("token_id").alias("_tail_id"))
+    settled = F.col("_hot_id").isNotNull() | F.col("token").isNull()
+    probed = occ.join(F.broadcast(hot), "token", "left").withColumn(
+        "spread", F.when(settled, 1 + F.pmod(F.xxhash64(id_col, "position"), F.lit(1 << 40))).otherwise(0))
+    found = probed.join(tail, ["token", "spread"], "left").select(
+        id_col, "position", F.coalesce("_hot_id", "_tail_id").alias("token_id"))
+    return (found.groupBy(id_col)
                 .agg(F.array_sort(F.collect_list(
                     F.when(F.col("position").isNotNull(),
                            F.struct("position", "token_id")))).alias("_pairs"))

@@ -242,13 +242,14 @@ def scoring_drift_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_burst_detection(spark: SparkSession, folder: str, trailing_minutes: int = 30,
-                         factor: float = 5.0, min_messages: int = 10) -> DataFrame:
+                         factor: float = 5.0, min_messages: int = 10, min_history: int = 5) -> DataFrame:
     """Minutes where a video's message rate jumps far above its trailing rate, to catch
     raids and spam waves.
 
     Per (video, minute of send time) over distinct messages: n messages; baseline = the
-    video's messages in the preceding ``trailing_minutes`` minutes divided by that many
-    minutes.  One row per minute with at least ``min_messages`` messages and n at least
+    video's messages in the preceding ``trailing_minutes`` minutes divided by those of these
+    minutes that lie after the video's first message.  One row per minute with at least
+    ``min_messages`` messages, at least ``min_history`` minutes behind it, and n at least
     ``factor`` times the baseline.  The trailing window runs over the per-minute table,
     so even the busiest video's window is bounded by its minutes.
     """
@@ -257,9 +258,11 @@ def chat_burst_detection(spark: SparkSession, folder: str, trailing_minutes: int
                   .groupBy("video_id", "window_start").agg(F.count(F.lit(1)).alias("n")))
     minute_no = (F.unix_seconds("window_start") / F.lit(60)).cast("bigint")
     trailing = Window.partitionBy("video_id").orderBy(minute_no).rangeBetween(-trailing_minutes, -1)
-    rated = per_minute.withColumn(
-        "baseline_per_minute", F.coalesce(F.sum("n").over(trailing), F.lit(0)) / F.lit(float(trailing_minutes)))
-    return (rated.where((F.col("n") >= min_messages) &
+    so_far = Window.partitionBy("video_id").orderBy(minute_no).rangeBetween(Window.unboundedPreceding, 0)
+    observed = F.least(minute_no - F.min(minute_no).over(so_far), F.lit(trailing_minutes))
+    rated = per_minute.withColumn("observed", observed).withColumn(
+        "baseline_per_minute", F.coalesce(F.sum("n").over(trailing), F.lit(0)) / F.nullif("observed", F.lit(0)))
+    return (rated.where((F.col("n") >= min_messages) & (F.col("observed") >= max(min_history, 1)) &
                         (F.col("n") >= F.lit(factor) * F.col("baseline_per_minute")))
                  .select("video_id", "window_start", "n", "baseline_per_minute"))
 

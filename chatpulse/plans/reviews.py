@@ -286,10 +286,9 @@ SELECT token, CAST(row_number() OVER (ORDER BY freq DESC, token) - 1 AS INTEGER)
 
 
 def distinct_review_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """(token, token_id): the distinct pairs of the indexed token occurrences, kept as a table."""
-    occ = review_token_occurrences(spark, folder)
-    vocab = full_review_vocabulary(spark, folder)
-    return occ.join(vocab.select("token", "token_id"), "token").select("token", "token_id").distinct()
+    """(token, token_id): the distinct pairs of the indexed token occurrences, which are
+    the rows of the full vocabulary."""
+    return full_review_vocabulary(spark, folder).select("token", "token_id")
 
 
 DISTINCT_REVIEW_TOKEN_IDS_SQL = f"SELECT token, token_id FROM ({FULL_REVIEW_VOCABULARY_SQL})"

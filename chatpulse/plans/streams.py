@@ -2,8 +2,10 @@
 
 Each streaming job reads a landed table as a stream (new files landing in the folder
 are picked up), runs with a checkpoint in the shared working folder, drains what is
-available, and returns the table it wrote.  With ``trigger='2 seconds'`` the same jobs
-run as continuous micro-batch streams.
+available, and returns the table it wrote.  A service that must go on until it is stopped
+starts the stream itself: ``streaming.scoring.start_scoring`` and ``streaming.indexing
+.start_indexing`` take any stream of records, such as a topic's, and with ``keep_running``
+return the running query.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from chatpulse.sources.topics import TopicStore, read_topic
 from chatpulse.streaming import chat as SC
 from chatpulse.streaming import indexing as IX
 from chatpulse.streaming import scoring as SS
-from chatpulse.streaming.runner import drain_to_files
+from chatpulse.streaming.runner import drain_to_files, read_batches
 
 INPUT_TOPIC = "comments-in"
 RESULT_TOPIC = "results"
@@ -93,7 +95,8 @@ def collect_live_chat(spark: SparkSession, folder: str, store: TopicStore | None
     base = scratch_path(spark, "live-chat")
     store = store or TopicStore("parquet", f"{base}/topics")
     stream = read_table_stream(spark, folder, "chat_records")
-    return SC.publish_chat(spark, stream, f"{base}/messages", store, INPUT_TOPIC, f"{base}/checkpoint", trigger)
+    SC.publish_chat(spark, stream, f"{base}/messages", store, INPUT_TOPIC, f"{base}/checkpoint", trigger)
+    return read_batches(spark, f"{base}/messages").drop("batch_id")
 
 
 def video_minute_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:

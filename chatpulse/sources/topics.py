@@ -4,14 +4,20 @@ A topic is either a broker topic (``format="kafka"``, needs the Kafka connector
 ``kafka.bootstrap.servers``) or a folder of landed records with the broker's record
 shape (``format="parquet"``), which is how records are replayed and checked offline.
 Both are written and read through the same calls.
+
+In a folder, each published batch has a sub-folder of its own.  A record's partition is the
+task that wrote it, and offsets rise from batch to batch, so that topic, partition and
+offset name one record, as they do with a broker.  One stream at most writes to a folder.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chatpulse.sources.tables import TOPIC_RECORD_SCHEMA
 
@@ -38,12 +44,25 @@ def as_records(df: DataFrame, topic: str, value_col: str = "value", key_col: str
     return df.select(key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"))
 
 
-def publish(records: DataFrame, store: TopicStore, topic: str) -> None:
-    """Batch publish of (key, value, topic) records."""
+def _placed(records: DataFrame, first_offset: int) -> DataFrame:
+    """Adds what a broker knows of each record: its place and the time it came in."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return records.select("key", "value", "topic", F.spark_partition_id().alias("partition"),
+                          (row + F.lit(first_offset)).alias("offset"), F.current_timestamp().alias("timestamp"),
+                          F.lit(0).alias("timestampType"))
+
+
+def publish(records: DataFrame, store: TopicStore, topic: str, batch_id: int | None = None) -> None:
+    """Publish (key, value, topic) records.  A stream names its batch: in a folder, a batch
+    published again replaces what it wrote before."""
     if store.format == "kafka":
         records.write.format("kafka").options(**store.options).option("topic", topic).save()
     else:
-        records.write.mode("append").format(store.format).save(store.topic_path(topic))
+        # tasks write less than a record a nanosecond, so offsets by the clock never meet
+        now = time.time_ns()
+        folder, first = (now, now) if batch_id is None else (batch_id, batch_id << 33)
+        (_placed(records, first).write.mode("overwrite").format(store.format)
+         .save(f"{store.topic_path(topic)}/batch_id={folder}"))
 
 
 def read_topic(spark: SparkSession, store: TopicStore, topic: str) -> DataFrame:
@@ -51,16 +70,20 @@ def read_topic(spark: SparkSession, store: TopicStore, topic: str) -> DataFrame:
     if store.format == "kafka":
         return (spark.read.format("kafka").options(**store.options)
                 .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return spark.read.format(store.format).load(store.topic_path(topic))
+    return spark.read.format(store.format).load(store.topic_path(topic)).select(*TOPIC_RECORD_SCHEMA.names)
 
 
 def read_topic_stream(spark: SparkSession, store: TopicStore, topic: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic's records (key, value, topic, partition, offset, timestamp, ...)."""
+    """Streaming read of a topic's records (key, value, topic, partition, offset, timestamp, ...).
+
+    ``max_files_per_trigger`` bounds a micro-batch read from a folder; with a broker, put
+    ``maxOffsetsPerTrigger`` into the store's options."""
     if store.format == "kafka":
         return (spark.readStream.format("kafka").options(**store.options)
                 .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format(store.format)
+    # the name of a batch's sub-folder is a column to Spark
+    reader = spark.readStream.schema(StructType([*TOPIC_RECORD_SCHEMA, StructField("batch_id", LongType())])).format(store.format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(store.topic_path(topic)).where(F.col("topic") == topic)
+    return reader.load(store.topic_path(topic)).select(*TOPIC_RECORD_SCHEMA.names)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.records import encode_payload
 from chatpulse.functions.timefmt import floor_time, parse_utc
 from chatpulse.operators.chat import canonical_chat
 from chatpulse.operators.scoring import Scorer
-from chatpulse.sources.topics import TopicStore, as_records
+from chatpulse.sources.topics import TopicStore, as_records, publish
 from chatpulse.streaming.runner import overwrite_batch, read_batches, run_batches
 
 
@@ -25,24 +26,19 @@ def deduplicated(stream: DataFrame, state_ttl: str = "1 day") -> DataFrame:
 
 
 def publish_chat(spark: SparkSession, stream: DataFrame, messages_path: str, store: TopicStore,
-                 topic: str, checkpoint: str, trigger: str | None = None) -> DataFrame:
+                 topic: str, checkpoint: str, trigger: str | None = None, keep_running: bool = False) -> StreamingQuery:
     """Publish each distinct non-null chat message once, as a canonical message and a
-    keyless input-topic record; returns the canonical message table."""
+    keyless input-topic record."""
     msgs = canonical_chat(deduplicated(stream).where(F.col("message").isNotNull())).drop("received_at")
     msgs = msgs.withColumn("value", encode_payload("text"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         overwrite_batch(batch, messages_path, batch_id)
-        records = as_records(batch, topic, "value")
-        if store.format == "kafka":
-            records.write.format("kafka").options(**store.options).option("topic", topic).save()
-        else:
-            overwrite_batch(records, store.topic_path(topic), batch_id)
+        publish(as_records(batch, topic, "value"), store, topic, batch_id)
         batch.unpersist()
 
-    run_batches(msgs, write, checkpoint, trigger)
-    return read_batches(spark, messages_path).drop("batch_id")
+    return run_batches(msgs, write, checkpoint, trigger, keep_running=keep_running)
 
 
 def windowed_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_path: str, checkpoint: str,

@@ -12,6 +12,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.records import decode_payload, has_separator, is_valid_utf8, result_label, result_text
 from chatpulse.functions.timefmt import utc_date
@@ -81,7 +82,8 @@ def upsert_documents(spark: SparkSession, index_path: str, docs: DataFrame) -> D
 
 
 def start_indexing(spark: SparkSession, source: DataFrame, index_path: str, rejects_path: str,
-                   checkpoint: str, trigger: str | None = None, echo: bool = True, echo_rows: int = 20) -> None:
+                   checkpoint: str, trigger: str | None = None, echo: bool = True, echo_rows: int = 20,
+                   keep_running: bool = False) -> StreamingQuery:
     """Stream result records into the index; records without a separator or
     a value go to a table of rejects.  With ``echo``, the size and the first ``echo_rows``
     documents of each batch are printed."""
@@ -97,4 +99,4 @@ def start_indexing(spark: SparkSession, source: DataFrame, index_path: str, reje
             docs.show(echo_rows, truncate=False)
         batch.unpersist()
 
-    run_batches(source, write, checkpoint, trigger)
+    return run_batches(source, write, checkpoint, trigger, keep_running=keep_running)

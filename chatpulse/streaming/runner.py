@@ -1,4 +1,4 @@
-"""Running streaming queries to completion and materialising their results.
+"""Running streaming queries, to completion or for good, and materialising their results.
 
 Jobs here use checkpointed file sinks or ``foreachBatch`` writers that overwrite a
 batch's own output folder, so a micro-batch replayed after a failure replaces what it
@@ -44,11 +44,17 @@ def drain_to_files(stream: DataFrame, out_path: str, checkpoint: str, trigger: s
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                trigger: str | None = None, output_mode: str = "append") -> None:
-    """Run a stream through ``handler(batch_df, batch_id)`` with a checkpoint."""
+                trigger: str | None = None, output_mode: str = "append", keep_running: bool = False) -> StreamingQuery:
+    """Run a stream through ``handler(batch_df, batch_id)`` with a checkpoint.
+
+    What is there is processed before the call returns; with ``keep_running`` the call
+    returns at once and the query goes on until its caller stops it."""
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
-    finish(apply_trigger(writer, trigger).start(), trigger)
+    query = apply_trigger(writer, trigger).start()
+    if not keep_running:
+        finish(query, trigger)
+    return query
 
 
 def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.records import decode_payload, encode_result
 from chatpulse.operators.scoring import Scorer
-from chatpulse.sources.topics import TopicStore, as_records
+from chatpulse.sources.topics import TopicStore, as_records, publish
 from chatpulse.streaming.runner import overwrite_batch, run_batches
 
 RESULT_COLUMNS = ["partition", "offset", "text", "score", "sentiment", "value"]
@@ -39,7 +40,8 @@ class ScoringOutputs:
 
 
 def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, outputs: ScoringOutputs,
-                  checkpoint: str, trigger: str | None = None, echo: bool = False, echo_rows: int = 20) -> None:
+                  checkpoint: str, trigger: str | None = None, echo: bool = False, echo_rows: int = 20,
+                  keep_running: bool = False) -> StreamingQuery:
     """Run the scoring stream over ``source`` (a streaming DataFrame of topic records).
     With ``echo``, the size and the first ``echo_rows`` results of each batch are printed."""
     scored = scored_records(source, scorer)
@@ -47,18 +49,13 @@ def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, output
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         overwrite_batch(batch, outputs.scored_path, batch_id)
-        records = as_records(batch, outputs.result_topic, "value")
-        if outputs.results.format == "kafka":
-            records.write.format("kafka").options(**outputs.results.options) \
-                   .option("topic", outputs.result_topic).save()
-        else:
-            overwrite_batch(records, outputs.results.topic_path(outputs.result_topic), batch_id)
+        publish(as_records(batch, outputs.result_topic, "value"), outputs.results, outputs.result_topic, batch_id)
         if echo:
             print(f"batch {batch_id}: {batch.count()} results")
             batch.select("value").show(echo_rows, truncate=False)
         batch.unpersist()
 
-    run_batches(scored, write, checkpoint, trigger)
+    return run_batches(scored, write, checkpoint, trigger, keep_running=keep_running)
 
 
 def read_scored(spark: SparkSession, outputs: ScoringOutputs) -> DataFrame:

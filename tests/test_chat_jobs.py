@@ -173,8 +173,9 @@ def test_chat_bursts_match_pandas(spark):
     want = set()
     for (vid, minute), n in per.items():
         prev = per.loc[vid]
+        observed = min(30, (minute - prev.index.min()) // pd.Timedelta(minutes=1))
         prev = prev[(prev.index < minute) & (prev.index >= minute - pd.Timedelta(minutes=30))]
-        if n >= 3 and n >= 2.0 * prev.sum() / 30:
+        if n >= 3 and observed >= 5 and n >= 2.0 * prev.sum() / observed:
             want.add((vid, minute.to_pydatetime()))
     got = {(r.video_id, r.window_start.replace(tzinfo=None)) for r in
            CH.chat_burst_detection(spark, folder, factor=2.0, min_messages=3).collect()}
