@@ -53,16 +53,17 @@ def chain_steps(kept: DataFrame) -> DataFrame:
     reached = _cut(links.where(F.col("page_token").isNull())
                    .select("page_id", F.lit(0).alias("step")))
     n_reached, span = reached.count(), 1
-    while True:
+    while not jump.isEmpty():
         ahead = (reached.join(jump, reached.page_id == jump.src)
                  .select(F.col("dst").alias("page_id"), (F.col("step") + span).alias("step")))
         reached = _cut(reached.unionByName(ahead).groupBy("page_id").agg(F.min("step").alias("step")))
         before, n_reached = n_reached, reached.count()
         if n_reached == before:
-            return reached.select("page_id", F.col("step").cast("int"))
+            break
         jump = _cut(jump.alias("j1").join(jump.alias("j2"), F.col("j1.dst") == F.col("j2.src"))
                     .select(F.col("j1.src").alias("src"), F.col("j2.dst").alias("dst")))
         span *= 2
+    return reached.select("page_id", F.col("step").cast("int"))
 
 
 def order_chains(pages: DataFrame) -> DataFrame:
