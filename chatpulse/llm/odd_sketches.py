@@ -7,11 +7,13 @@ bitmap of parities, an odd sketch, they tell how alike two sets are from the bit
 differ (Mitzenmacher, Pagh and Pham, "Efficient estimation for high similarities using odd
 sketches", 2014), which rules out chance meetings.  Links are confirmed on whole sets.
 
-Equal sets are merged first.  A bucket is not compared pair by pair: its texts are held
-against its first one, and the links found are closed into components.  Texts that meet in
-buckets form a family.  Where a family still has several components, the texts outside its
-largest one are compared with the rest, in blocks of bounded size that give back only the
-links that join components.  So no link that matters is missed, and no pairs are stored.
+Equal sets are merged first.  The texts of a bucket are held against its first one, and the
+links found are closed into components.  Texts whose sketches are alike form a family.  Where
+a bucket has texts of several families, those outside its largest one are held against the
+rest by their sketches, which joins families whose texts are alike.  Where a family then has
+several components, the texts outside its largest one are compared with the rest in whole.
+Both work in blocks of bounded size that give back only the pairs that join something.  So
+no link that matters is missed, whichever text leads a bucket, and no pairs are stored.
 
 Defined cases: texts with fewer words than a shingle have their whole word sequence as
 their only shingle; null texts and texts without words have none and are linked with
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -162,17 +165,19 @@ def confirmed(pairs: DataFrame, signed: DataFrame, text: str, words: int, percen
             .select("u", "v", "a", "b").mapInArrow(compare, "u long, v long"))
 
 
-def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text: str, words: int, percent: int
-                 ) -> DataFrame:
-    """Links between components of one family, as many as it takes to join them.
+def find(leader: dict[int, int], x: int) -> int:
+    """The last of ``x``, its leader, the leader's leader and so on."""
+    while (y := leader.get(x, x)) != x:
+        leader[x] = x = leader.get(y, y)
+    return x
 
-    ``families`` and ``roots`` place a ``node`` in its family and, within it, its component."""
-    nodes = families.select("node", F.col("root").alias("family")).union(
-        families.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct())
-    placed = nodes.join(roots, "node", "left").select("family", "node", F.coalesce("root", "node").alias("root"))
+
+def facing(placed: DataFrame) -> DataFrame:
+    """Blocks (``family``, ``i``, ``j``) in which each ``node`` outside its family's largest
+    ``root`` (``outer``) meets every node of the family once."""
     parts = placed.groupBy("family", "root").agg(F.count("*").alias("n"))
     mixed = (parts.groupBy("family").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
-             .filter("all > main.n and all > 2")
+             .filter("all > main.n")
              .select("family", F.col("main.root").alias("main"), F.ceil(F.col("all") / BLOCK).alias("blocks"),
                      F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("outer_blocks")))
     members = (placed.join(mixed, "family").withColumn("code", F.xxhash64("node"))
@@ -180,6 +185,66 @@ def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text:
     spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     outer = members.filter("root <> main").select("family", "i", spread("blocks").alias("j"), "node", "root", F.lit(True).alias("outer"))
     inner = members.select("family", spread("outer_blocks").alias("i"), "j", "node", "root", F.lit(False).alias("outer"))
+    return outer.union(inner)
+
+
+def differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many bits each sketch of ``left`` differs from each of ``right``."""
+    differ = np.zeros((len(left), len(right)), np.int64)
+    for k in range(SKETCH_WORDS):
+        differ += np.bitwise_count(left[:, k][:, None] ^ right[:, k][None, :])
+    return differ
+
+
+def bridges(meetings: DataFrame, families: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of families (``u``, ``v``) with alike sketches in one bucket, as many as it takes
+    to join them.  ``meetings`` has each ``node`` of each ``bucket``."""
+    placed = meetings.join(families, "node", "left").select(
+        F.col("bucket").alias("family"), "node", F.coalesce("root", "node").alias("root"))
+    block = ["family", "i", "j"]
+
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Roots, sketches and ``outer`` of each block; its rows follow each other."""
+        begun = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            now = [np.stack([batch.column(c).to_numpy() for c in block], axis=1), batch.column("root").to_numpy(),
+                   batch.column("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS),
+                   batch.column("outer").to_numpy(zero_copy_only=False)]
+            now = [np.concatenate(c) for c in zip(begun, now, strict=True)] if begun else now
+            starts = [0, *(np.flatnonzero((now[0][1:] != now[0][:-1]).any(axis=1)) + 1).tolist()]
+            for first, end in pairwise(starts):
+                yield tuple(c[first:end] for c in now[1:])
+            begun = [c[starts[-1]:] for c in now]
+        if begun:
+            yield tuple(begun[1:])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for roots, sketches, outside in blocks(batches):
+            left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+            a, b = np.nonzero((differing_bits(sketches[left], sketches[right]) <= most_different(percent / 100 - CLOSE_SLACK))
+                              & (roots[left][:, None] != roots[right][None, :]))
+            if len(a):
+                leader, joined = {}, []
+                for u, v in np.unique(np.stack([roots[left[a]], roots[right[b]]], axis=1), axis=0).tolist():
+                    if (x := find(leader, u)) != (y := find(leader, v)):
+                        leader[x] = y
+                        joined.append((u, v))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*joined, strict=True)], ["u", "v"])
+
+    return (facing(placed).join(sketches, "node").select(*block, "root", "sketch", "outer")
+            .repartition(*block).sortWithinPartitions(*block).mapInArrow(compare, "u long, v long"))
+
+
+def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text: str, words: int, percent: int
+                 ) -> DataFrame:
+    """Links between components of one family, as many as it takes to join them.
+
+    ``families`` and ``roots`` place a ``node`` in its family and, within it, its component."""
+    nodes = families.select("node", F.col("root").alias("family")).union(
+        families.select(F.col("root").alias("node"), F.col("root").alias("family")).distinct())
+    placed = nodes.join(roots, "node", "left").select("family", "node", F.coalesce("root", "node").alias("root"))
     texts = signed.select(F.col("row_id").alias("node"), "sketch", F.col("row")[text].alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -190,23 +255,16 @@ def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text:
         left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
         sets: dict[int, set[int]] = {}
 
-        def find(x: int) -> int:
-            while (y := leader.get(x, x)) != x:
-                leader[x] = x = leader.get(y, y)
-            return x
-
         def shingles(i: int) -> set[int]:
             if ids[i] not in sets:
                 sets[ids[i]] = set(hasher.hashes(texts[i]).tolist())
             return sets[ids[i]]
 
-        differ = np.zeros((len(left), len(right)), np.int64)
-        for k in range(SKETCH_WORDS):
-            differ += np.bitwise_count(sketches[left, k][:, None] ^ sketches[right, k][None, :])
+        differ = differing_bits(sketches[left], sketches[right])
         a, b = np.nonzero(differ <= most_different(percent / 100 - CLOSE_SLACK))
         order = np.argsort(differ[a, b], kind="stable")  # the most alike first
         for i, j in zip(left[a[order]].tolist(), right[b[order]].tolist(), strict=True):
-            if (x := find(own_roots[i])) != (y := find(own_roots[j])):
+            if (x := find(leader, own_roots[i])) != (y := find(leader, own_roots[j])):
                 one, other = shingles(i), shingles(j)
                 common = len(one & other)
                 if 100 * common >= percent * (len(one) + len(other) - common):
@@ -214,7 +272,7 @@ def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text:
                     links.append((ids[i], ids[j]))
         return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
 
-    return (outer.union(inner).join(texts, "node").groupBy("family", "i", "j")
+    return (facing(placed).join(texts, "node").groupBy("family", "i", "j")
             .applyInArrow(compare, "u long, v long"))
 
 
@@ -229,8 +287,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, text: str = "text", key: s
     sets = written(spark, signed.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("row_id").alias("node"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch")), "sets")
     in_bucket = sets.select("node", F.explode("buckets").alias("bucket"))
-    first = in_bucket.groupBy("bucket").agg(F.min("node").alias("u"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    met = in_bucket.join(first, "bucket").filter("node <> u").select("u", F.col("node").alias("v")).distinct()
+    first = in_bucket.groupBy("bucket").agg(F.min("node").alias("u"), F.count("*").alias("n")).filter("n > 1")
+    meetings = written(spark, in_bucket.join(first, "bucket"), "meetings")
+    met = meetings.filter("node <> u").select("u", F.col("node").alias("v")).distinct()
     sketches = sets.select("node", "sketch")
     candidates = written(spark, met.join(sketches.toDF("u", "a"), "u").join(sketches.toDF("v", "b"), "v").filter(
         estimated_similarity(F.col("a"), F.col("b")) >= percent / 100 - SLACK).select("u", "v"), "candidates")
@@ -238,6 +297,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, text: str = "text", key: s
     roots = components(spark, links)
     known = roots.toDF("u", "v")  # stars already, so that what is added soon settles
     families = components(spark, known.union(candidates.join(links, ["u", "v"], "left_anti")))
+    joined = written(spark, bridges(meetings.filter("n > 2"), families, sketches, percent), "bridges")
+    if not joined.isEmpty():
+        families = components(spark, families.toDF("u", "v").union(joined))
     more = written(spark, missed_links(signed, families, roots, text, words, percent), "more-links")
     if not more.isEmpty():
         roots = components(spark, known.union(more))

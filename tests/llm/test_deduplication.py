@@ -1,6 +1,7 @@
 """Exact and near deduplication against brute-force versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -65,6 +66,16 @@ def test_leftover_components_are_joined(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_near_copies_behind_unlike_texts(spark):
+    """Two near copies that meet only in buckets whose first texts are like neither."""
+    chance, common = random.Random(3), [f"c{i}" for i in range(40)]
+    rows = [" ".join(chance.sample(common, 22) + [f"w{n}_{i}" for i in range(18)]) for n in range(3000)]
+    rows += [" ".join([*common, "one", "two"]), " ".join([*common, "three", "four"])]
+    texts = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    found = odd_sketches.near_copies(spark, texts, words=1).select("row.doc_id", "component_id").collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 3000) for i in range(3002)}
+
+
 def test_empty_tables(spark, no_docs):
     assert grace_dedup.exact_copies(spark, no_docs).isEmpty()
     assert grace_dedup.without_exact_copies(spark, no_docs).isEmpty()
