@@ -31,17 +31,44 @@ from chatpulse.session import ship_package
 
 BUCKETS, WIDTH = 1 << 16, 8
 KNOWN_WORDS = 400_000
-LONGEST_WORD = 64  # of longer words, subwords are taken at every so many characters
+LONG_WORD, SLICE = 64, 1 << 16  # longer words are hashed by numpy, so many bytes at once
 
+CRC_TABLE = np.arange(256, dtype=np.uint32)
+for _ in range(8):
+    CRC_TABLE = np.where(CRC_TABLE & 1, CRC_TABLE >> 1 ^ np.uint32(0xEDB88320), CRC_TABLE >> 1)
 
-def subword_buckets(word: str) -> list[int]:
-    """Buckets of ``word`` and of the runs of characters in it."""
+
+def run_buckets(part: np.ndarray, n: int) -> np.ndarray:
+    """Buckets of all runs of ``n`` bytes in ``part``: their CRC-32, as for short words."""
+    crc = np.full(len(part) - n + 1, 0xFFFFFFFF, np.uint32)
+    for i in range(n):
+        crc = CRC_TABLE[(crc ^ part[i:i + len(crc)]) & 0xFF] ^ crc >> 8
+    return ~crc % BUCKETS
+
+
+def subword_buckets(word: str) -> Iterator[list[int] | np.ndarray]:
+    """Buckets of ``word`` and of every run of characters in it, in parts of bounded size."""
     framed = f"<{word}>".encode()
-    step = 1 + len(framed) // LONGEST_WORD
     out = [zlib.crc32(framed) % BUCKETS]
-    for n in (3, 4, 5):
-        out += [zlib.crc32(framed[i:i + n]) % BUCKETS for i in range(0, len(framed) - n + 1, step)]
-    return out
+    if len(framed) <= LONG_WORD:
+        for n in (3, 4, 5):
+            out += [zlib.crc32(framed[i:i + n]) % BUCKETS for i in range(len(framed) - n + 1)]
+    yield out
+    if len(framed) > LONG_WORD:
+        whole = np.frombuffer(framed, np.uint8)
+        for n in (3, 4, 5):
+            for first in range(0, len(whole) - n + 1, SLICE):
+                yield run_buckets(whole[first:first + SLICE + n - 1], n)
+
+
+def bag_of(text: str | None) -> np.ndarray:
+    """Distinct buckets of a text, then how often each occurs."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for word, n in Counter(WORD.findall(text or "")).items():
+        for buckets in subword_buckets(word):
+            np.add.at(counts, buckets, n)
+    seen = np.flatnonzero(counts)
+    return np.concatenate([seen, counts[seen]])
 
 
 @dataclass
@@ -60,9 +87,8 @@ class QualityModel:
                 for word in set(words).difference(known):
                     if len(known) >= KNOWN_WORDS:
                         known = {w: known[w] for w in set(words) & known.keys()}
-                    buckets = subword_buckets(word)
                     # the real part adds up weights, the imaginary part counts vectors
-                    known[word] = complex(self.weights[buckets].sum(), len(buckets))
+                    known[word] = sum((complex(self.weights[b].sum(), len(b)) for b in subword_buckets(word)), 0j)
                 total = sum(map(known.__getitem__, words), 0j)
                 out.append(total.real / max(total.imag, 1) + self.bias)
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(out, float), -30, 30))))
@@ -114,10 +140,8 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, t
 
     @F.pandas_udf("binary")
     def bag(texts: pd.Series) -> pd.Series:
-        """Distinct buckets, then how often each occurs, as 32-bit numbers."""
-        return texts.map(lambda t: np.concatenate(np.unique(np.array(
-            [b for w, n in Counter(WORD.findall(t or "")).items() for b in subword_buckets(w) * n], np.int32),
-            return_counts=True)).astype("<i4").tobytes(), na_action=None)
+        """Result of ``bag_of`` as 32-bit numbers."""
+        return texts.map(lambda t: bag_of(t).astype("<i4").tobytes(), na_action=None)
 
     rows = (docs.select(key, text).join(F.broadcast(chosen), key).select(key, "good", bag(text).alias("bag"))
             .limit(2 * most).toPandas().sort_values(key, kind="stable"))
