@@ -3,14 +3,17 @@ natural language", 1992).
 
 Words fall into a few classes.  A text's probability is the product, over its words, of
 the chance that this class follows the class before and the chance of the word within its
-class.  An exchange algorithm finds the classes: it moves one item after another to the
-class that makes the training texts most likely, until few moves remain.  Items are the
-most frequent words, each by itself, and all other words grouped by their last letters,
-so every word that can occur has a class.
-
-Counts cover every word of every training text.  Word counts and class statistics are
-summed by Spark; the driver sees the item pairs, whose number is bounded by the number of
-items, and the most frequent words.  Counts of all other words reach the texts by a join.
+class.  An exchange algorithm finds the classes: it moves words to the class that makes the
+training texts most likely.  It starts on the driver with few items, the most frequent words
+and all others grouped by their last letters.  Then Spark moves every word that occurs
+``LEAST_COUNT`` times or more by the classes of all its neighbours, in rounds, as long as the
+texts become more likely (Uszkoreit and Brants, "Distributed word clustering for large scale
+class-based language modeling in machine translation", 2008).  Rarer words stay with their
+last letters, so every word that can occur has a class.
+
+Counts cover every word and word pair of every training text and stay in tables.  The driver
+sees the item pairs and class pairs, whose numbers are bounded, and the most frequent words.
+Counts and classes of all other words reach the texts by a join.
 
 Defined cases: null and empty texts consist of the end token alone.  Repeated rows count
 and are scored each for itself.  Without training texts all counts are zero.
@@ -27,6 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,10 @@ from chatpulse.session import ship_package
 SINGLE_WORDS, ENDINGS, CLASSES = 600, 127, 40
 ITEMS = SINGLE_WORDS + ENDINGS + 1
 END = ITEMS - 1                # the token behind every text, and before its first word
-FREQUENT_WORDS = 50_000        # words whose counts every task knows
+LEAST_COUNT, ROUNDS = 5, 6     # rarer words are not moved; rounds at most
+LEAST_GAIN = 1e-3              # of the log likelihood that classes add, for another round
+FREQUENT_WORDS = 50_000        # words whose counts and classes every task knows
+SENT_ITEMS = 1_000_000         # classes of more items reach the pairs by a shuffle
 HELD_WORDS = 400_000           # distinct words that a task counts before it passes them on
 SLICE = 500                    # texts handled at once
 
@@ -104,12 +111,40 @@ def item_pairs(training: DataFrame, text: str, items: dict[str, int]) -> np.ndar
     return pairs.reshape(ITEMS, ITEMS)
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
-    """Class of each item.  The last item, the end of a text, keeps a class of its own."""
+def _f(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """What classes with these pair counts add to the log likelihood of the texts."""
+    return float(_f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum() + _f(table.sum()))
 
-    def f(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
 
+def taken_out(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, own: float) -> None:
+    """Removes an item of class ``old`` from the class pairs.  ``after`` and ``before`` count
+    its neighbours by class, without the ``own`` times that it follows itself."""
+    table[old] -= after
+    table[:, old] -= before
+    table[old, old] -= own
+
+
+def best_class(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, own: float,
+               closed: np.ndarray | int = -1) -> int:
+    """The class in which an item makes the texts most likely; ``table`` is without it.  By
+    default only the last class is closed."""
+    now = _f(table)
+    rows, columns = _f(table + after) - now, _f(table + before[:, None]) - now
+    itself = np.diagonal(table)
+    gain = (rows.sum(axis=1) - np.diagonal(rows) + columns.sum(axis=0) - np.diagonal(columns)
+            + _f(itself + after + before + own) - _f(itself))
+    for sums, part in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
+        gain -= _f(sums + part.sum() + own) - _f(sums)
+    gain[closed] = -np.inf
+    return int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
+
+
+def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
+    """Class of each item.  The last item, the end of a text, keeps a class of its own."""
     items, free = len(pairs), classes - 1
     seen = pairs.sum(axis=0)
     of = np.empty(items, np.int64)
@@ -127,18 +162,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
             before = np.bincount(of, pairs[:, item], classes)
             after[old] -= own
             before[old] -= own
-            table[old] -= after
-            table[:, old] -= before
-            table[old, old] -= own
-            now = f(table)
-            rows, columns = f(table + after) - now, f(table + before[:, None]) - now
-            itself = np.diagonal(table)
-            gain = (rows.sum(axis=1) - np.diagonal(rows) + columns.sum(axis=0) - np.diagonal(columns)
-                    + f(itself + after + before + own) - f(itself))
-            for sums, part in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
-                gain -= f(sums + part.sum() + own) - f(sums)
-            gain[free] = -np.inf
-            new = int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
+            taken_out(table, old, after, before, own)
+            new = best_class(table, old, after, before, own)
             table[new] += after
             table[:, new] += before
             table[new, new] += own
@@ -149,9 +174,124 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
     return of
 
 
+def sent(items: DataFrame) -> DataFrame:
+    """``items``, broadcast in joins if they are few enough."""
+    return F.broadcast(items) if items.count() <= SENT_ITEMS else items
+
+
+END_ITEM = 127                 # numbers below are those of endings
+
+
+def item_of(word: str) -> Column:
+    """Number of the word in column ``word``: a 64-bit hash with the ending as its lowest 7 bits."""
+    return F.xxhash64(word).bitwiseAND(F.lit(~127).cast("long")).bitwiseOR(
+        F.crc32(F.right(word, F.lit(3)).cast("binary")) % ENDINGS)
+
+
+class _Items(dict):
+    """What ``item_of`` gives for words."""
+
+    def __missing__(self, word: str) -> int:
+        code = xxhash.xxh64_intdigest(word, 42)
+        self[word] = code = (code - (code >> 63 << 64)) & ~127 | ending(word)
+        return code
+
+
+def word_pairs(training: DataFrame, text: str, free: DataFrame) -> DataFrame:
+    """``u``, ``v``, ``n``: how often item ``v`` follows item ``u``.  Words that are not among the
+    items of ``free`` count for their endings."""
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _Items()
+        for whole in batches:
+            for first in range(0, whole.num_rows, SLICE):
+                run = [END_ITEM]
+                for t in whole.column(0).slice(first, SLICE).to_pylist():
+                    run += map(codes.__getitem__, words_of(t))
+                    run.append(END_ITEM)
+                    if len(codes) > HELD_WORDS:
+                        codes.clear()
+                run = np.array(run, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(run[:-1]), pa.array(run[1:])], ["u", "v"])
+
+    pairs = training.select(text).mapInArrow(follow, "u long, v long")
+    for side in ("u", "v"):
+        pairs = (pairs.join(sent(free.select(F.col("item").alias(side), F.lit(True).alias("known"))), side, "left")
+                 .withColumn(side, F.when(F.col("known"), F.col(side)).otherwise(F.col(side).bitwiseAND(F.lit(127).cast("long"))))
+                 .drop("known"))
+    return (pairs.groupBy("u", "v").agg(F.count("*").alias("n")))
+
+
+def exchanged(spark: SparkSession, pairs: DataFrame, placed: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Moves the ``free`` ones of ``placed`` (``item``, ``class``, ``free``) to better classes.
+    Gives back the most likely placing and its class pairs."""
+    best = None
+    for _ in range(ROUNDS + 1):
+        def beside(item: str, other: str, side: str, placed: DataFrame = placed) -> DataFrame:
+            return (pairs.join(sent(placed.select(F.col("item").alias(other), F.col("class").alias("near"))), other)
+                    .groupBy(F.col(item).alias("item"), "near", F.lit(side == "after").alias("after"))
+                    .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("u") == F.col("v"), F.col("n")).otherwise(0)).alias("own")))
+
+        near = written(spark, beside("u", "v", "after").union(beside("v", "u", "before")).groupBy("item").agg(
+            F.collect_list(F.struct("near", "after", "n")).alias("near"), F.sum("own").alias("own")).join(placed, "item"), "neighbours")
+        table = np.zeros((CLASSES, CLASSES))
+        for row in near.select("class", F.inline("near")).filter("after").groupBy("class", "near").agg(F.sum("n")).collect():
+            table[row[0], row[1]] = row[2]
+        worth = likelihood(table)
+        if best and worth <= best[0]:
+            break
+        enough = best and worth < best[0] * (1 + LEAST_GAIN)
+        best = worth, placed, table
+        if enough:
+            break
+        placed = written(spark, near.mapInArrow(_moves(table), placed.schema), "classes")
+    return best[1:]
+
+
+def _moves(table: np.ndarray):
+    closed = table.sum(axis=0) == 0  # else all words would move to the same empty class at once
+    closed[-1] = True
+
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = batch.column("class").to_pylist()
+            for i, free in enumerate(batch.column("free").to_pylist()):
+                if free:
+                    sides, own = np.zeros((2, CLASSES)), batch.column("own")[i].as_py() / 2  # counted on both sides
+                    for near in batch.column("near")[i].as_py():
+                        sides[int(near["after"]), near["near"]] = near["n"]
+                    sides[:, classes[i]] -= own
+                    others = table.copy()
+                    taken_out(others, classes[i], sides[1], sides[0], own)
+                    classes[i] = best_class(others, classes[i], sides[1], sides[0], own, closed)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item"), pa.array(classes, pa.int32()), batch.column("free")], ["item", "class", "free"])
+
+    return move
+
+
+def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, text: str
+                 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """``word``, ``n``, ``class`` of all training words, the classes of endings, and the class pairs."""
+    singles = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).collect()]
+    start = exchange_classes(item_pairs(training, text, {w: i for i, w in enumerate(singles)}))
+    endings = start[SINGLE_WORDS:END]
+    by_ending = F.array(*map(F.lit, endings.tolist()))[F.col("item").bitwiseAND(F.lit(127).cast("long")).cast("int")]
+    first = spark.createDataFrame([(w, int(c)) for w, c in zip(singles, start)], "word string, single int")
+    free = written(spark, counts.filter(F.col("n") >= LEAST_COUNT).withColumn("item", item_of("word"))
+                   .join(F.broadcast(first), "word", "left")
+                   .select("item", F.coalesce("single", by_ending).cast("int").alias("class"), F.lit(True).alias("free")), "free-words")
+    fixed = spark.createDataFrame([(i, int(c), False) for i, c in [*enumerate(endings), (END_ITEM, CLASSES - 1)]], free.schema)
+    placed, table = exchanged(spark, written(spark, word_pairs(training, text, free), "word-pairs"),
+                              written(spark, free.union(fixed), "classes"))
+    classes = counts.withColumn("item", item_of("word")).join(placed, "item", "left").select(
+        "word", "n", F.coalesce("class", by_ending).cast("int").alias("class"))
+    return written(spark, classes, "word-classes"), endings, table
+
+
 @dataclass
 class ClassModel:
-    """Everything a task needs to score texts, but for the counts of rare words."""
+    """Everything a task needs to score texts, but for the counts and classes of rare words."""
 
     codes: dict[str, int]        # frequent words
     log_counts: np.ndarray       # by code: log10(count + 1), 0 for the endings behind the words
@@ -161,39 +301,33 @@ class ClassModel:
     end_log: float
 
 
-def fit_class_model(counts: DataFrame, training: DataFrame, text: str, ends: int) -> ClassModel:
-    """``counts``: result of ``word_counts`` over ``training``; ``ends``: number of its texts."""
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    words, known = frequent.word.tolist(), frequent.n.to_numpy(float)
-    pairs = item_pairs(training, text, {w: i for i, w in enumerate(words[:SINGLE_WORDS])})
-    item_class = exchange_classes(pairs)
-    item_of = np.array([i if i < SINGLE_WORDS else SINGLE_WORDS + ending(w) for i, w in enumerate(words)], np.int64)
-    distinct = np.zeros(ITEMS)
-    for group, n in counts.groupBy((F.crc32(F.right("word", F.lit(3)).cast("binary")) % ENDINGS).alias("e")).agg(
-            F.count("*")).collect():
-        distinct[SINGLE_WORDS + group] = n
-    for i, w in enumerate(words[:SINGLE_WORDS]):
-        distinct[SINGLE_WORDS + ending(w)] -= 1
-        distinct[i] = 1
-    distinct[END] = ends > 0
-    totals = np.bincount(item_class, pairs.sum(axis=0), CLASSES)
-    one = np.eye(CLASSES)[item_class]
-    table, share = one.T @ pairs @ one, (totals + 1) / (totals.sum() + CLASSES)
+def fit_class_model(classes: DataFrame, endings: np.ndarray, table: np.ndarray, ends: int) -> ClassModel:
+    """From the results of ``word_classes``; ``ends``: number of training texts."""
+    frequent = classes.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    distinct = np.zeros(CLASSES)
+    for number, n in classes.groupBy("class").agg(F.count("*")).collect():
+        distinct[number] = n
+    distinct[-1] = ends > 0
+    totals = table.sum(axis=0)
+    share = (totals + 1) / (totals.sum() + CLASSES)
     weight = 5.0  # of the class's overall share, in observations
     return ClassModel(
-        {w: i for i, w in enumerate(words)}, np.concatenate([np.log10(known + 1), np.zeros(ENDINGS)]),
-        np.concatenate([item_class[item_of], item_class[SINGLE_WORDS:END]]),
+        {w: i for i, w in enumerate(frequent.word)},
+        np.concatenate([np.log10(frequent.n.to_numpy(float) + 1), np.zeros(ENDINGS)]),
+        np.concatenate([frequent["class"].to_numpy(np.int64), endings]),
         np.log10((table + weight * share) / (table.sum(axis=1, keepdims=True) + weight)),
-        np.log10(totals + np.bincount(item_class, distinct, CLASSES) + 1), math.log10(ends + 1))
+        np.log10(totals + distinct + 1), math.log10(ends + 1))
 
 
 def _scored(docs: DataFrame, model: ClassModel, text: str, key: str) -> DataFrame:
-    """Sums over each text, without the counts of its ``rare`` words."""
+    """Sums over each text, without what depends on its ``rare`` words: their counts and
+    classes, and the ``open`` steps from or to them.  In a step, the rare word at place i of
+    the list stands as -1 - i, and a class as itself."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, number = shared.value, TaskContext.get().partitionId() << 33
-        base, end_class = len(m.codes), m.class_of.dtype.type(CLASSES - 1)
+        base = len(m.codes)
         codes = _Codes(m.codes, base)
         for whole in batches:
             for first in range(0, whole.num_rows, SLICE):
@@ -201,22 +335,49 @@ def _scored(docs: DataFrame, model: ClassModel, text: str, key: str) -> DataFram
                 for doc, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                     words = words_of(t)
                     at = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                    path = np.concatenate([[end_class], m.class_of[at], [end_class]])
+                    path = np.concatenate([[CLASSES - 1], m.class_of[at], [CLASSES - 1]])
                     unsure = np.flatnonzero(at >= base).tolist()
                     rare = Counter([words[i] for i in unsure])
+                    places = {w: i for i, w in enumerate(rare)}
+                    fallback = {words[i]: int(path[i + 1]) for i in unsure}
+                    for i in unsure:
+                        path[i + 1] = -1 - places[words[i]]
+                    sure = (path[:-1] >= 0) & (path[1:] >= 0)
                     out.append((number, doc, len(words) + 1, len(words) - len(unsure) + (m.end_log > 0),
                                 float(m.log_counts[at].sum()) + m.end_log,
-                                float(m.follows[path[:-1], path[1:]].sum() - m.within[path[1:]].sum()), list(rare.items())))
+                                float(m.follows[path[:-1][sure], path[1:][sure]].sum() - m.within[path[1:][path[1:] >= 0]].sum()),
+                                [{"word": w, "times": n, "place": places[w], "fallback": fallback[w]} for w, n in rare.items()],
+                                np.stack([path[:-1][~sure], path[1:][~sure]], axis=1).ravel()))
                     number += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
-    rare_words = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_words]
-    names = ["row_id", "key", "n_tokens", "sure", "log_counts", "log_rest", "rare"]
+    rare_words = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64()), ("place", pa.int32()), ("fallback", pa.int32())]))
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_words, pa.list_(pa.int32())]
+    names = ["row_id", "key", "n_tokens", "sure", "log_counts", "log_rest", "rare", "open"]
     return docs.select(key, text).mapInArrow(
         score, "row_id long, key long, n_tokens long, sure long, log_counts double, log_rest double, "
-               "rare array<struct<word: string, times: long>>")
+               "rare array<struct<word: string, times: long, place: int, fallback: int>>, open array<int>")
+
+
+def _open_steps(model: ClassModel, steps: Column, found: Column) -> Column:
+    """What ``open`` steps and the rare words behind them add, given each one's place, class and times."""
+    follows, within = model.follows, model.within
+
+    @F.pandas_udf("double")
+    def add(steps: pd.Series, found: pd.Series) -> pd.Series:
+        out = np.zeros(len(steps))
+        for i, (path, rare) in enumerate(zip(steps, found, strict=True)):
+            if rare is not None and len(rare):
+                class_of = np.empty(len(rare), np.int64)
+                places, classes, times = np.array([[r["place"], r["class"], r["times"]] for r in rare], np.int64).T
+                class_of[places] = classes
+                path = np.asarray(path, np.int64)
+                path = np.where(path < 0, class_of[np.maximum(-1 - path, 0)], path).reshape(-1, 2)
+                out[i] = follows[path[:, 0], path[:, 1]].sum() - (within[classes] * times).sum()
+        return pd.Series(out)
+
+    return add(steps, found)
 
 
 def scored_texts(spark: SparkSession, docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -232,12 +393,16 @@ def scored_texts(spark: SparkSession, docs: DataFrame, text: str = "text", key:
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    scored = written(spark, _scored(docs, fit_class_model(counts, training, text, ends), text, key), "class-scores")
-    rare = (scored.select("row_id", F.inline("rare")).join(counts, "word").groupBy("row_id")
-            .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs")))
+    classes, endings, table = word_classes(spark, counts, training, text)
+    model = fit_class_model(classes, endings, table, ends)
+    scored = written(spark, _scored(docs, model, text, key), "class-scores")
+    rare = (scored.select("row_id", F.inline("rare")).join(classes, "word", "left").groupBy("row_id")
+            .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("found"),
+                 F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
+                 F.collect_list(F.struct("place", F.coalesce("class", "fallback").alias("class"), "times")).alias("rare_classes")))
     logs = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     return (scored.drop("rare").join(rare, "row_id", "left").withColumnRenamed("key", key).select(
         key, held_out.alias("held_out"), "n_tokens", (F.col("sure") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        (logs + F.col("log_rest")).alias("score")))
+        (logs + F.col("log_rest") + _open_steps(model, F.col("open"), F.col("rare_classes"))).alias("score")))

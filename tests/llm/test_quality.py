@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -88,6 +89,26 @@ def test_language_scores(spark, corpus, docs, monkeypatch):
             assert sum(r.score for r in found if r.held_out) > sum(r.base_score for r in found if r.held_out)
 
 
+def test_words_beyond_the_most_frequent_are_clustered(spark, monkeypatch):
+    """Made-up nouns and verbs take turns.  Their endings tell nothing, their neighbours all."""
+    monkeypatch.setattr(class_model, "SINGLE_WORDS", 60)
+    monkeypatch.setattr(class_model, "ITEMS", 60 + class_model.ENDINGS + 1)
+    monkeypatch.setattr(class_model, "END", 60 + class_model.ENDINGS)
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 100)  # so that most classes take the join
+    chance = random.Random(4)
+    kinds = [[f"{kind}{i}xyz" for i in range(300)] for kind in "nv"]
+    shares = [1 / (i + 10) for i in range(300)]
+    rows = [(i, " ".join(chance.choices(kinds[j % 2], shares)[0] for j in range(40))) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = class_model.word_counts(table, "text")
+    classes = class_model.word_classes(spark, counts, table, "text")[0].collect()
+    found = Counter((r["class"], r.word[0]) for r in classes if r.n >= class_model.LEAST_COUNT)
+    assert found.total() > 500
+    assert sum(min(found[c, "n"], found[c, "v"]) for c in range(class_model.CLASSES)) < 0.05 * found.total()
+    gains = [r.score - r.base_score for r in class_model.scored_texts(spark, table).collect() if r.held_out]
+    assert sum(gains) / len(gains) > 40 * math.log10(2) / 2  # half of what knowing the kind is worth
+
+
 def test_empty_tables(spark, no_docs):
     assert rule_votes.judged(spark, no_docs).isEmpty()
     assert class_model.scored_texts(spark, no_docs).isEmpty()
