@@ -1,14 +1,8 @@
-import os
-
 import pytest
 
 from chatpulse.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "chatpulse-tests", {"spark.sql.shuffle.partitions": "8",

@@ -6,7 +6,7 @@ import pytest
 
 import brute
 from chatpulse.plans import chat as CH
-from conftest import data_dir
+from landed_tables import data_dir
 from oracle import assert_same, rows_of_sql
 
 

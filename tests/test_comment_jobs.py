@@ -1,7 +1,7 @@
 import pytest
 
 from chatpulse.plans import comments as CP
-from conftest import data_dir
+from landed_tables import data_dir
 from oracle import assert_same
 
 CASES = [

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from landed_tables import data_dir
 
 import brute
 from chatpulse.plans import chat, streams, training

@@ -7,7 +7,7 @@ from chatpulse.operators.scoring import Scorer, external_model_udf
 from chatpulse.plans import model as M
 from chatpulse.plans import reviews as R
 from chatpulse.session import scratch_path
-from conftest import data_dir
+from landed_tables import data_dir
 from oracle import duck
 
 

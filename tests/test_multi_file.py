@@ -4,7 +4,7 @@ touch, and counts that a future-dated message must not disturb."""
 import datetime as dt
 
 import pytest
-from conftest import data_dir
+from landed_tables import data_dir
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 

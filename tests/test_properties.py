@@ -9,7 +9,7 @@ from chatpulse.functions.sequences import pad_fixed
 from chatpulse.functions.text import clean_text
 from chatpulse.operators.splits import split_train_validation
 from chatpulse.plans import chat, model, reviews
-from conftest import data_dir
+from landed_tables import data_dir
 
 # made-up text mixing markup, entities, separators, accents and Unicode spaces
 ALPHABET = st.sampled_from(list("aZk <>/=&;#\n\r\t 　​İKé😀1!") + ["<br>", "&amp;"])

@@ -2,7 +2,7 @@ import pytest
 
 from chatpulse.plans import reviews as R
 from oracle import assert_same
-from conftest import data_dir
+from landed_tables import data_dir
 
 CASES = [
     (R.cleaned_reviews, R.CLEANED_REVIEWS_SQL),

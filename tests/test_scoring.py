@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import brute
 from chatpulse.operators.network import network_from_tensors, predict
 from chatpulse.plans import model as M
-from conftest import data_dir
+from landed_tables import data_dir
 
 
 def test_batched_forward_equals_row_by_row():

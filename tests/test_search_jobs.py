@@ -1,7 +1,7 @@
 import pytest
 
 from chatpulse.plans import search as SP
-from conftest import data_dir
+from landed_tables import data_dir
 from oracle import assert_same, rows_of_sql
 
 CASES = [

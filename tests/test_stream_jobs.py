@@ -5,7 +5,7 @@ import pytest
 
 import brute
 from chatpulse.plans import streams as ST
-from conftest import data_dir
+from landed_tables import data_dir
 
 
 def _records(folder, table):

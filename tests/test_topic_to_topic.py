@@ -1,7 +1,7 @@
 """Chat to input topic, scores, result topic and index, as services that keep running."""
 
 import pytest
-from conftest import data_dir
+from landed_tables import data_dir
 from pyspark.sql import functions as F
 
 from chatpulse.operators.scoring import Scorer
