@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm import (archives, class_model, curve_packing, grace_dedup, odd_sketches, piece_codec,
-                           quality_classifier, rule_votes, token_transducer, url_filter)
+from chatpulse.llm import (archives, class_model, curve_packing, fill_in_middle, grace_dedup, importance_resampling,
+                           odd_sketches, piece_codec, quality_classifier, rule_votes, token_transducer, two_fit_packing,
+                           url_filter)
 from chatpulse.sources.tables import read_table
 
 #: Verdicts by host and path; the longest rule that fits decides.
@@ -80,3 +81,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = odd_sketches.near_copies(spark, read_table(spark, folder, "documents"), words=2)
     return found.select("row.doc_id", "n_shingles", "component_id").withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def fewest_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Documents packed into as few sequences of 2048 tokens as possible."""
+    definition = tokenizer_file("byte_bpe_50k.json", tokenizers).decode()
+    return two_fit_packing.packed(spark, read_table(spark, folder, "documents"), definition)
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged for learning to fill in the middle, by size and checksum."""
+    return fill_in_middle.fill_in_middle(spark, read_table(spark, folder, "documents"), with_output=False)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return importance_resampling.resampled(
+        spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

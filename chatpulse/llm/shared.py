@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.session import scratch_path, ship_package
@@ -25,6 +25,25 @@ def written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def placed(spark: SparkSession, df: DataFrame, order: list[Column], label: str) -> DataFrame:
+    """``df`` with ``position``, from 0, in ``order`` over all partitions, written once.
+
+    Rows are dealt by ranges of ``order`` and numbered within each partition.  Rows that are
+    equal there may be dealt apart, in the order they have in ``df``, a table read from files.
+    Only the partitions' sizes, one row each, are summed up in one task."""
+    order = [*order, F.col("_row")]
+    numbered = (df.withColumn("_row", F.monotonically_increasing_id())
+                .repartitionByRange(*order).sortWithinPartitions(*order).drop("_row")
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_place", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
+    rows = written(spark, numbered, label)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return (rows.join(F.broadcast(starts), "_part").withColumn("position", F.col("_start") + F.col("_place"))
+            .drop("_part", "_place", "_start"))
+
+
 def lower_ascii(text: str | None) -> str:
     """``text`` with A to Z in lower case and nothing else changed; null becomes empty."""
     return (text or "").encode().translate(ASCII_LOWER).decode()
