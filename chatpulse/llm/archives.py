@@ -127,8 +127,8 @@ def normalise_archives(spark: SparkSession, decided: DataFrame, folder: str) ->
                 headers, block = found
                 if number in revisit:
                     headers |= {"WARC-Type": "revisit", "WARC-Profile": PROFILE}
-                    if not pd.isna(revisit[number]):
-                        headers["Archived-Refers-To-Page"] = str(int(revisit[number]))
+                    if revisit[number]:
+                        headers["Archived-Refers-To-Page"] = revisit[number]
                     block = block[:block.index(b"\r\n\r\n") + 4]
                 member = gzip.compress(record(headers, block), 5, mtime=0)
                 out.write(member)
@@ -143,7 +143,9 @@ def normalise_archives(spark: SparkSession, decided: DataFrame, folder: str) ->
 
     # The rows are few and small, but each archive is work for a task of its own.
     archives = max(1, decided.select("archive").distinct().count())
-    index = (decided.repartition(archives, "archive").groupBy("archive")
+    # Page numbers travel as text, since pandas turns a column of numbers and nulls into floats.
+    index = (decided.withColumn("refers_to", F.col("refers_to").cast("string"))
+             .repartition(archives, "archive").groupBy("archive")
              .applyInPandas(normalise, "archive string, start long, length long"))
     return written(spark, index, "archive-index")
 

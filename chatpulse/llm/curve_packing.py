@@ -92,7 +92,8 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(MARKS)
-        if stem != word and self.plain and stem.isalpha():
+        # some capitals, like the dotted I, have a lower-case form that ends in a mark of its own
+        if stem != word and self.plain and stem.isalpha() and stem.lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
         elif self.plain and word.isalpha() and word == word.lower() and is_normalized("NFC", word):
             ids = self._letters(word)

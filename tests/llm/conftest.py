@@ -27,7 +27,7 @@ def texts():
     plain = [" ".join(words[(i * 7 + j * (i + 1)) % 30] for j in range(60)) + "." for i in range(24)]
     near = [plain[0].replace(words[i], "changed", 1) for i in range(1, 5)]
     return [*plain, plain[3], f"  {plain[3]}".replace(" ", "\n", 3), *near, None, "", " \t\n", "one", "One", "two words",
-            "日本語 😀 ▁ x", "    ", "a\x00b", "$$$ ### %%% &&& " * 20, "long " * 60_000 + "end", "x" * 50_000]
+            "日本語 😀 ▁ x", "SİYASİ, oldu TATLİ.", "    ", "a\x00b", "$$$ ### %%% &&& " * 20, "long " * 60_000 + "end", "x" * 50_000]
 
 
 @pytest.fixture(scope="session")

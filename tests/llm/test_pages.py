@@ -1,6 +1,8 @@
 """Web archives by round trip, URL rules against a plain version."""
 
+import base64
 import gzip
+import hashlib
 from collections import defaultdict
 
 import pytest
@@ -16,6 +18,7 @@ def pages(spark, texts):
     urls = ["http://A.Example.org/es/1?x#y", "https://example.org/en/12", "http://x.com/de/", "ftp://com/fr/", "no-scheme",
             None, "", "http://www.cheap-pills.test/en/5", "http://notexample.org", "http://e.net/?u=http://b.org/", "://", "http://é.COM/de/é"]
     rows = [(i, urls[i % len(urls)], texts[i % len(texts)], "x") for i in range(60)]
+    rows += [(2**53 + 1, "http://b.org", "large ids", "x"), (2**53 + 3, "http://b.org", "large ids", "x"), (2**53 + 5, None, "large ids", "x")]
     rows += [rows[2], (None, None, None, None), (None, "http://a.org/", "only here", None)]
     return spark.createDataFrame(rows, "page_id long, url string, html string, archive string").repartition(4).cache()
 
@@ -25,7 +28,7 @@ def test_archives_read_back(spark, pages, tmp_path):
     for r in rows:
         groups[r.html or ""].append(r.page_id)
     found = archives.archived_pages(spark, pages, str(tmp_path)).collect()
-    first = {archives.payload_digest(t.encode()): (len(t.encode()), min(ids, key=lambda i: (i is None, i or 0))) for t, ids in groups.items()}
+    first = {base64.b32encode(hashlib.sha1(t.encode()).digest()).decode(): (len(t.encode()), min(ids, key=lambda i: (i is None, i or 0))) for t, ids in groups.items()}
     assert sorted(str(r.page_id) for r in found) == sorted(str(r.page_id) for r in rows)
     assert all(first[r.payload_digest][0] == r.payload_bytes for r in found)
     assert sum(r.record_type == "response" for r in found) == len(groups)
