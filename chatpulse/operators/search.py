@@ -9,7 +9,6 @@ description words, and distance is the haversine distance on a 6,371.0088 km sph
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -104,19 +103,15 @@ def upsert_catalogue(spark, path: str, fetches: DataFrame, buckets: int = 64) ->
     return spark.read.parquet(path).select(*CATALOGUE_COLUMNS)
 
 
-def query_words(query: str) -> list[str]:
-    """Distinct cleaned words of a query (cleaned like catalogue text)."""
-    t = query.lower()
-    t = re.sub(r"<[^>\n]*>", "", t)
-    t = re.sub(r"[^a-z\s]", "", t)
-    return sorted(set(w for w in re.sub(r"\s+", " ", t).strip().split(" ") if w))
+def query_words(query: str) -> Column:
+    """Distinct cleaned words of a query, an array."""
+    return F.array_distinct(words(clean_text(F.lit(query))))
 
 
-def with_relevance(catalogue: DataFrame, terms: list[str]) -> DataFrame:
+def with_relevance(catalogue: DataFrame, wanted: Column) -> DataFrame:
     """Add ``relevance``: distinct query words among cleaned title and description words."""
     text_words = F.array_union(words(F.coalesce(clean_text(F.col("title")), F.lit(""))),
                                words(F.coalesce(clean_text(F.col("description")), F.lit(""))))
-    wanted = F.array(*[F.lit(t) for t in terms]) if terms else F.array().cast("array<string>")
     return catalogue.withColumn("relevance", F.size(F.array_intersect(text_words, wanted)).cast("int"))
 
 

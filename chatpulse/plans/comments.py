@@ -11,6 +11,7 @@ from chatpulse.operators.chat import canonical_chat
 from chatpulse.operators.scoring import Scorer
 from chatpulse.plans.model import landed_bundle
 from chatpulse.session import scratch_path
+from chatpulse.sources.batches import append_once, partition_values
 from chatpulse.sources.tables import read_table
 from chatpulse.sources.topics import TopicStore, as_records, publish
 
@@ -66,6 +67,23 @@ def collect_video_comments(spark: SparkSession, folder: str, topic: str = "comme
     return comments
 
 
+def publish_new_comments(spark: SparkSession, folder: str, store: TopicStore, topic: str, published_path: str) -> None:
+    """Publish the landed comments that no earlier call with the same ``published_path`` has.
+
+    New comments join the table there first, as a batch, and each batch of that table is then
+    published under its own name.  So a call that was broken off is made good by the next one."""
+    comments = video_comments(spark, folder)
+    batches = partition_values(spark, published_path, "batch")
+    if batches:
+        known = spark.read.parquet(published_path).alias("known")
+        same = (F.col("known.video_id") == F.col("new.video_id")) & F.col("known.comment_id").eqNullSafe(F.col("new.comment_id"))
+        comments = comments.alias("new").join(known, same, "left_anti")
+    if not comments.isEmpty():
+        append_once(comments, published_path, f"comments-{len(batches):06}")
+    for batch in partition_values(spark, published_path, "batch"):
+        publish(as_records(spark.read.parquet(f"{published_path}/batch={batch}"), topic, "value"), store, topic, batch)
+
+
 def threads_with_replies(spark: SparkSession, folder: str) -> DataFrame:
     """(video_id, comment_id, text, reply_count, replies) per distinct thread."""
     return CM.thread_rows(_kept_pages(spark, folder)).select(

@@ -15,9 +15,11 @@ from chatpulse.session import scratch_path
 from chatpulse.sources.tables import read_table
 
 
-def landed_bundle(spark: SparkSession, folder: str) -> ModelBundle:
-    """The bundle whose weights and vocabulary were landed as tables in ``folder``."""
-    return bundle_from_tables(read_table(spark, folder, "model_tensors"),
+def landed_bundle(spark: SparkSession, folder: str, weights: str = "model_tensors") -> ModelBundle:
+    """The bundle whose weights and vocabulary were landed as tables in ``folder``.
+
+    ``weights`` names the table of weights: ``retrained_tensors`` is the next release."""
+    return bundle_from_tables(read_table(spark, folder, weights),
                               read_table(spark, folder, "model_vocab"))
 
 

@@ -17,10 +17,11 @@ from chatpulse.functions.records import (compat_part, decode_payload, has_separa
                                          result_text, split_compat)
 from chatpulse.operators.chat import canonical_chat
 from chatpulse.operators.scoring import Scorer
+from chatpulse.plans.comments import publish_new_comments
 from chatpulse.plans.model import landed_bundle
 from chatpulse.session import scratch_path
 from chatpulse.sources.tables import read_table, read_table_stream
-from chatpulse.sources.topics import TopicStore, read_topic
+from chatpulse.sources.topics import TopicStore, read_topic, read_topic_stream
 from chatpulse.streaming import chat as SC
 from chatpulse.streaming import indexing as IX
 from chatpulse.streaming import scoring as SS
@@ -28,6 +29,7 @@ from chatpulse.streaming.runner import drain_to_files, read_batches
 
 INPUT_TOPIC = "comments-in"
 RESULT_TOPIC = "results"
+NEXT_RELEASE = "retrained_tensors"
 
 # --------------------------------------------------------------------------- batch decoders
 
@@ -83,10 +85,9 @@ def streamed_chat_messages(spark: SparkSession, folder: str, trigger: str | None
 def deduplicated_chat_stream(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """Chat records streamed with re-deliveries dropped, written for downstream scoring."""
     base = scratch_path(spark, "chat-dedupe")
-    stream = SC.deduplicated(read_table_stream(spark, folder, "chat_records"))
-    flat = stream.select("id", "video_id", "datetime", F.col("author.name").alias("author_name"),
-                         "message", "received_at")
-    return drain_to_files(flat, f"{base}/table", f"{base}/checkpoint", trigger)
+    flat = read_table_stream(spark, folder, "chat_records").select(
+        "id", "video_id", "datetime", F.col("author.name").alias("author_name"), "message", "received_at")
+    return SC.write_first_copies(flat, f"{base}/table", f"{base}/seen", f"{base}/checkpoint", trigger)
 
 
 def collect_live_chat(spark: SparkSession, folder: str, store: TopicStore | None = None,
@@ -173,3 +174,35 @@ def search_index_written(spark: SparkSession, folder: str) -> DataFrame:
     IX.write_index(docs, f"{base}/table")
     IX.write_bulk_json(docs, f"{base}/ndjson")
     return IX.read_index(spark, f"{base}/table")
+
+
+def relabelled_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the result topic, label every document again with the next model release, and
+    return each document's labels before and after."""
+    index = f"{scratch_path(spark, 'relabel')}/index"
+    IX.write_index(IX.documents(read_table(spark, folder, "result_records")), index)
+    return IX.relabel_index(spark, index, Scorer(spark, landed_bundle(spark, folder, NEXT_RELEASE)))
+
+# --------------------------------------------------------------------------- the whole chain
+
+
+def analysed_live_feeds(spark: SparkSession, folder: str, base: str | None = None, files_per_batch: int | None = None,
+                        trigger: str | None = None) -> DataFrame:
+    """Landed comments and chat, published to the input topic, labelled from there to the
+    result topic, and indexed from that one: (message_id, ts, day, input_text, sentiment).
+
+    All topics, tables and progress lie in ``base``.  Calling the job again with the same
+    ``base`` resumes wherever it stopped and takes in what has landed since, and no message is
+    lost or doubled.  ``files_per_batch`` bounds a micro-batch.
+    """
+    base = base or scratch_path(spark, "live-feeds")
+    topics = TopicStore("parquet", f"{base}/topics")
+    publish_new_comments(spark, folder, topics, INPUT_TOPIC, f"{base}/comments")
+    SC.publish_chat(spark, read_table_stream(spark, folder, "chat_records", files_per_batch), f"{base}/messages", topics,
+                    INPUT_TOPIC, f"{base}/chat-progress", trigger)
+    scorer = Scorer(spark, landed_bundle(spark, folder, NEXT_RELEASE))
+    SS.start_scoring(spark, read_topic_stream(spark, topics, INPUT_TOPIC, files_per_batch), scorer,
+                     SS.ScoringOutputs(f"{base}/scored", topics, RESULT_TOPIC), f"{base}/scoring-progress", trigger)
+    IX.start_indexing(spark, read_topic_stream(spark, topics, RESULT_TOPIC, files_per_batch), f"{base}/index",
+                      f"{base}/rejects", f"{base}/index-progress", trigger, echo=False)
+    return IX.read_index(spark, f"{base}/index")

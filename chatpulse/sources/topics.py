@@ -5,9 +5,11 @@ A topic is either a broker topic (``format="kafka"``, needs the Kafka connector
 shape (``format="parquet"``), which is how records are replayed and checked offline.
 Both are written and read through the same calls.
 
-In a folder, each published batch has a sub-folder of its own.  A record's partition is the
-task that wrote it, and offsets rise from batch to batch, so that topic, partition and
-offset name one record, as they do with a broker.  One stream at most writes to a folder.
+In a folder, each published batch has a sub-folder of its own, which appears as a whole and
+never changes.  A record's partition is the task that wrote it, and offsets rise from batch to
+batch, so that topic, partition and offset name one record, as they do with a broker.  Any
+number of streams and jobs may publish to one topic.  Batches that a stream replays after a
+failure reach readers once from a folder; a broker takes them again.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from chatpulse.sources.batches import append_once
 from chatpulse.sources.tables import TOPIC_RECORD_SCHEMA
 
 
@@ -52,17 +55,15 @@ def _placed(records: DataFrame, first_offset: int) -> DataFrame:
                           F.lit(0).alias("timestampType"))
 
 
-def publish(records: DataFrame, store: TopicStore, topic: str, batch_id: int | None = None) -> None:
-    """Publish (key, value, topic) records.  A stream names its batch: in a folder, a batch
-    published again replaces what it wrote before."""
+def publish(records: DataFrame, store: TopicStore, topic: str, batch: str | None = None) -> None:
+    """Publish (key, value, topic) records.  A caller that may repeat itself names its batch:
+    in a folder, a batch that is there already stays as it is."""
     if store.format == "kafka":
         records.write.format("kafka").options(**store.options).option("topic", topic).save()
     else:
         # tasks write less than a record a nanosecond, so offsets by the clock never meet
         now = time.time_ns()
-        folder, first = (now, now) if batch_id is None else (batch_id, batch_id << 33)
-        (_placed(records, first).write.mode("overwrite").format(store.format)
-         .save(f"{store.topic_path(topic)}/batch_id={folder}"))
+        append_once(_placed(records, now), store.topic_path(topic), batch or str(now), fmt=store.format)
 
 
 def read_topic(spark: SparkSession, store: TopicStore, topic: str) -> DataFrame:
@@ -83,7 +84,7 @@ def read_topic_stream(spark: SparkSession, store: TopicStore, topic: str,
         return (spark.readStream.format("kafka").options(**store.options)
                 .option("subscribe", topic).option("startingOffsets", "earliest").load())
     # the name of a batch's sub-folder is a column to Spark
-    reader = spark.readStream.schema(StructType([*TOPIC_RECORD_SCHEMA, StructField("batch_id", LongType())])).format(store.format)
+    reader = spark.readStream.schema(StructType([*TOPIC_RECORD_SCHEMA, StructField("batch", StringType())])).format(store.format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(store.topic_path(topic)).select(*TOPIC_RECORD_SCHEMA.names)

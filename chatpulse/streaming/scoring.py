@@ -2,9 +2,9 @@
 
 Every input record yields one result: the payload is decoded (invalid bytes become
 U+FFFD), scored with the bundle exactly as in batch, and published as ``text=label``.
-Each micro-batch is written through ``foreachBatch`` into folders named by batch id,
-so a batch replayed after a failure overwrites its own output; the checkpoint stores
-progress, so a restart resumes after the last committed batch.
+Each micro-batch is written through ``foreachBatch``: a batch replayed after a failure
+overwrites its scored table and leaves the results it has published alone.  The checkpoint
+stores progress, so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatpulse.functions.records import decode_payload, encode_result
 from chatpulse.operators.scoring import Scorer
+from chatpulse.sources.batches import append_once, batch_name, partition_values
 from chatpulse.sources.topics import TopicStore, as_records, publish
 from chatpulse.streaming.runner import overwrite_batch, run_batches
 
@@ -49,7 +50,8 @@ def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, output
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         overwrite_batch(batch, outputs.scored_path, batch_id)
-        publish(as_records(batch, outputs.result_topic, "value"), outputs.results, outputs.result_topic, batch_id)
+        publish(as_records(batch, outputs.result_topic, "value"), outputs.results, outputs.result_topic,
+                batch_name(batch, batch_id))
         if echo:
             print(f"batch {batch_id}: {batch.count()} results")
             batch.select("value").show(echo_rows, truncate=False)
@@ -64,11 +66,19 @@ def read_scored(spark: SparkSession, outputs: ScoringOutputs) -> DataFrame:
 
 def running_counts(spark: SparkSession, source: DataFrame, scorer: Scorer, counts_path: str,
                    checkpoint: str, trigger: str | None = None) -> DataFrame:
-    """Complete-mode totals per sentiment label, rewritten after every micro-batch."""
+    """Complete-mode totals per sentiment label.  Every micro-batch adds a table of its own to
+    ``counts_path``, so that readers always find the latest one whole; see ``latest_counts``."""
     totals = scored_records(source, scorer).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        append_once(batch.coalesce(1), counts_path, f"{batch_id:012}")
 
     run_batches(totals, write, checkpoint, trigger, output_mode="complete")
-    return spark.read.parquet(counts_path)
+    return latest_counts(spark, counts_path)
+
+
+def latest_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """(sentiment, n) as of the last micro-batch of ``running_counts``."""
+    batches = partition_values(spark, counts_path, "batch")
+    schema = "sentiment string, n long"
+    return spark.read.schema(schema).parquet(f"{counts_path}/batch={batches[-1]}") if batches else spark.createDataFrame([], schema)

@@ -24,10 +24,10 @@ def clean(text):
     return " ".join(filter(None, words))
 
 
-def load_bundle(folder):
+def load_bundle(folder, weights="model_tensors"):
     vocab = pq.read_table(f"{folder}/model_vocab.parquet").to_pydict()
     lookup = dict(zip(vocab["token"], vocab["token_id"]))
-    t = pq.read_table(f"{folder}/model_tensors.parquet").to_pydict()
+    t = pq.read_table(f"{folder}/{weights}.parquet").to_pydict()
     mats = {}
     for name, row, values in zip(t["tensor"], t["row"], t["values"]):
         mats.setdefault(name, {})[row] = values
