@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions.text import clean_text, words
 from chatpulse.operators import search as S
+from chatpulse.operators.relevance import most_relevant
 from chatpulse.session import scratch_path
 from chatpulse.sources.tables import read_table
+from chatpulse.streaming.indexing import documents
 
 CENTRE = (20.593683, 78.962883)
 RADIUS_KM = 100.0
@@ -134,6 +136,13 @@ def enriched_video_hits(spark: SparkSession, folder: str) -> DataFrame:
     return hits.join(details, "video_id").select("request_id", "rank", "video_id", "title", "latitude", "longitude")
 
 
+def searched_messages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """(query, rank, message_id, input_text, sentiment, score): for everything people searched,
+    the k indexed messages that match best."""
+    docs = documents(read_table(spark, folder, "result_records")).select("message_id", "input_text", "sentiment")
+    return most_relevant(spark, docs, read_table(spark, folder, "search_pages"), k)
+
+
 _ROUTED = """
 SELECT request_id, query, fetched_at, CAST(pos AS INTEGER) AS rank,
   CASE items[pos].id.kind WHEN 'youtube#video' THEN 'video' WHEN 'youtube#playlist' THEN 'playlist' ELSE 'channel' END AS kind,
