@@ -4,26 +4,28 @@ natural language", 1992).
 Words fall into a few classes.  A text's probability is the product, over its words, of
 the chance that this class follows the class before and the chance of the word within its
 class.  An exchange algorithm finds the classes: it moves words to the class that makes the
-training texts most likely.  It starts on the driver with few items, the most frequent words
-and all others grouped by their last letters.  Then Spark moves every word that occurs
-``LEAST_COUNT`` times or more by the classes of all its neighbours, in rounds, as long as the
-texts become more likely (Uszkoreit and Brants, "Distributed word clustering for large scale
-class-based language modeling in machine translation", 2008).  Rarer words stay with their
-last letters, so every word that can occur has a class.
-
-Counts cover every word and word pair of every training text and stay in tables.  The driver
-sees the item pairs and class pairs, whose numbers are bounded, and the most frequent words.
-Counts and classes of all other words reach the texts by a join.
+training texts most likely.  The driver runs it to its end for the most frequent words and for
+all others grouped by their last letters.  Then every further word that occurs ``LEAST_COUNT``
+times or more moves from its group to the class that suits the words beside it best, all at
+once, in ``ROUNDS`` rounds that each know the classes found before (Uszkoreit and Brants,
+"Distributed word clustering for large scale class-based language modeling in machine
+translation", 2008).  Rarer words stay with their last letters, so every word has a class.
+
+Counts cover every word and word pair of every training text and stay in tables.  A task adds up
+what stands beside each word before anything is shuffled.  The driver sees pairs of the first
+items and of classes, whose numbers are fixed, and the most frequent words.  Counts and classes
+of all other words reach the texts by a join.
 
 Defined cases: null and empty texts consist of the end token alone.  Repeated rows count
-and are scored each for itself.  Without training texts all counts are zero.
+and are scored each for itself.  Without training texts all counts are zero.  An empty table
+gives no rows.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,116 +37,72 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.llm.shared import WORD, hashed_remainder, lower_ascii, written
+from chatpulse.llm.shared import ASCII_LOWER, hashed_remainder, written
 from chatpulse.session import ship_package
 
 SINGLE_WORDS, ENDINGS, CLASSES = 600, 127, 40
 ITEMS = SINGLE_WORDS + ENDINGS + 1
 END = ITEMS - 1                # the token behind every text, and before its first word
-LEAST_COUNT, ROUNDS = 5, 6     # rarer words are not moved; rounds at most
-LEAST_GAIN = 1e-3              # of the log likelihood that classes add, for another round
-FREQUENT_WORDS = 50_000        # words whose counts and classes every task knows
-SENT_ITEMS = 1_000_000         # classes of more items reach the pairs by a shuffle
+LEAST_COUNT, ROUNDS = 5, 2     # rarer words are not moved
+FREQUENT_WORDS = 200_000       # words whose counts and classes every task knows when scoring
+KNOWN_CLASSES = 2_000_000      # words whose classes every task knows when clustering
 HELD_WORDS = 400_000           # distinct words that a task counts before it passes them on
+HELD_PAIRS = 4_000_000         # neighbours that a task gathers before it adds them up
 SLICE = 500                    # texts handled at once
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall(lower_ascii(text))
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode().translate(ASCII_LOWER).split()
 
 
-def ending(word: str) -> int:
+def ending(word: bytes) -> int:
     """Group of ``word`` by its last three letters."""
-    return zlib.crc32(word[-3:].encode()) % ENDINGS
+    return zlib.crc32(word.decode()[-3:].encode()) % ENDINGS
 
 
 class _Codes(dict):
     """Codes of known words; other words are coded by their endings from ``base`` on."""
 
-    def __init__(self, known: dict[str, int], base: int) -> None:
+    def __init__(self, known: dict[bytes, int], base: int) -> None:
         super().__init__(known)
-        self.base = base
+        self.known, self.base = known, base
 
-    def __missing__(self, word: str) -> int:
-        return self.base + ending(word)
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > len(self.known) + HELD_WORDS:
+            self.clear()
+            self.update(self.known)
+        self[word] = code = self.base + ending(word)
+        return code
 
 
 def word_counts(training: DataFrame, text: str) -> DataFrame:
     """``word``, ``n`` over all texts, merged within each task before the shuffle."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
+    def passed_on(found: Counter[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()).cast(pa.string()),
+                                           pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[bytes] = Counter()
         for batch in batches:
-            for t in batch.iloc[:, 0]:
-                found.update(words_of(t))
+            for t in batch.column(0):
+                found.update(words_of(t.as_py()))
                 if len(found) > HELD_WORDS:
-                    yield pd.DataFrame({"word": found.keys(), "n": found.values()})
+                    yield passed_on(found)
                     found = Counter()
-        if found:
-            yield pd.DataFrame({"word": found.keys(), "n": found.values()})
+        yield passed_on(found)
 
-    return (training.select(text).mapInPandas(count, "word string, n long")
+    return (training.select(text).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def item_pairs(training: DataFrame, text: str, items: dict[str, int]) -> np.ndarray:
-    """How often each item follows each other one in the training texts."""
-    shared = training.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, pairs = _Codes(shared.value, SINGLE_WORDS), np.zeros(ITEMS * ITEMS, np.int64)
-        for batch in batches:
-            for first in range(0, len(batch), SLICE):
-                run = [END]
-                for t in batch.iloc[first:first + SLICE, 0]:
-                    run += map(codes.__getitem__, words_of(t))
-                    run.append(END)
-                run = np.array(run)
-                np.add.at(pairs, run[:-1] * ITEMS + run[1:], 1)
-        seen = np.flatnonzero(pairs)
-        yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
-
-    rows = (training.select(text).mapInPandas(count, "pair long, n long").groupBy("pair")
-            .agg(F.sum("n").alias("n")).toPandas())  # at most ITEMS squared rows
-    pairs = np.zeros(ITEMS * ITEMS)
-    pairs[rows.pair.to_numpy(np.int64)] = rows.n.to_numpy(float)
-    return pairs.reshape(ITEMS, ITEMS)
-
-
 def _f(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def likelihood(table: np.ndarray) -> float:
-    """What classes with these pair counts add to the log likelihood of the texts."""
-    return float(_f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum() + _f(table.sum()))
-
-
-def taken_out(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, own: float) -> None:
-    """Removes an item of class ``old`` from the class pairs.  ``after`` and ``before`` count
-    its neighbours by class, without the ``own`` times that it follows itself."""
-    table[old] -= after
-    table[:, old] -= before
-    table[old, old] -= own
-
-
-def best_class(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, own: float,
-               closed: np.ndarray | int = -1) -> int:
-    """The class in which an item makes the texts most likely; ``table`` is without it.  By
-    default only the last class is closed."""
-    now = _f(table)
-    rows, columns = _f(table + after) - now, _f(table + before[:, None]) - now
-    itself = np.diagonal(table)
-    gain = (rows.sum(axis=1) - np.diagonal(rows) + columns.sum(axis=0) - np.diagonal(columns)
-            + _f(itself + after + before + own) - _f(itself))
-    for sums, part in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
-        gain -= _f(sums + part.sum() + own) - _f(sums)
-    gain[closed] = -np.inf
-    return int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
-
-
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
-    """Class of each item.  The last item, the end of a text, keeps a class of its own."""
+def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each item, and class pairs.  The last item, the end of a text, keeps a class of
+    its own.  Items move one at a time until a sweep moves next to none."""
     items, free = len(pairs), classes - 1
     seen = pairs.sum(axis=0)
     of = np.empty(items, np.int64)
@@ -162,8 +120,18 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
             before = np.bincount(of, pairs[:, item], classes)
             after[old] -= own
             before[old] -= own
-            taken_out(table, old, after, before, own)
-            new = best_class(table, old, after, before, own)
+            table[old] -= after
+            table[:, old] -= before
+            table[old, old] -= own
+            now = _f(table)
+            rows, columns = _f(table + after) - now, _f(table + before[:, None]) - now
+            itself = np.diagonal(table)
+            gain = (rows.sum(axis=1) - np.diagonal(rows) + columns.sum(axis=0) - np.diagonal(columns)
+                    + _f(itself + after + before + own) - _f(itself))
+            for sums, part in ((table.sum(axis=1), after), (table.sum(axis=0), before)):
+                gain -= _f(sums + part.sum() + own) - _f(sums)
+            gain[free] = -np.inf
+            new = int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
             table[new] += after
             table[:, new] += before
             table[new, new] += own
@@ -171,129 +139,191 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
             moved += new != old
         if moved < items / 200:
             break
-    return of
-
-
-def sent(items: DataFrame) -> DataFrame:
-    """``items``, broadcast in joins if they are few enough."""
-    return F.broadcast(items) if items.count() <= SENT_ITEMS else items
+    return of, table
 
 
-END_ITEM = 127                 # numbers below are those of endings
+def hashes(words: Iterable[bytes]) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each word."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64).view(np.int64)
 
 
-def item_of(word: str) -> Column:
-    """Number of the word in column ``word``: a 64-bit hash with the ending as its lowest 7 bits."""
-    return F.xxhash64(word).bitwiseAND(F.lit(~127).cast("long")).bitwiseOR(
-        F.crc32(F.right(word, F.lit(3)).cast("binary")) % ENDINGS)
-
-
-class _Items(dict):
-    """What ``item_of`` gives for words."""
-
-    def __missing__(self, word: str) -> int:
-        code = xxhash.xxh64_intdigest(word, 42)
-        self[word] = code = (code - (code >> 63 << 64)) & ~127 | ending(word)
-        return code
-
-
-def word_pairs(training: DataFrame, text: str, free: DataFrame) -> DataFrame:
-    """``u``, ``v``, ``n``: how often item ``v`` follows item ``u``.  Words that are not among the
-    items of ``free`` count for their endings."""
+@dataclass
+class Groups:
+    """Words in numbered groups, as every task knows them: many words by sorted hash, all others by
+    their endings.  The end of a text is the last group."""
+
+    words: np.ndarray
+    numbers: np.ndarray
+    endings: np.ndarray
+    size: int
+
+    @classmethod
+    def of_words(cls, hashed: np.ndarray, numbers: np.ndarray, endings: np.ndarray, size: int) -> Groups:
+        order = np.argsort(hashed)
+        return cls(hashed[order], numbers[order], endings, size)
+
+    def find(self, words: Iterable[bytes]) -> np.ndarray:
+        words = [*words]
+        hashed = hashes(words)
+        at = np.searchsorted(self.words, hashed)
+        at[at == len(self.words)] = 0
+        known = self.words[at] == hashed if len(self.words) else np.zeros(len(hashed), bool)
+        found = np.zeros(len(hashed), np.int64)
+        found[known] = self.numbers[at[known]]
+        for i in np.flatnonzero(~known):
+            found[i] = self.endings[ending(words[i])]
+        return found
+
+
+def runs_of_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[bytes, int], np.ndarray]]:
+    """The texts of many rows in a row, as numbers of their words, with 0 before and behind each text;
+    and the words, in the order of their numbers from 1."""
+    numbers: dict[bytes, int] = defaultdict(lambda: len(numbers) + 1)
+    runs, held = [], 0
+    for whole in batches:
+        for first in range(0, whole.num_rows, SLICE):
+            run = [0]
+            for t in whole.column(0).slice(first, SLICE).to_pylist():
+                run += map(numbers.__getitem__, words_of(t))
+                run.append(0)
+            runs.append(np.array(run))
+            held += len(run)
+            if held > HELD_PAIRS or len(numbers) > HELD_WORDS:
+                yield numbers, np.concatenate(runs)
+                numbers.clear()
+                runs, held = [], 0
+    if runs:
+        yield numbers, np.concatenate(runs)
+
+
+def group_pairs(training: DataFrame, text: str, groups: Groups) -> np.ndarray:
+    """How often each group follows each other one in the training texts."""
+    shared, size = training.sparkSession.sparkContext.broadcast(groups), groups.size
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(size * size, np.int64)
+        for words, run in runs_of_words(batches):
+            near = np.append(size - 1, shared.value.find(words))[run]
+            told = (run[:-1] > 0) | (run[1:] > 0)   # two ends in a row may be those of one slice
+            pairs += np.bincount(near[:-1][told] * size + near[1:][told], minlength=size * size)
+        seen = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
+
+    pairs = np.zeros(size * size)
+    counted = training.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n"))
+    for pair, n in counted.collect():  # at most one row for each pair
+        pairs[pair] = n
+    return pairs.reshape(size, size)
+
+
+def neighbours(training: DataFrame, text: str, groups: Groups) -> DataFrame:
+    """``word`` and ``beside``: how often each class stands behind it, and before it (numbered from
+    ``CLASSES`` on), as 32-bit numbers with the class in the upper 8 bits.  A row for each word in
+    each task, or more for long tasks."""
+    shared = training.sparkSession.sparkContext.broadcast(groups)
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, ids in runs_of_words(batches):
+            near = np.append(CLASSES - 1, shared.value.find(words))[ids]
+            keys = np.concatenate([ids[:-1] * 2 * CLASSES + near[1:], ids[1:] * 2 * CLASSES + CLASSES + near[:-1]])
+            keys, times = np.unique(keys[keys >= 2 * CLASSES], return_counts=True)  # number 0 is the end
+            owner = keys // (2 * CLASSES)
+            starts = np.flatnonzero(np.diff(owner, prepend=0))
+            packed = (keys % (2 * CLASSES) << 24 | times).astype("<u4")
+            offsets = np.append(starts, len(keys)).astype(np.int32) * 4
+            beside = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()).cast(pa.string()), beside], ["word", "beside"])
+
+    return training.select(text).mapInArrow(gather, "word string, beside binary")
+
+
+def best_classes(table: np.ndarray, old: np.ndarray, owner: np.ndarray, beside: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The class in which each word makes the texts most likely, if it alone moves from ``old``
+    and few of the words beside it are of the same class.
+    Entry i says that word ``owner[i]`` stands ``times[i]`` times beside class ``beside[i]``."""
+    # one row for each side and class beside a word, one column for each class it may join
+    pairs = np.concatenate([table.T, table])
+    gain = np.zeros((len(old), len(table)))
+    for first in range(0, len(owner), 1 << 16):
+        at, n = owner[first:first + (1 << 16)], times[first:first + (1 << 16), None].astype(float)
+        now = pairs[beside[first:first + (1 << 16)]]
+        home = old[at, None] == np.arange(len(table))   # these pairs include the word already
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        gain[at[starts]] += np.add.reduceat(_f(now + np.where(home, 0, n)) - _f(now - np.where(home, n, 0)), starts)
+    n = np.bincount(owner, times * (beside < len(table)), len(old))[:, None]
+    home = old[:, None] == np.arange(len(table))
+    for sums in (table.sum(axis=0), table.sum(axis=1)):
+        gain -= _f(sums + np.where(home, 0, n)) - _f(np.maximum(sums - np.where(home, n, 0), 0))
+    gain[:, table.sum(axis=0) == 0] = -np.inf  # else all words would move to the same empty class at once
+    gain[:, -1] = -np.inf
+    best, rows = gain.argmax(axis=1), np.arange(len(old))
+    return np.where(gain[rows, best] > gain[rows, old] + 1e-6, best, old)
+
+
+def moved_words(training: DataFrame, text: str, groups: Groups, table: np.ndarray, settled: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and its new ``class``, given the classes so far and their pairs.  Words whose hashes
+    are ``settled`` stay."""
+    shared = training.sparkSession.sparkContext.broadcast(groups)
 
-    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _Items()
-        for whole in batches:
-            for first in range(0, whole.num_rows, SLICE):
-                run = [END_ITEM]
-                for t in whole.column(0).slice(first, SLICE).to_pylist():
-                    run += map(codes.__getitem__, words_of(t))
-                    run.append(END_ITEM)
-                    if len(codes) > HELD_WORDS:
-                        codes.clear()
-                run = np.array(run, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(run[:-1]), pa.array(run[1:])], ["u", "v"])
-
-    pairs = training.select(text).mapInArrow(follow, "u long, v long")
-    for side in ("u", "v"):
-        pairs = (pairs.join(sent(free.select(F.col("item").alias(side), F.lit(True).alias("known"))), side, "left")
-                 .withColumn(side, F.when(F.col("known"), F.col(side)).otherwise(F.col(side).bitwiseAND(F.lit(127).cast("long"))))
-                 .drop("known"))
-    return (pairs.groupBy("u", "v").agg(F.count("*").alias("n")))
-
-
-def exchanged(spark: SparkSession, pairs: DataFrame, placed: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Moves the ``free`` ones of ``placed`` (``item``, ``class``, ``free``) to better classes.
-    Gives back the most likely placing and its class pairs."""
-    best = None
-    for _ in range(ROUNDS + 1):
-        def beside(item: str, other: str, side: str, placed: DataFrame = placed) -> DataFrame:
-            return (pairs.join(sent(placed.select(F.col("item").alias(other), F.col("class").alias("near"))), other)
-                    .groupBy(F.col(item).alias("item"), "near", F.lit(side == "after").alias("after"))
-                    .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("u") == F.col("v"), F.col("n")).otherwise(0)).alias("own")))
-
-        near = written(spark, beside("u", "v", "after").union(beside("v", "u", "before")).groupBy("item").agg(
-            F.collect_list(F.struct("near", "after", "n")).alias("near"), F.sum("own").alias("own")).join(placed, "item"), "neighbours")
-        table = np.zeros((CLASSES, CLASSES))
-        for row in near.select("class", F.inline("near")).filter("after").groupBy("class", "near").agg(F.sum("n")).collect():
-            table[row[0], row[1]] = row[2]
-        worth = likelihood(table)
-        if best and worth <= best[0]:
-            break
-        enough = best and worth < best[0] * (1 + LEAST_GAIN)
-        best = worth, placed, table
-        if enough:
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[bytes, int] = {}
+        owners, entries = [], []
+        for batch in batches:
+            words, sides = batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()
+            own = [numbers.setdefault(w, len(numbers)) for w in words]
+            owners.append(np.repeat(own, [len(s) // 4 for s in sides]))
+            entries.append(np.frombuffer(b"".join(sides), "<u4"))
+        if not numbers:
+            return
+        entries = np.concatenate(entries)
+        keys, at = np.unique(np.concatenate(owners) * 2 * CLASSES + (entries >> 24), return_inverse=True)
+        times = np.bincount(at, entries & 0xFFFFFF).astype(np.int64)
+        owner, beside = np.divmod(keys, 2 * CLASSES)
+        n = np.bincount(owner, times * (beside < CLASSES), len(numbers)).astype(np.int64)
+        of, free = shared.value.find(numbers), (n >= LEAST_COUNT) & ~np.isin(hashes(numbers), settled)
+        chosen, place = free[owner], np.cumsum(free) - 1
+        of[free] = best_classes(table, of[free], place[owner[chosen]], beside[chosen], times[chosen])
+        yield pa.RecordBatch.from_arrays([pa.array(numbers.keys(), pa.binary()).cast(pa.string()), pa.array(n),
+                                          pa.array(of, pa.int32())], ["word", "n", "class"])
+
+    return neighbours(training, text, groups).repartition("word").mapInArrow(move, "word string, n long, class int")
+
+
+def most_common(words: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of ``words``, those that occur most often, by steps of a fifth in number."""
+    level = F.floor(F.log2("n") * 4)
+    sizes, least = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect(), None  # 252 rows at most
+    for row in sizes:
+        most -= row["count"]
+        if most < 0:
             break
-        placed = written(spark, near.mapInArrow(_moves(table), placed.schema), "classes")
-    return best[1:]
-
+        least = row.level
+    return words.where(F.lit(False) if least is None else level >= least)
 
-def _moves(table: np.ndarray):
-    closed = table.sum(axis=0) == 0  # else all words would move to the same empty class at once
-    closed[-1] = True
 
-    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            classes = batch.column("class").to_pylist()
-            for i, free in enumerate(batch.column("free").to_pylist()):
-                if free:
-                    sides, own = np.zeros((2, CLASSES)), batch.column("own")[i].as_py() / 2  # counted on both sides
-                    for near in batch.column("near")[i].as_py():
-                        sides[int(near["after"]), near["near"]] = near["n"]
-                    sides[:, classes[i]] -= own
-                    others = table.copy()
-                    taken_out(others, classes[i], sides[1], sides[0], own)
-                    classes[i] = best_class(others, classes[i], sides[1], sides[0], own, closed)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("item"), pa.array(classes, pa.int32()), batch.column("free")], ["item", "class", "free"])
-
-    return move
-
-
-def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, text: str
+def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, text: str, ends: int
                  ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """``word``, ``n``, ``class`` of all training words, the classes of endings, and the class pairs."""
-    singles = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).collect()]
-    start = exchange_classes(item_pairs(training, text, {w: i for i, w in enumerate(singles)}))
-    endings = start[SINGLE_WORDS:END]
-    by_ending = F.array(*map(F.lit, endings.tolist()))[F.col("item").bitwiseAND(F.lit(127).cast("long")).cast("int")]
-    first = spark.createDataFrame([(w, int(c)) for w, c in zip(singles, start)], "word string, single int")
-    free = written(spark, counts.filter(F.col("n") >= LEAST_COUNT).withColumn("item", item_of("word"))
-                   .join(F.broadcast(first), "word", "left")
-                   .select("item", F.coalesce("single", by_ending).cast("int").alias("class"), F.lit(True).alias("free")), "free-words")
-    fixed = spark.createDataFrame([(i, int(c), False) for i, c in [*enumerate(endings), (END_ITEM, CLASSES - 1)]], free.schema)
-    placed, table = exchanged(spark, written(spark, word_pairs(training, text, free), "word-pairs"),
-                              written(spark, free.union(fixed), "classes"))
-    classes = counts.withColumn("item", item_of("word")).join(placed, "item", "left").select(
-        "word", "n", F.coalesce("class", by_ending).cast("int").alias("class"))
-    return written(spark, classes, "word-classes"), endings, table
+    """``word``, ``n``, ``class`` of all training words, the classes of endings, and class pairs."""
+    singles = hashes(r.word.encode() for r in counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).collect())
+    items = Groups.of_words(singles, np.arange(len(singles)), SINGLE_WORDS + np.arange(ENDINGS), ITEMS)
+    of, table = exchange_classes(group_pairs(training, text, items))
+    endings = of[SINGLE_WORDS:END]
+    groups = Groups.of_words(singles, of[:len(singles)], endings, CLASSES)
+    for _ in range(ROUNDS):
+        words = written(spark, moved_words(training, text, groups, table, singles), "word-classes")
+        known = (most_common(words.where(F.col("n") >= LEAST_COUNT), KNOWN_CLASSES)
+                 .select(F.xxhash64("word").alias("hash"), F.col("class").cast("byte")).toPandas())
+        groups = Groups.of_words(known.hash.to_numpy(np.int64), known["class"].to_numpy(), endings, CLASSES)
+        table = group_pairs(training, text, groups)
+        table[-1, -1] = ends - table[-1, :-1].sum()  # texts without words
+    return words, endings, table
 
 
 @dataclass
 class ClassModel:
     """Everything a task needs to score texts, but for the counts and classes of rare words."""
 
-    codes: dict[str, int]        # frequent words
+    codes: dict[bytes, int]      # frequent words
     log_counts: np.ndarray       # by code: log10(count + 1), 0 for the endings behind the words
     class_of: np.ndarray         # by code
     follows: np.ndarray          # log10 chance of a class after a class
@@ -301,18 +331,18 @@ class ClassModel:
     end_log: float
 
 
-def fit_class_model(classes: DataFrame, endings: np.ndarray, table: np.ndarray, ends: int) -> ClassModel:
+def fit_class_model(words: DataFrame, endings: np.ndarray, table: np.ndarray, ends: int) -> ClassModel:
     """From the results of ``word_classes``; ``ends``: number of training texts."""
-    frequent = classes.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     distinct = np.zeros(CLASSES)
-    for number, n in classes.groupBy("class").agg(F.count("*")).collect():
+    for number, n in words.groupBy("class").agg(F.count("*")).collect():
         distinct[number] = n
     distinct[-1] = ends > 0
     totals = table.sum(axis=0)
     share = (totals + 1) / (totals.sum() + CLASSES)
     weight = 5.0  # of the class's overall share, in observations
     return ClassModel(
-        {w: i for i, w in enumerate(frequent.word)},
+        {w.encode(): i for i, w in enumerate(frequent.word)},
         np.concatenate([np.log10(frequent.n.to_numpy(float) + 1), np.zeros(ENDINGS)]),
         np.concatenate([frequent["class"].to_numpy(np.int64), endings]),
         np.log10((table + weight * share) / (table.sum(axis=1, keepdims=True) + weight)),
@@ -346,7 +376,7 @@ def _scored(docs: DataFrame, model: ClassModel, text: str, key: str) -> DataFram
                     out.append((number, doc, len(words) + 1, len(words) - len(unsure) + (m.end_log > 0),
                                 float(m.log_counts[at].sum()) + m.end_log,
                                 float(m.follows[path[:-1][sure], path[1:][sure]].sum() - m.within[path[1:][path[1:] >= 0]].sum()),
-                                [{"word": w, "times": n, "place": places[w], "fallback": fallback[w]} for w, n in rare.items()],
+                                [{"word": w.decode(), "times": n, "place": places[w], "fallback": fallback[w]} for w, n in rare.items()],
                                 np.stack([path[:-1][~sure], path[1:][~sure]], axis=1).ravel()))
                     number += 1
                 yield pa.RecordBatch.from_arrays(
@@ -393,10 +423,10 @@ def scored_texts(spark: SparkSession, docs: DataFrame, text: str = "text", key:
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    classes, endings, table = word_classes(spark, counts, training, text)
-    model = fit_class_model(classes, endings, table, ends)
+    words, endings, table = word_classes(spark, counts, training, text, ends)
+    model = fit_class_model(words, endings, table, ends)
     scored = written(spark, _scored(docs, model, text, key), "class-scores")
-    rare = (scored.select("row_id", F.inline("rare")).join(classes, "word", "left").groupBy("row_id")
+    rare = (scored.select("row_id", F.inline("rare")).join(words, "word", "left").groupBy("row_id")
             .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("found"),
                  F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
                  F.collect_list(F.struct("place", F.coalesce("class", "fallback").alias("class"), "times")).alias("rare_classes")))

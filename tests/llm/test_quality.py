@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse.llm import class_model, quality_classifier, rule_votes
 
@@ -101,7 +102,7 @@ def test_words_beyond_the_most_frequent_are_clustered(spark, monkeypatch):
     rows = [(i, " ".join(chance.choices(kinds[j % 2], shares)[0] for j in range(40))) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     counts = class_model.word_counts(table, "text")
-    classes = class_model.word_classes(spark, counts, table, "text")[0].collect()
+    classes = class_model.word_classes(spark, counts, table, "text", 600)[0].collect()
     found = Counter((r["class"], r.word[0]) for r in classes if r.n >= class_model.LEAST_COUNT)
     assert found.total() > 500
     assert sum(min(found[c, "n"], found[c, "v"]) for c in range(class_model.CLASSES)) < 0.05 * found.total()
@@ -109,6 +110,64 @@ def test_words_beyond_the_most_frequent_are_clustered(spark, monkeypatch):
     assert sum(gains) / len(gains) > 40 * math.log10(2) / 2  # half of what knowing the kind is worth
 
 
+def test_scores_follow_from_classes_and_counts(spark, docs, monkeypatch):
+    """The chance of each class after the last, times that of the word in its class."""
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 7)  # so that most words take the join
+    table = docs.where("length(text) < 100000 or text is null")
+    own = [[w.encode() for w in WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in r.text or ""))] for r in table.collect()]
+    counts = Counter(w for words in own for w in words)
+    words, _, pairs = class_model.word_classes(spark, class_model.word_counts(table, "text"), table, "text", len(own))
+    of = {r.word.encode(): r["class"] for r in words.collect()}
+    assert {r.word.encode(): r.n for r in words.collect()} == counts
+    last = class_model.CLASSES - 1
+    follows, within = np.zeros((last + 1, last + 1)), Counter(of.values()) + Counter([last])
+    for text in own:
+        path = [last, *(of[w] for w in text), last]
+        for a, b in zip(path, path[1:]):
+            follows[a, b] += 1
+    assert (pairs == follows).all()
+    totals = pairs.sum(axis=0)
+    share = (totals + 1) / (totals.sum() + last + 1)
+    expected = []
+    for text in own:
+        score, before = 0, last
+        for word in [*text, None]:
+            now, n = (of[word], counts[word]) if word else (last, len(own))
+            score += math.log10((pairs[before, now] + 5 * share[now]) / (pairs[before].sum() + 5))
+            score += math.log10((n + 1) / (totals[now] + within[now] + 1))
+            before = now
+        expected.append(score)
+    found = class_model.scored_texts(spark, table, held_out=F.lit(False)).collect()
+    assert sorted(r.score for r in found) == pytest.approx(sorted(expected))
+
+
+def test_moves_make_texts_more_likely():
+    """Against the likelihood of all texts with the word in each class."""
+    chance = np.random.default_rng(2)
+    kinds = chance.integers(0, 5, 300)   # words of a kind stand beside the same words
+    pairs = chance.poisson(chance.gamma(1, 1, (5, 5))[kinds][:, kinds]).astype(float)
+    of = np.where(chance.random(300) < 0.7, kinds, chance.integers(0, 5, 300))
+    of[-1] = 5
+
+    def table(of):
+        one = np.eye(6)[of]
+        return one.T @ pairs @ one
+
+    def likelihood(of):
+        t = table(of)
+        return sum(sign * (x * np.log(np.maximum(x, 1))).sum() for sign, x in ((1, t), (-1, t.sum(axis=0)), (-1, t.sum(axis=1))))
+
+    best = 0
+    for word in range(100):
+        near = np.concatenate([np.bincount(of, pairs[word], 6), np.bincount(of, pairs[:, word], 6)])
+        beside = np.flatnonzero(near)
+        new = class_model.best_classes(table(of), of[[word]], np.zeros(len(beside), int), beside, near[beside])[0]
+        worth = [likelihood(np.where(np.arange(300) == word, c, of)) for c in range(5)]
+        assert worth[new] >= worth[of[word]]
+        best += worth[new] == max(worth)
+    assert best > 95
+
+
 def test_empty_tables(spark, no_docs):
     assert rule_votes.judged(spark, no_docs).isEmpty()
     assert class_model.scored_texts(spark, no_docs).isEmpty()
