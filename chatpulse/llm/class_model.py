@@ -25,13 +25,14 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,8 +47,8 @@ END = ITEMS - 1                # the token behind every text, and before its fir
 LEAST_COUNT, ROUNDS = 5, 2     # rarer words are not moved
 FREQUENT_WORDS = 200_000       # words whose counts and classes every task knows when scoring
 KNOWN_CLASSES = 2_000_000      # words whose classes every task knows when clustering
-HELD_WORDS = 400_000           # distinct words that a task counts before it passes them on
-HELD_PAIRS = 4_000_000         # neighbours that a task gathers before it adds them up
+HELD_WORDS = 3_000_000         # words that a task gathers before it adds them up
+OTHER_CODES = 400_000          # further words whose codes a task keeps
 SLICE = 500                    # texts handled at once
 
 
@@ -55,9 +56,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(ASCII_LOWER).split()
 
 
-def ending(word: bytes) -> int:
+def ending(word: str) -> int:
     """Group of ``word`` by its last three letters."""
-    return zlib.crc32(word.decode()[-3:].encode()) % ENDINGS
+    return zlib.crc32(word[-3:].encode()) % ENDINGS
 
 
 class _Codes(dict):
@@ -68,29 +69,46 @@ class _Codes(dict):
         self.known, self.base = known, base
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > len(self.known) + HELD_WORDS:
+        if len(self) > len(self.known) + OTHER_CODES:
             self.clear()
             self.update(self.known)
-        self[word] = code = self.base + ending(word)
+        self[word] = code = self.base + ending(word.decode())
         return code
 
 
+def runs_of_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts of many rows in a row, as numbers of their words, with 0 before and behind each
+    text; and the distinct words, in the order of their numbers from 1."""
+    held, runs = 0, []
+
+    def numbered() -> tuple[pa.Array, np.ndarray]:
+        words = pa.chunked_array([w for w, _ in runs], pa.string()).combine_chunks().dictionary_encode()
+        sizes = np.concatenate([n for _, n in runs])
+        run = np.zeros(len(words) + len(sizes) + 1, np.int64)
+        run[np.arange(len(words)) + np.repeat(np.arange(len(sizes)) + 1, sizes)] = words.indices.to_numpy() + 1
+        return words.dictionary, run
+
+    for whole in batches:
+        for first in range(0, whole.num_rows, SLICE):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(whole.column(0).slice(first, SLICE).fill_null("")))
+            words, sizes = split.flatten(), pc.list_value_length(split).to_numpy()
+            real = pc.not_equal(words, "")   # white space around a text gives empty words
+            runs.append((words.filter(real), np.bincount(np.repeat(np.arange(len(sizes)), sizes)[real.to_numpy(zero_copy_only=False)],
+                                                         minlength=len(sizes))))
+            held += len(words)
+            if held > HELD_WORDS:
+                yield numbered()
+                held, runs = 0, []
+    if runs:
+        yield numbered()
+
+
 def word_counts(training: DataFrame, text: str) -> DataFrame:
     """``word``, ``n`` over all texts, merged within each task before the shuffle."""
 
-    def passed_on(found: Counter[bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()).cast(pa.string()),
-                                           pa.array(found.values(), pa.int64())], ["word", "n"])
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for t in batch.column(0):
-                found.update(words_of(t.as_py()))
-                if len(found) > HELD_WORDS:
-                    yield passed_on(found)
-                    found = Counter()
-        yield passed_on(found)
+        for words, run in runs_of_words(batches):
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(run, minlength=len(words) + 1)[1:])], ["word", "n"])
 
     return (training.select(text).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
@@ -142,9 +160,9 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 50
     return of, table
 
 
-def hashes(words: Iterable[bytes]) -> np.ndarray:
+def hashes(words: pa.Array) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for each word."""
-    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64).view(np.int64)
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words.to_pylist()), np.uint64, len(words)).view(np.int64)
 
 
 @dataclass
@@ -162,40 +180,18 @@ class Groups:
         order = np.argsort(hashed)
         return cls(hashed[order], numbers[order], endings, size)
 
-    def find(self, words: Iterable[bytes]) -> np.ndarray:
-        words = [*words]
+    def find(self, words: pa.Array) -> np.ndarray:
         hashed = hashes(words)
         at = np.searchsorted(self.words, hashed)
         at[at == len(self.words)] = 0
         known = self.words[at] == hashed if len(self.words) else np.zeros(len(hashed), bool)
         found = np.zeros(len(hashed), np.int64)
         found[known] = self.numbers[at[known]]
-        for i in np.flatnonzero(~known):
-            found[i] = self.endings[ending(words[i])]
+        others = words.filter(pa.array(~known)).to_pylist()
+        found[~known] = self.endings[np.fromiter(map(ending, others), np.int64, len(others))]
         return found
 
 
-def runs_of_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[bytes, int], np.ndarray]]:
-    """The texts of many rows in a row, as numbers of their words, with 0 before and behind each text;
-    and the words, in the order of their numbers from 1."""
-    numbers: dict[bytes, int] = defaultdict(lambda: len(numbers) + 1)
-    runs, held = [], 0
-    for whole in batches:
-        for first in range(0, whole.num_rows, SLICE):
-            run = [0]
-            for t in whole.column(0).slice(first, SLICE).to_pylist():
-                run += map(numbers.__getitem__, words_of(t))
-                run.append(0)
-            runs.append(np.array(run))
-            held += len(run)
-            if held > HELD_PAIRS or len(numbers) > HELD_WORDS:
-                yield numbers, np.concatenate(runs)
-                numbers.clear()
-                runs, held = [], 0
-    if runs:
-        yield numbers, np.concatenate(runs)
-
-
 def group_pairs(training: DataFrame, text: str, groups: Groups) -> np.ndarray:
     """How often each group follows each other one in the training texts."""
     shared, size = training.sparkSession.sparkContext.broadcast(groups), groups.size
@@ -204,15 +200,14 @@ def group_pairs(training: DataFrame, text: str, groups: Groups) -> np.ndarray:
         pairs = np.zeros(size * size, np.int64)
         for words, run in runs_of_words(batches):
             near = np.append(size - 1, shared.value.find(words))[run]
-            told = (run[:-1] > 0) | (run[1:] > 0)   # two ends in a row may be those of one slice
-            pairs += np.bincount(near[:-1][told] * size + near[1:][told], minlength=size * size)
+            pairs += np.bincount(near[:-1] * size + near[1:], minlength=size * size)
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
     pairs = np.zeros(size * size)
     counted = training.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n"))
-    for pair, n in counted.collect():  # at most one row for each pair
-        pairs[pair] = n
+    found = counted.toArrow()  # at most one row for each pair
+    pairs[found.column(0).to_numpy()] = found.column(1).to_numpy()
     return pairs.reshape(size, size)
 
 
@@ -232,7 +227,7 @@ def neighbours(training: DataFrame, text: str, groups: Groups) -> DataFrame:
             packed = (keys % (2 * CLASSES) << 24 | times).astype("<u4")
             offsets = np.append(starts, len(keys)).astype(np.int32) * 4
             beside = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()).cast(pa.string()), beside], ["word", "beside"])
+            yield pa.RecordBatch.from_arrays([words, beside], ["word", "beside"])
 
     return training.select(text).mapInArrow(gather, "word string, beside binary")
 
@@ -266,25 +261,21 @@ def moved_words(training: DataFrame, text: str, groups: Groups, table: np.ndarra
     shared = training.sparkSession.sparkContext.broadcast(groups)
 
     def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = {}
-        owners, entries = [], []
-        for batch in batches:
-            words, sides = batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()
-            own = [numbers.setdefault(w, len(numbers)) for w in words]
-            owners.append(np.repeat(own, [len(s) // 4 for s in sides]))
-            entries.append(np.frombuffer(b"".join(sides), "<u4"))
-        if not numbers:
+        rows = pa.Table.from_batches(batches, pa.schema([("word", pa.string()), ("beside", pa.binary())]))
+        if not len(rows):
             return
-        entries = np.concatenate(entries)
-        keys, at = np.unique(np.concatenate(owners) * 2 * CLASSES + (entries >> 24), return_inverse=True)
+        coded = rows.column(0).combine_chunks().dictionary_encode()
+        words, sides = coded.dictionary, rows.column(1).combine_chunks()
+        owners = np.repeat(coded.indices.to_numpy(), pc.binary_length(sides).to_numpy() // 4)
+        entries = np.frombuffer(b"".join(sides.to_pylist()), "<u4")
+        keys, at = np.unique(owners.astype(np.int64) * 2 * CLASSES + (entries >> 24), return_inverse=True)
         times = np.bincount(at, entries & 0xFFFFFF).astype(np.int64)
         owner, beside = np.divmod(keys, 2 * CLASSES)
-        n = np.bincount(owner, times * (beside < CLASSES), len(numbers)).astype(np.int64)
-        of, free = shared.value.find(numbers), (n >= LEAST_COUNT) & ~np.isin(hashes(numbers), settled)
+        n = np.bincount(owner, times * (beside < CLASSES), len(words)).astype(np.int64)
+        of, free = shared.value.find(words), (n >= LEAST_COUNT) & ~np.isin(hashes(words), settled)
         chosen, place = free[owner], np.cumsum(free) - 1
         of[free] = best_classes(table, of[free], place[owner[chosen]], beside[chosen], times[chosen])
-        yield pa.RecordBatch.from_arrays([pa.array(numbers.keys(), pa.binary()).cast(pa.string()), pa.array(n),
-                                          pa.array(of, pa.int32())], ["word", "n", "class"])
+        yield pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(of, pa.int32())], ["word", "n", "class"])
 
     return neighbours(training, text, groups).repartition("word").mapInArrow(move, "word string, n long, class int")
 
@@ -301,10 +292,10 @@ def most_common(words: DataFrame, most: int) -> DataFrame:
     return words.where(F.lit(False) if least is None else level >= least)
 
 
-def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, text: str, ends: int
+def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, text: str
                  ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """``word``, ``n``, ``class`` of all training words, the classes of endings, and class pairs."""
-    singles = hashes(r.word.encode() for r in counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).collect())
+    singles = hashes(pa.array([r.word for r in counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).collect()], pa.string()))
     items = Groups.of_words(singles, np.arange(len(singles)), SINGLE_WORDS + np.arange(ENDINGS), ITEMS)
     of, table = exchange_classes(group_pairs(training, text, items))
     endings = of[SINGLE_WORDS:END]
@@ -312,10 +303,9 @@ def word_classes(spark: SparkSession, counts: DataFrame, training: DataFrame, te
     for _ in range(ROUNDS):
         words = written(spark, moved_words(training, text, groups, table, singles), "word-classes")
         known = (most_common(words.where(F.col("n") >= LEAST_COUNT), KNOWN_CLASSES)
-                 .select(F.xxhash64("word").alias("hash"), F.col("class").cast("byte")).toPandas())
-        groups = Groups.of_words(known.hash.to_numpy(np.int64), known["class"].to_numpy(), endings, CLASSES)
+                 .select(F.xxhash64("word").alias("hash"), F.col("class").cast("byte")).toArrow())
+        groups = Groups.of_words(known.column(0).to_numpy(), known.column(1).to_numpy(), endings, CLASSES)
         table = group_pairs(training, text, groups)
-        table[-1, -1] = ends - table[-1, :-1].sum()  # texts without words
     return words, endings, table
 
 
@@ -333,7 +323,7 @@ class ClassModel:
 
 def fit_class_model(words: DataFrame, endings: np.ndarray, table: np.ndarray, ends: int) -> ClassModel:
     """From the results of ``word_classes``; ``ends``: number of training texts."""
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     distinct = np.zeros(CLASSES)
     for number, n in words.groupBy("class").agg(F.count("*")).collect():
         distinct[number] = n
@@ -342,9 +332,9 @@ def fit_class_model(words: DataFrame, endings: np.ndarray, table: np.ndarray, en
     share = (totals + 1) / (totals.sum() + CLASSES)
     weight = 5.0  # of the class's overall share, in observations
     return ClassModel(
-        {w.encode(): i for i, w in enumerate(frequent.word)},
-        np.concatenate([np.log10(frequent.n.to_numpy(float) + 1), np.zeros(ENDINGS)]),
-        np.concatenate([frequent["class"].to_numpy(np.int64), endings]),
+        {w: i for i, w in enumerate(frequent.column("word").cast(pa.binary()).to_pylist())},
+        np.concatenate([np.log10(frequent.column("n").to_numpy() + 1), np.zeros(ENDINGS)]),
+        np.concatenate([frequent.column("class").to_numpy(), endings]),
         np.log10((table + weight * share) / (table.sum(axis=1, keepdims=True) + weight)),
         np.log10(totals + distinct + 1), math.log10(ends + 1))
 
@@ -423,7 +413,7 @@ def scored_texts(spark: SparkSession, docs: DataFrame, text: str = "text", key:
     ends = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    words, endings, table = word_classes(spark, counts, training, text, ends)
+    words, endings, table = word_classes(spark, counts, training, text)
     model = fit_class_model(words, endings, table, ends)
     scored = written(spark, _scored(docs, model, text, key), "class-scores")
     rare = (scored.select("row_id", F.inline("rare")).join(words, "word", "left").groupBy("row_id")

@@ -102,7 +102,7 @@ def test_words_beyond_the_most_frequent_are_clustered(spark, monkeypatch):
     rows = [(i, " ".join(chance.choices(kinds[j % 2], shares)[0] for j in range(40))) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     counts = class_model.word_counts(table, "text")
-    classes = class_model.word_classes(spark, counts, table, "text", 600)[0].collect()
+    classes = class_model.word_classes(spark, counts, table, "text")[0].collect()
     found = Counter((r["class"], r.word[0]) for r in classes if r.n >= class_model.LEAST_COUNT)
     assert found.total() > 500
     assert sum(min(found[c, "n"], found[c, "v"]) for c in range(class_model.CLASSES)) < 0.05 * found.total()
@@ -116,7 +116,7 @@ def test_scores_follow_from_classes_and_counts(spark, docs, monkeypatch):
     table = docs.where("length(text) < 100000 or text is null")
     own = [[w.encode() for w in WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in r.text or ""))] for r in table.collect()]
     counts = Counter(w for words in own for w in words)
-    words, _, pairs = class_model.word_classes(spark, class_model.word_counts(table, "text"), table, "text", len(own))
+    words, _, pairs = class_model.word_classes(spark, class_model.word_counts(table, "text"), table, "text")
     of = {r.word.encode(): r["class"] for r in words.collect()}
     assert {r.word.encode(): r.n for r in words.collect()} == counts
     last = class_model.CLASSES - 1
