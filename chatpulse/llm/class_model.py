@@ -45,9 +45,9 @@ SINGLE_WORDS, ENDINGS, CLASSES = 600, 127, 40
 ITEMS = SINGLE_WORDS + ENDINGS + 1
 END = ITEMS - 1                # the token behind every text, and before its first word
 LEAST_COUNT, ROUNDS = 5, 2     # rarer words are not moved
-FREQUENT_WORDS = 200_000       # words whose counts and classes every task knows when scoring
+FREQUENT_WORDS = 300_000       # words whose counts and classes every task knows when scoring
 KNOWN_CLASSES = 2_000_000      # words whose classes every task knows when clustering
-HELD_WORDS = 3_000_000         # words that a task gathers before it adds them up
+HELD_WORDS = 2_500_000         # words that a task gathers before it adds them up
 OTHER_CODES = 400_000          # further words whose codes a task keeps
 SLICE = 500                    # texts handled at once
 
@@ -181,14 +181,17 @@ class Groups:
         return cls(hashed[order], numbers[order], endings, size)
 
     def find(self, words: pa.Array) -> np.ndarray:
-        hashed = hashes(words)
+        return self.find_hashed(words, hashes(words))
+
+    def find_hashed(self, words: pa.Array, hashed: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.words, hashed)
         at[at == len(self.words)] = 0
         known = self.words[at] == hashed if len(self.words) else np.zeros(len(hashed), bool)
         found = np.zeros(len(hashed), np.int64)
         found[known] = self.numbers[at[known]]
-        others = words.filter(pa.array(~known)).to_pylist()
-        found[~known] = self.endings[np.fromiter(map(ending, others), np.int64, len(others))]
+        last = pc.utf8_slice_codeunits(words.filter(pa.array(~known)), -3).dictionary_encode()
+        groups = np.fromiter(map(ending, last.dictionary.to_pylist()), np.int64, len(last.dictionary))
+        found[~known] = self.endings[groups[last.indices.to_numpy()]]
         return found
 
 
@@ -268,13 +271,14 @@ def moved_words(training: DataFrame, text: str, groups: Groups, table: np.ndarra
         words, sides = coded.dictionary, rows.column(1).combine_chunks()
         owners = np.repeat(coded.indices.to_numpy(), pc.binary_length(sides).to_numpy() // 4)
         entries = np.frombuffer(b"".join(sides.to_pylist()), "<u4")
-        keys, at = np.unique(owners.astype(np.int64) * 2 * CLASSES + (entries >> 24), return_inverse=True)
-        times = np.bincount(at, entries & 0xFFFFFF).astype(np.int64)
+        side, times = entries >> 24, (entries & 0xFFFFFF).astype(np.int64)
+        n = np.bincount(owners, times * (side < CLASSES), len(words)).astype(np.int64)
+        hashed = hashes(words)
+        of, free = shared.value.find_hashed(words, hashed), (n >= LEAST_COUNT) & ~np.isin(hashed, settled)
+        chosen, place = free[owners], np.cumsum(free) - 1
+        keys, at = np.unique(place[owners[chosen]] * 2 * CLASSES + side[chosen], return_inverse=True)
         owner, beside = np.divmod(keys, 2 * CLASSES)
-        n = np.bincount(owner, times * (beside < CLASSES), len(words)).astype(np.int64)
-        of, free = shared.value.find(words), (n >= LEAST_COUNT) & ~np.isin(hashes(words), settled)
-        chosen, place = free[owner], np.cumsum(free) - 1
-        of[free] = best_classes(table, of[free], place[owner[chosen]], beside[chosen], times[chosen])
+        of[free] = best_classes(table, of[free], owner, beside, np.bincount(at, times[chosen], len(keys)))
         yield pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(of, pa.int32())], ["word", "n", "class"])
 
     return neighbours(training, text, groups).repartition("word").mapInArrow(move, "word string, n long, class int")
