@@ -19,13 +19,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.functions.text import words
 from chatpulse.operators.ranking import global_rank
 from chatpulse.session import ship_package
+from chatpulse.sources.batches import append_once
 
 
 def word_occurrences(df: DataFrame, id_col: str, cleaned_col: str) -> DataFrame:
@@ -34,23 +35,59 @@ def word_occurrences(df: DataFrame, id_col: str, cleaned_col: str) -> DataFrame:
               .where(F.col("token") != ""))
 
 
-def fit_capped_vocabulary(df: DataFrame, id_col: str, cleaned_col: str, cap: int = 5000) -> DataFrame:
+def word_statistics(df: DataFrame, id_col: str, cleaned_col: str) -> DataFrame:
+    """(token, freq, first_seen): occurrences and first place, as (row_id, position), of each word.
+
+    Counting uses partial aggregation, so hot words never gather in one task."""
+    return word_occurrences(df, id_col, cleaned_col).groupBy("token").agg(
+        F.count(F.lit(1)).alias("freq"),
+        F.min(F.struct(F.col(id_col).alias("row_id"), F.col("position"))).alias("first_seen"))
+
+
+def ranked_vocabulary(statistics: DataFrame, cap: int = 5000) -> DataFrame:
     """(token, token_id, freq): ids 1..cap-1 by frequency desc, ties by first appearance.
 
-    Counting uses partial aggregation, so hot words never gather in one task; the
-    top-(cap-1) cut is a bounded top-k, after which one ordered window numbers at most
+    The top-(cap-1) cut is a bounded top-k, after which one ordered window numbers at most
     cap-1 rows.
     """
-    occ = word_occurrences(df, id_col, cleaned_col)
-    stats = occ.groupBy("token").agg(
-        F.count(F.lit(1)).alias("freq"),
-        F.min(F.struct(F.col(id_col).alias("row_id"), F.col("position"))).alias("first_seen"))
     order = [F.col("freq").desc(), F.col("first_seen").asc()]
-    top = stats.orderBy(*order).limit(max(cap - 1, 0))
+    top = statistics.orderBy(*order).limit(max(cap - 1, 0))
     return (top.withColumn("token_id", F.row_number().over(Window.orderBy(*order)).cast("int"))
                .select("token", "token_id", F.col("freq").cast("bigint")))
 
 
+def fit_capped_vocabulary(df: DataFrame, id_col: str, cleaned_col: str, cap: int = 5000) -> DataFrame:
+    """(token, token_id, freq) of the most frequent words of ``df``; see ``ranked_vocabulary``."""
+    return ranked_vocabulary(word_statistics(df, id_col, cleaned_col), cap)
+
+
+def stored_statistics(spark: SparkSession, store: str) -> DataFrame:
+    """``word_statistics`` over all texts that ``take_texts`` has taken into ``store``."""
+    return spark.read.parquet(f"{store}/words").groupBy("token").agg(
+        F.sum("freq").alias("freq"), F.min("first_seen").alias("first_seen"))
+
+
+def take_texts(df: DataFrame, id_col: str, cleaned_col: str, store: str, batch: str, cap: int = 5000) -> DataFrame:
+    """Take new texts into the word counts in ``store``, write the vocabulary as of now there under the
+    name ``batch``, and return it.  Earlier texts aren't read again, and taking a batch twice, or
+    batches in another order, changes nothing in the end."""
+    append_once(word_statistics(df, id_col, cleaned_col), f"{store}/words", batch)
+    append_once(ranked_vocabulary(stored_statistics(df.sparkSession, store), cap), f"{store}/vocabularies", batch)
+    return stored_vocabulary(df.sparkSession, store, batch)
+
+
+def stored_vocabulary(spark: SparkSession, store: str, batch: str) -> DataFrame:
+    return spark.read.parquet(f"{store}/vocabularies/batch={batch}")
+
+
+def vocabulary_changes(spark: SparkSession, store: str, before: str, after: str) -> DataFrame:
+    """(token, old_id, new_id, freq) for the words of two stored vocabularies; ``freq`` counts all texts taken."""
+    old, new = (stored_vocabulary(spark, store, batch).select("token", F.col("token_id").alias(name))
+                for batch, name in ((before, "old_id"), (after, "new_id")))
+    return (old.join(new, "token", "full").join(stored_statistics(spark, store), "token")
+               .select("token", "old_id", "new_id", "freq"))
+
+
 def fit_full_vocabulary(token_lists: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """(token, token_id, freq) over every token: 0-based ids by freq desc, then token by code point."""
     counts = (token_lists.select(F.explode(F.col(tokens_col)).alias("token"))

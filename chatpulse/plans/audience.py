@@ -1,7 +1,8 @@
-"""How viewers feel, over comments and chat together: by searched topic, by word and by author.  Messages are labelled with the next model release (``retrained_tensors``).
+"""How viewers feel, over comments and chat together: by searched topic, by place, by
+word and by author.  Messages are labelled with the next model release (``retrained_tensors``).
 
-A message is scored once.  Where one video counts many times, because many topics found it, its
-sums are added up instead of its messages.
+A message is scored once.  Where one video counts many times, because many topics found it or many
+places lie near it, its sums are added up instead of its messages.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from chatpulse.functions.text import words
 from chatpulse.functions.timefmt import parse_utc
 from chatpulse.operators import search as S
 from chatpulse.operators.chat import distinct_messages
+from chatpulse.operators.nearby import sums_within
 from chatpulse.operators.scoring import Scorer
 from chatpulse.plans.comments import video_comments
 from chatpulse.plans.model import landed_bundle
+from chatpulse.plans.search import RADIUS_KM, current_catalogue
 from chatpulse.session import checkpoint_root
 from chatpulse.sources.tables import read_table
 
@@ -55,6 +58,22 @@ def searched_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("topic").agg(F.count("video_id").alias("n_videos"), *mood_columns()))
 
 
+def local_viewer_mood(spark: SparkSession, folder: str, radius_km: float = RADIUS_KM) -> DataFrame:
+    """(video_id, latitude, longitude, n_videos, n_messages, n_scored, mean_score, negative_share): for every
+    place a video was filmed at, how viewers of all videos filmed within ``radius_km`` feel."""
+    places = current_catalogue(spark, folder).where(
+        "latitude between -90 and 90 and longitude between -180 and 180").select("video_id", "latitude", "longitude")
+    checkpoint_root(spark)
+    places = places.checkpoint(eager=True)
+    spots = (places.join(video_sums(spark, folder, places), "video_id", "left").groupBy("latitude", "longitude")
+             .agg(F.count("*").alias("n_videos"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in SUMS]))
+    nearby = sums_within(spots, radius_km, ["n_videos", *SUMS])
+    scored = F.nullif("n_scored", F.lit(0))
+    return places.join(nearby, ["latitude", "longitude"]).select(
+        "video_id", "latitude", "longitude", "n_videos", "n_messages", "n_scored",
+        (F.col("total_score") / scored).alias("mean_score"), (F.col("n_negative") / scored).alias("negative_share"))
+
+
 def negative_driver_words(spark: SparkSession, folder: str, k: int = 10, least: int = 3) -> DataFrame:
     """(video_id, rank, word, n_negative, n_messages, score): the k words that set each video's negative
     messages apart from all its messages, of those that ``least`` negative messages hold.

@@ -1,14 +1,19 @@
 """Reports over comments and chat against row-by-row versions, and training on real rows."""
 
 import datetime as dt
+import math
+import random
 from collections import Counter, defaultdict
 
 import brute
 import pytest
 from landed_tables import data_dir
 
+from chatpulse.functions.text import clean_text
 from chatpulse.operators.bundle import ModelBundle
+from chatpulse.operators.nearby import sums_within
 from chatpulse.operators.scoring import Scorer
+from chatpulse.operators.vocabulary import fit_capped_vocabulary, stored_vocabulary, take_texts, vocabulary_changes
 from chatpulse.plans import audience, training
 from chatpulse.plans.comments import video_comments
 from chatpulse.sources.tables import read_table
@@ -108,3 +113,46 @@ def test_training_on_reviews_beats_the_majority(spark):
     _, held_out, _ = training.main_training_rows(spark, folder)
     good = held_out.groupBy("y").count().collect()
     assert last.val_accuracy > max(r["count"] for r in good) / last.n_validation + 0.05
+
+
+@pytest.mark.parametrize("radius", [100.0, 3000.0, 30_000.0])
+def test_sums_within_a_radius(spark, radius):
+    """Crowded places, and made-up ones at the poles, on the date line and on each other's edge."""
+    chance = random.Random(1)
+    spots = [(20 + chance.gauss(0, 1), 79 + chance.gauss(0, 1)) for _ in range(250)]
+    spots += [(90.0, 0.0), (89.5, 10.0), (89.6, -170.0), (-90.0, 5.0), (0.0, 180.0), (0.1, -179.9), (0.0, -180.0), (0.0, 0.0), (-0.5, 0.0)]
+    rows = [(lat, lon, 1, i * 0.5) for i, (lat, lon) in enumerate(spots)]
+
+    def apart(a, b):
+        (p1, l1), (p2, l2) = (map(math.radians, x[:2]) for x in (a, b))
+        h = math.sin((p1 - p2) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((l1 - l2) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(math.sqrt(min(h, 1)))
+
+    found = sums_within(spark.createDataFrame(rows, "latitude double, longitude double, n int, total double"), radius, ["n", "total"])
+    found = {(r.latitude, r.longitude): (r.n, r.total) for r in found.collect()}
+    assert len(found) == len(rows)
+    for a in rows:
+        near = [b for b in rows if apart(a, b) <= radius]
+        assert found[a[:2]] == (len(near), pytest.approx(sum(b[3] for b in near)))
+
+
+def test_mood_around_places(spark):
+    mood = audience.local_viewer_mood(spark, FOLDER, radius_km=30_000).collect()
+    alone = audience.local_viewer_mood(spark, FOLDER, radius_km=1e-9).collect()
+    assert len(mood) == len(alone) and {r.n_videos for r in mood} == {len(mood)}
+    assert {r.n_messages for r in mood} == {sum({(r.latitude, r.longitude): r.n_messages for r in alone}.values())}
+
+
+def test_vocabulary_from_stored_counts(spark, tmp_path):
+    reviews = read_table(spark, data_dir("sf0.01"), "reviews").select("review_id", clean_text("text").alias("cleaned"))
+    whole = {r.token: (r.token_id, r.freq) for r in fit_capped_vocabulary(reviews, "review_id", "cleaned", 300).collect()}
+    for order in ([0, 1, 2], [2, 2, 0, 1]):  # in any order, and one batch twice
+        store = f"{tmp_path}/{len(order)}"
+        for part in order:
+            last = take_texts(reviews.where(f"review_id % 3 = {part}"), "review_id", "cleaned", store, f"part-{part}", 300)
+        assert {r.token: (r.token_id, r.freq) for r in last.collect()} == whole
+    changes = {r.token: r for r in vocabulary_changes(spark, store, "part-2", "part-1").collect()}
+    first = {r.token: r.token_id for r in stored_vocabulary(spark, store, "part-2").collect()}
+    assert changes.keys() == first.keys() | whole.keys() and len(changes) > 300
+    assert all((r.old_id, r.new_id) == (first.get(t), whole.get(t, (None,))[0]) for t, r in changes.items())
+    assert all(r.freq == whole[t][1] for t, r in changes.items() if t in whole) and all(r.freq for r in changes.values())
