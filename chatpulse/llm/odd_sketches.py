@@ -42,7 +42,7 @@ from chatpulse.session import ship_package
 
 BANDS, ROWS = 40, 5
 SAMPLES, SKETCH_WORDS = BANDS * ROWS, 8        # a sketch has 64 bits a word
-SLACK, CLOSE_SLACK = 0.2, 0.12                 # how far below the threshold an estimate may lie
+SLACK = 0.2                                    # how far below the threshold an estimate may lie
 BLOCK = 512                                    # texts of a family that meet as many others at once
 KNOWN_WORDS = 300_000
 
@@ -223,7 +223,7 @@ def bridges(meetings: DataFrame, families: DataFrame, sketches: DataFrame, perce
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for roots, sketches, outside in blocks(batches):
             left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-            a, b = np.nonzero((differing_bits(sketches[left], sketches[right]) <= most_different(percent / 100 - CLOSE_SLACK))
+            a, b = np.nonzero((differing_bits(sketches[left], sketches[right]) <= most_different(percent / 100 - SLACK))
                               & (roots[left][:, None] != roots[right][None, :]))
             if len(a):
                 leader, joined = {}, []
@@ -261,7 +261,7 @@ def missed_links(signed: DataFrame, families: DataFrame, roots: DataFrame, text:
             return sets[ids[i]]
 
         differ = differing_bits(sketches[left], sketches[right])
-        a, b = np.nonzero(differ <= most_different(percent / 100 - CLOSE_SLACK))
+        a, b = np.nonzero(differ <= most_different(percent / 100 - SLACK))
         order = np.argsort(differ[a, b], kind="stable")  # the most alike first
         for i, j in zip(left[a[order]].tolist(), right[b[order]].tolist(), strict=True):
             if (x := find(leader, own_roots[i])) != (y := find(leader, own_roots[j])):
