@@ -10,8 +10,10 @@ A word adds the same amount wherever it occurs, so each is worked out once and k
 worker, up to ``KNOWN_WORDS`` of them.
 
 Defined cases: null and empty texts get the score that the bias alone gives.  Labels that
-are null are ignored; of several labels for a document the lowest counts.  Without labels
-of both kinds every score is the share of good labels, or 0.5 without any.
+are null are ignored; of several labels for a document the lowest counts, and of several
+texts under one id one is learned from.  Without labels of both kinds every score is the
+share of good labels, or 0.5 without any.  Repeated rows are scored alike, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,34 +33,42 @@ from chatpulse.session import ship_package
 
 BUCKETS, WIDTH = 1 << 16, 8
 KNOWN_WORDS = 400_000
-LONG_WORD, SLICE = 64, 1 << 16  # longer words are hashed by numpy, so many bytes at once
+LONG_WORD, SLICE = 64, 1 << 16  # longer words are hashed by numpy, so many characters at once
 
 CRC_TABLE = np.arange(256, dtype=np.uint32)
 for _ in range(8):
     CRC_TABLE = np.where(CRC_TABLE & 1, CRC_TABLE >> 1 ^ np.uint32(0xEDB88320), CRC_TABLE >> 1)
 
 
-def run_buckets(part: np.ndarray, n: int) -> np.ndarray:
-    """Buckets of all runs of ``n`` bytes in ``part``: their CRC-32, as for short words."""
-    crc = np.full(len(part) - n + 1, 0xFFFFFFFF, np.uint32)
-    for i in range(n):
-        crc = CRC_TABLE[(crc ^ part[i:i + len(crc)]) & 0xFF] ^ crc >> 8
+def run_buckets(part: str, n: int) -> np.ndarray:
+    """Buckets of all runs of ``n`` characters in ``part``: their CRC-32, as for short words."""
+    spelt = np.frombuffer(part.encode(), np.uint8)
+    starts = np.append(np.flatnonzero(spelt & 0xC0 != 0x80), len(spelt))
+    at, sizes = starts[:-n], starts[n:] - starts[:-n]
+    crc = np.full(len(at), 0xFFFFFFFF, np.uint32)
+    for i in range(sizes.max()):
+        longer = sizes > i
+        old = crc[longer]
+        crc[longer] = CRC_TABLE[(old ^ spelt[at[longer] + i]) & 0xFF] ^ old >> 8
     return ~crc % BUCKETS
 
 
 def subword_buckets(word: str) -> Iterator[list[int] | np.ndarray]:
     """Buckets of ``word`` and of every run of characters in it, in parts of bounded size."""
-    framed = f"<{word}>".encode()
-    out = [zlib.crc32(framed) % BUCKETS]
+    framed = f"<{word}>"
+    spelt = framed.encode()
+    out = [zlib.crc32(spelt) % BUCKETS]
     if len(framed) <= LONG_WORD:
+        plain = len(spelt) == len(framed)  # a byte for each character
         for n in (3, 4, 5):
-            out += [zlib.crc32(framed[i:i + n]) % BUCKETS for i in range(len(framed) - n + 1)]
+            places = range(len(framed) - n + 1)
+            runs = [spelt[i:i + n] for i in places] if plain else [framed[i:i + n].encode() for i in places]
+            out += [zlib.crc32(r) % BUCKETS for r in runs]
     yield out
     if len(framed) > LONG_WORD:
-        whole = np.frombuffer(framed, np.uint8)
         for n in (3, 4, 5):
-            for first in range(0, len(whole) - n + 1, SLICE):
-                yield run_buckets(whole[first:first + SLICE + n - 1], n)
+            for first in range(0, len(framed) - n + 1, SLICE):
+                yield run_buckets(framed[first:first + SLICE + n - 1], n)
 
 
 def bag_of(text: str | None) -> np.ndarray:
@@ -144,7 +154,7 @@ def fit_quality_model(spark: SparkSession, docs: DataFrame, labels: DataFrame, t
         return texts.map(lambda t: bag_of(t).astype("<i4").tobytes(), na_action=None)
 
     rows = (docs.select(key, text).join(F.broadcast(chosen), key).select(key, "good", bag(text).alias("bag"))
-            .limit(2 * most).toPandas().sort_values(key, kind="stable"))
+            .groupBy(key, "good").agg(F.min("bag").alias("bag")).toPandas().sort_values(key))
     filled = [(np.frombuffer(b, "<i4").reshape(2, -1), g) for b, g in zip(rows.bag, rows.good, strict=True) if b]
     return train([tuple(b) for b, _ in filled], np.array([g for _, g in filled], np.int64))
 

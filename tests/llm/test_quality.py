@@ -55,12 +55,12 @@ def test_classifier_on_held_out_labels(spark, corpus):
 def test_long_words_count_in_full():
     """A run of made-up junk weighs as much as all the subwords in it."""
     junk = "".join(chr(33 + i * i % 89) for i in range(70_000))
-    texts = ["some plain words " * 5 + junk, "一二三四五六七八九十" * 4 + " end", "short"]
+    texts = ["some plain words " * 5 + junk, "一二三四五六七八九十" * 4 + " end", "naïve 😀été " + "一é😀x" * 20_000, "short"]
     weights = np.random.default_rng(1).normal(0.3, 1, quality_classifier.BUCKETS)
     for text, score in zip(texts, next(quality_classifier.QualityModel(weights, 0.1).scores(iter([pd.Series(texts)])))):
-        framed = [f"<{w}>".encode() for w in WORD.findall(text)]
+        framed = [f"<{w}>" for w in WORD.findall(text)]
         runs = framed + [w[i:i + n] for w in framed for n in (3, 4, 5) for i in range(len(w) - n + 1)]
-        expected = Counter(zlib.crc32(r) % quality_classifier.BUCKETS for r in runs)
+        expected = Counter(zlib.crc32(r.encode()) % quality_classifier.BUCKETS for r in runs)
         assert score == pytest.approx(1 / (1 + math.exp(-weights[[*expected.elements()]].mean() - 0.1)))
         found = quality_classifier.bag_of(text).reshape(2, -1)
         assert dict(found.T.tolist()) == expected
