@@ -2,11 +2,14 @@
 
 The model file is parsed and rebuilt: its normaliser, the mark that stands for spaces, its
 pieces with their scores (a unigram model, or the merges of a byte-pair model) and the
-bytes that spell unknown characters.  Whole batches are encoded by several threads.  Each
-task checks its first texts against the ``sentencepiece`` library and stops if ids differ.
+bytes that spell unknown characters.  Whole batches are encoded by several threads.  A text
+is encoded run by run: a run is a word with the spaces before it, and no piece reaches over
+its end.  Every new run is checked against the ``sentencepiece`` library, and the task stops
+if ids differ.
 
 Defined cases: null counts as empty, and empty texts have no ids.  Strings of special
-tokens inside a text are ordinary text.  Repeated rows are encoded alike.
+tokens inside a text are ordinary text.  Repeated rows are encoded alike, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -62,8 +65,12 @@ class PieceCodec:
     """Encodes and decodes batches of whole texts."""
 
     def __init__(self, model: bytes) -> None:
+        from sentencepiece import SentencePieceProcessor
+
         self.tokenizer, self.spec, self.scores = rebuilt_tokenizer(model)
-        self.model, self.known = model, {}
+        if any(MARK in p.lstrip(MARK) for p in self.scores):
+            raise ValueError("pieces must not reach over a word start")
+        self.library, self.known = SentencePieceProcessor(model_proto=model), {}
         marks = {len(p): (self.tokenizer.token_to_id(p), score) for p, score in self.scores.items() if not p.strip(MARK)}
         self.mark = marks[1][0] if 1 in marks else None
         self.alike = {n: i for n, (i, _) in marks.items()} if len(marks) > 2 and len({s for _, s in marks.values()}) == 1 else {}
@@ -98,6 +105,7 @@ class PieceCodec:
             if spare and ids[0] == self.mark:
                 ids, spare = ids[1:], spare + 1
             self.known[run] = np.array(self.spaces(spare) + ids, "<u4").tobytes()
+        self.verify(new)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, one)), "<u4") for one in runs]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
@@ -105,14 +113,14 @@ class PieceCodec:
         texts = [b"".join(map(self.spelt.__getitem__, i.tolist())).decode("utf-8", "replace") for i in ids]
         return [t[1:] if self.spec.add_dummy_prefix else t for t in texts]
 
-    def verify(self, texts: list[str]) -> None:
-        """Raises if the ``sentencepiece`` library gives other ids for one of ``texts``."""
-        from sentencepiece import SentencePieceProcessor
-
-        theirs = SentencePieceProcessor(model_proto=self.model).encode(texts, num_threads=1)
-        for text, ours, other in zip(texts, self.encode(texts), theirs, strict=True):
-            if ours.tolist() != other:
-                raise ValueError(f"ids differ from the model's own for {text[:80]!r}")
+    def verify(self, runs: list[str]) -> None:
+        """Raises if the ``sentencepiece`` library gives other ids for one of ``runs``."""
+        prefix = MARK * self.spec.add_dummy_prefix  # the library adds it itself
+        runs = [r for r in runs if r != prefix]     # and has no text that gives it alone
+        theirs = self.library.encode([r.removeprefix(prefix).replace(MARK, " ") for r in runs], num_threads=1)
+        for run, ids in zip(runs, theirs, strict=True):
+            if self.known[run] != np.array(ids, "<u4").tobytes():
+                raise ValueError(f"ids differ from the model's own for {run[:80]!r}")
 
 
 @cache
@@ -120,23 +128,20 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encoded_texts(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_id",
-                  verified: int = 20) -> DataFrame:
+def encoded_texts(spark: SparkSession, docs: DataFrame, model: bytes, text: str = "text",
+                  key: str = "doc_id") -> DataFrame:
     """For each row of ``docs`` its key, the ``ids`` of its whole text, their number, their
     CRC-32 as little-endian 32-bit numbers, and ``round_trip``: whether decoding them gives
-    the text again.  Each task verifies its first ``verified`` texts."""
+    the text again."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, checked = _codec(shared.value), False
+        codec = _codec(shared.value)
         for whole in batches:
             for first in range(0, whole.num_rows, SLICE):
                 batch = whole.slice(first, SLICE)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                if not checked:
-                    codec.verify(texts[:verified])
-                    checked = True
                 ids = codec.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).cast(pa.int64()), pa.array(ids, pa.list_(pa.int32())),

@@ -7,16 +7,17 @@ bounded by the longest piece, so it fits a finite state.  Each transition carrie
 change in the number of tokens; the sum over a text is its token count.
 
 Texts are laid end to end and cut into chunks that all run at once, one character per
-step.  A word start (or a character the vocabulary lacks) leads every state to the same
-next one.  Behind its first word start a chunk's result is therefore final, whatever
-state it is entered in; a scan over the chunks then composes their maps by running
-the few characters before that point from the state the chunk before them ends in.
+step, first from the start state.  What a chunk does from other states is a map from entry
+to end state.  Only states that the chunk before can end in are entered, and such a run
+stops where it meets the first one, mostly within a word.  A parallel prefix scan composes
+the maps pairwise and so finds the state in which each chunk is really entered.
 
 States and transitions are built when a text first needs them and kept by the worker,
 up to ``STATE_LIMIT``; beyond it the worker starts a fresh table.
 
 Defined cases: null and empty texts have no tokens; strings of special tokens inside a
-text are ordinary text; nothing is cut off, whatever the length.
+text are ordinary text; nothing is cut off, whatever the length.  Repeated rows are counted
+alike, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -233,37 +234,58 @@ class TokenTransducer:
         symbols[ends - 1] = 0
         n = -(-len(symbols) // CHUNK)
         symbols = np.concatenate([symbols, np.zeros(n * CHUNK - len(symbols), np.int32)])
-        changes, final = self._run_chunks(symbols, n)
-        self._compose(symbols, changes, final, n)
+        changes = self._run_chunks(np.ascontiguousarray(symbols.reshape(n, CHUNK).T), n).T.reshape(-1)
         return np.add.reduceat(changes, np.r_[0, ends[:-1]], dtype=np.int64).tolist()
 
-    def _run_chunks(self, symbols: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """All chunks at once from the start state: the changes, and each chunk's last state."""
-        columns = np.ascontiguousarray(symbols.reshape(n, CHUNK).T)
-        changes, states = np.empty((CHUNK, n), np.int8), np.full(n, self.start, np.int64)
+    def _run_chunks(self, symbols: np.ndarray, n: int) -> np.ndarray:
+        """Changes in tokens at each step (row) of each chunk (column)."""
+        changes, states = np.empty((CHUNK, n), np.int8), np.empty((CHUNK, n), np.int32)
+        now = np.full(n, self.start, np.int64)
         for i in range(CHUNK):
-            at = self._find(states * self.width + columns[i])
-            states = self.next[at].astype(np.int64)
-            changes[i] = self.change[at]
-        return np.ascontiguousarray(changes.T).reshape(-1), states
-
-    def _compose(self, symbols: np.ndarray, changes: np.ndarray, final: np.ndarray, n: int) -> None:
-        """Enter each chunk in the state that the one before it ends in, up to its first reset."""
-        starts = (symbols == self.mark) & np.r_[True, symbols[:-1] != self.mark]
-        resets = (starts | (symbols < 5)).reshape(n, CHUNK)
-        heads = np.where(resets.any(axis=1), resets.argmax(axis=1), CHUNK)
-        for chunk in np.flatnonzero(heads).tolist():
-            if not chunk:
-                continue  # a text begins here
-            state, first = int(final[chunk - 1]), chunk * CHUNK
-            for i in range(first, first + int(heads[chunk])):
-                at = self._slot(state * self.width + int(symbols[i]))
-                state, changes[i] = int(self.next[at]), self.change[at]
-            if heads[chunk] == CHUNK:
-                final[chunk] = state
-
-    def _slot(self, key: int) -> int:
-        return int(self._find(np.array([key], np.int64))[0])
+            at = self._find(now * self.width + symbols[i])
+            now, changes[i] = self.next[at].astype(np.int64), self.change[at]
+            states[i] = now
+        entered = self._entry_states(symbols, states)
+        moved = np.flatnonzero(entered != self.start)
+        self._run_again(symbols, states, moved, entered[moved], changes)
+        return changes
+
+    def _run_again(self, symbols: np.ndarray, states: np.ndarray, chunks: np.ndarray, entries: np.ndarray,
+                   changes: np.ndarray | None = None) -> np.ndarray:
+        """End states of ``chunks`` entered in ``entries``; puts what differs into ``changes``."""
+        ends, live, now = states[-1, chunks].astype(np.int64), np.arange(len(chunks)), entries
+        for i in range(CHUNK):
+            if not len(live):
+                break
+            at = self._find(now * self.width + symbols[i, chunks[live]])
+            now = self.next[at].astype(np.int64)
+            if changes is not None:
+                changes[i, chunks[live]] = self.change[at]
+            apart = now != states[i, chunks[live]]
+            live, now = live[apart], now[apart]
+        ends[live] = now
+        return ends
+
+    def _entry_states(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The state in which each chunk is entered when all follow one another."""
+        n = states.shape[1]
+        entries = new = np.arange(n) << 32 | self.start  # all maps in one table: chunk and entry state
+        ends = new_ends = states[-1].astype(np.int64)
+        while True:
+            new = np.setdiff1d((new >> 32) + 1 << 32 | new_ends, entries)
+            new = new[new >> 32 < n]
+            if not len(new):
+                break
+            new_ends = self._run_again(symbols, states, new >> 32, new & 0xFFFFFFFF)
+            entries, ends = np.append(entries, new), np.append(ends, new_ends)
+        order = np.argsort(entries)
+        entries, ends = entries[order], ends[order]
+        # where each entry leads, at first one chunk on, then two, four and so forth
+        leads = np.minimum(np.searchsorted(entries, (entries >> 32) + 1 << 32 | ends), len(entries) - 1)
+        path = np.searchsorted(entries, [self.start])
+        while len(path) < n:
+            path, leads = np.append(path, leads[path]), leads[leads]
+        return entries[path[:n]] & 0xFFFFFFFF
 
 
 _READY: dict[int, TokenTransducer] = {}

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -18,12 +19,32 @@ def test_counts_and_ids_equal_the_library(spark, docs, tokenizers):
     assert sorted(map(str, counts.collect())) == sorted(
         f"Row(doc_id={r.doc_id}, n_bytes={len((r.text or '').encode())}, n_tokens={len(i)}, over_limit={len(i) > 50})"
         for r, i in zip(rows, ids))
-    coded = piece_codec.encoded_texts(spark, docs, model, verified=100).collect()
+    coded = piece_codec.encoded_texts(spark, docs, model).collect()
     assert sorted((str(r.doc_id), r.ids) for r in coded) == sorted((str(r.doc_id), i) for r, i in zip(rows, ids))
     marked = {r.doc_id for r in rows if "▁" in (r.text or "")}  # the mark itself decodes to a space
     assert all(r.round_trip != (r.doc_id in marked) for r in coded)
 
 
+def test_texts_without_spaces(tokenizers):
+    """Chunks of such texts are entered in the middle of a word, over and over in other states."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizers)
+    draw = np.random.default_rng(5).integers
+    texts = ["x" * 20_001, "=" * 3_001, "aaab" * 3_000, "日本語" * 2_000, "", "1234567890" * 700, " " * 3_000,
+             "".join(map(chr, draw(97, 107, 30_000))), "".join(map(chr, draw(33, 900, 10_000)))]
+    counter = token_transducer.TokenTransducer(token_transducer.merge_ranks(model))
+    expected = [len(i) for i in SentencePieceProcessor(model_proto=model).encode(texts)]
+    assert counter.counts(texts) == expected
+    assert counter.counts(texts[::-1]) == expected[::-1]
+
+
+def test_ids_unlike_the_library_are_refused(tokenizers):
+    codec = piece_codec.PieceCodec(tokenizer_file("piece_bpe_32k.model", tokenizers))
+    codec.encode(["one two"])
+    codec.spaces = lambda n: [7] * n  # a fault made up for the test
+    with pytest.raises(ValueError, match="ids differ"):
+        codec.encode(["one two", "one     two"])
+
+
 def test_packing_covers_every_token_once(spark, docs, tokenizers):
     definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
     distinct = docs.filter("doc_id is not null").dropDuplicates(["doc_id"]).cache()
