@@ -9,7 +9,7 @@ from chatpulse.session import checkpoint_root
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                num_partitions: int | None = None, start: int = 0) -> DataFrame:
+                num_partitions: int | None = None, start: int = 0, kind: str = "int") -> DataFrame:
     """Add a dense 0-based (or ``start``-based) position in ``order``, which must be a total order.
 
     Plan: range-partition on the sort key (sampled bounds, even partitions), sort
@@ -33,5 +33,14 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-                 .withColumn(rank_col, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("int"))
+                 .withColumn(rank_col, (F.col("_offset") + F.col("_local") + F.lit(start)).cast(kind))
                  .drop("_part", "_offset", "_local"))
+
+
+def rank_within(df: DataFrame, group: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Add each row's position from 1 within its ``group`` (never null).  The rows of a large
+    group are ranked by many tasks."""
+    ranked = global_rank(df, [F.col(group), *order], "_rank", kind="bigint")
+    firsts = ranked.groupBy(group).agg(F.min("_rank").alias("_first"))
+    return (ranked.join(firsts, group).withColumn(rank_col, F.col("_rank") - F.col("_first") + 1)
+            .drop("_rank", "_first"))

@@ -97,7 +97,7 @@ def collect_live_chat(spark: SparkSession, folder: str, store: TopicStore | None
     store = store or TopicStore("parquet", f"{base}/topics")
     stream = read_table_stream(spark, folder, "chat_records")
     SC.publish_chat(spark, stream, f"{base}/messages", store, INPUT_TOPIC, f"{base}/checkpoint", trigger)
-    return read_batches(spark, f"{base}/messages").drop("batch_id")
+    return read_batches(spark, f"{base}/messages").drop("batch_id", "received_at")
 
 
 def video_minute_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def publish_chat(spark: SparkSession, stream: DataFrame, messages_path: str, sto
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch, batch_id, f"{messages_path.rstrip('/')}-seen")
-        messages = canonical_chat(fresh).drop("received_at").withColumn("value", encode_payload("text")).persist()
+        messages = canonical_chat(fresh).withColumn("value", encode_payload("text")).persist()
         overwrite_batch(messages, messages_path, batch_id)
         publish(as_records(messages, topic, "value"), store, topic, batch_name(batch, batch_id))
         messages.unpersist()
