@@ -101,21 +101,17 @@ def fetch_comment_pages(video_ids: DataFrame, fetch: Callable[[str, str | None],
     ``nextPageToken``; a chain ends when the token is absent (or repeats).
     """
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for vid in batch[id_col]:
-                token, seen, index = None, set(), 0
-                while True:
-                    response = fetch(vid, token) or {}
-                    nxt = response.get("nextPageToken")
-                    rows.append((vid, index, token, nxt, pd.Timestamp.now(tz="UTC"),
-                                 json.dumps(response.get("items") or [])))
-                    if not nxt or nxt in seen:
-                        break
-                    seen.add(nxt)
-                    token, index = nxt, index + 1
-            yield pd.DataFrame(rows, columns=["video_id", "page_index", "page_token", "next_page_token",
-                                              "fetched_at", "items_json"])
+        for vid in (v for batch in batches for v in batch[id_col]):
+            token, seen, index = None, set(), 0
+            while True:  # a page is passed on before the next one is asked for
+                response = fetch(vid, token) or {}
+                nxt = response.get("nextPageToken")
+                yield pd.DataFrame([(vid, index, token, nxt, pd.Timestamp.now(tz="UTC"), json.dumps(response.get("items") or []))],
+                                   columns=["video_id", "page_index", "page_token", "next_page_token", "fetched_at", "items_json"])
+                if not nxt or nxt in seen:
+                    break
+                seen.add(nxt)
+                token, index = nxt, index + 1
 
     schema = ("video_id string, page_index int, page_token string, next_page_token string, "
               "fetched_at timestamp, items_json string")
