@@ -45,3 +45,14 @@ def test_no_chats(spark):
     path = scratch_path(spark, "watching")
     nobody = spark.createDataFrame([], "video_id string")
     assert follow_chats(spark, nobody, ask_each(client(1)), path, TopicStore("parquet", f"{path}/topics"), "in").isEmpty()
+
+
+def test_a_round_takes_many_answers_from_a_long_chat(spark):
+    path = scratch_path(spark, "watching")
+    store = TopicStore("parquet", f"{path}/topics")
+    videos = spark.createDataFrame([("a",), ("b",), ("c",)], "video_id string")
+    ask = ask_each(client(1), most=4)  # "a" needs six answers
+    assert collect_answers(spark, videos, ask, f"{path}/answers", rounds=1) == 1
+    assert collect_answers(spark, videos, ask, f"{path}/answers") == 1
+    found = in_turn(follow_chats(spark, videos, ask, path, store, "in")).collect()
+    assert sorted((r.message_id, r.video_id, r.turn, r.text) for r in found) == EXPECTED
