@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 import brute
+from chatpulse.operators import network
 from chatpulse.operators.network import network_from_tensors, predict
 from chatpulse.plans import model as M
 from landed_tables import data_dir
@@ -19,6 +20,34 @@ def test_batched_forward_equals_row_by_row():
     assert abs(got[0] - 1 / (1 + np.exp(-w["dense_bias"][0, 0]))) < 1e-12
 
 
+def test_leading_padding_runs_once(monkeypatch):
+    _, w = brute.load_bundle(data_dir("sf0.001"))
+    taken, step = [], network._Runner.step
+    monkeypatch.setattr(network._Runner, "step", lambda run, ids: taken.append(len(ids)) or step(run, ids))
+    seqs = [[0] * (40 - n) + list(range(1, n + 1)) for n in (0, 1, 2, 5)] * 3
+    assert np.allclose(predict(network_from_tensors(w), seqs), [brute.forward(s, w) for s in seqs], atol=1e-12)
+    assert sum(taken) == 40 + 3 * (1 + 2 + 5)
+
+
+def test_texts_of_several_batches_are_scored_in_order(spark):
+    # made-up comments, some of them empty or missing
+    texts = ["good", None, "bad film", "", "a very good film", "bad", None, "good good"]
+    scorer = M.Scorer(spark, M.landed_bundle(spark, data_dir("sf0.001")))
+
+    def scores():
+        rows = scorer.score_texts(spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1), "text").collect()
+        return {r.n: r.score for r in rows}
+
+    together, setting = scores(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        assert scores() == together
+    finally:
+        spark.conf.set(setting, given)
+    assert [n for n, score in sorted(together.items()) if score is None] == [1, 3, 6]
+
+
 def test_scored_reviews_match_row_by_row(spark):
     folder = data_dir("odd")
     lookup, w = brute.load_bundle(folder)
