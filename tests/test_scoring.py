@@ -1,9 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 import brute
 from chatpulse.operators import network
+from chatpulse.operators.bundle import WORD_COUNT_PADDING, left_padding
 from chatpulse.operators.network import network_from_tensors, predict
+from chatpulse.operators.scoring import _serving_ids
 from chatpulse.plans import model as M
 from landed_tables import data_dir
 
@@ -29,6 +32,15 @@ def test_leading_padding_runs_once(monkeypatch):
     assert sum(taken) == 40 + 3 * (1 + 2 + 5)
 
 
+def test_texts_are_encoded_side_by_side():
+    texts = pa.array(["good bad good", "unheard", "bad unheard good bad"])   # made-up comments
+    given = texts, pa.array(["good", "bad"]), np.array([7, 9], np.int32)
+    ids, sizes = _serving_ids(*given, WORD_COUNT_PADDING)
+    assert ids.tolist() == [7, 9, 7, 0, 9, 7, 9, 0] and sizes.tolist() == [3, 1, 4]
+    ids, sizes = _serving_ids(*given, left_padding(2))
+    assert ids.tolist() == [9, 7, 0, 0, 7, 9] and sizes.tolist() == [2, 2, 2]
+
+
 def test_texts_of_several_batches_are_scored_in_order(spark):
     # made-up comments, some of them empty or missing
     texts = ["good", None, "bad film", "", "a very good film", "bad", None, "good good"]
