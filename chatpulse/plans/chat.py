@@ -27,9 +27,15 @@ def scored_chat(spark: SparkSession, folder: str) -> DataFrame:
     return scorer.score_texts(messages, "message")
 
 
+def labelled_chat(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct chat messages with the sentiment that their scores give, but without scores."""
+    scorer = Scorer(spark, landed_bundle(spark, folder))
+    return scorer.label_texts(C.distinct_messages(read_table(spark, folder, "chat_records")), "message")
+
+
 def sentiment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """(video_id, sentiment, n, share) over distinct, scored chat messages."""
-    return C.breakdown(scored_chat(spark, folder), ["video_id"]).select("video_id", "sentiment", "n", "share")
+    return C.breakdown(labelled_chat(spark, folder), ["video_id"]).select("video_id", "sentiment", "n", "share")
 
 
 def sentiment_timeline(spark: SparkSession, folder: str, width_s: int = HOUR,
@@ -188,8 +194,8 @@ def negative_spike_alerts(spark: SparkSession, folder: str, min_messages: int =
     above it.  The trailing window runs over the hourly table, which holds one row per
     video-hour, so even the busiest video's window is bounded by its hours.
     """
-    scored = C.with_windows(scored_chat(spark, folder), HOUR).where(
-        F.col("ts").isNotNull() & F.col("score").isNotNull())
+    scored = C.with_windows(labelled_chat(spark, folder), HOUR).where(
+        F.col("ts").isNotNull() & (F.col("sentiment") != "NA"))
     hourly = scored.groupBy("video_id", "window_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("sentiment") == "Negative", 1).otherwise(0)).alias("neg"))

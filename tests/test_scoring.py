@@ -3,10 +3,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import brute
-from chatpulse.operators import network
+from chatpulse.operators import network, scoring
 from chatpulse.operators.bundle import WORD_COUNT_PADDING, left_padding
-from chatpulse.operators.network import network_from_tensors, predict
-from chatpulse.operators.scoring import _serving_ids
+from chatpulse.operators.network import network_from_tensors, predict, predict_joined
+from chatpulse.operators.scoring import Scorer, _serving_ids
 from chatpulse.plans import model as M
 from landed_tables import data_dir
 
@@ -102,7 +102,6 @@ def test_bundle_round_trip(spark):
 
 def test_trained_bundle_loads_and_scores(spark):
     from chatpulse.operators.bundle import ModelBundle
-    from chatpulse.operators.scoring import Scorer
     from chatpulse.plans import training as TR
     from chatpulse.session import scratch_path
     folder = data_dir("sf0.001")
@@ -117,3 +116,32 @@ def test_trained_bundle_loads_and_scores(spark):
     assert len(scored) == 88
     assert all((r.score is None) == (r.sentiment == "NA") for r in scored)
     assert all(r.score is None or 0 < r.score < 1 for r in scored)
+
+
+def test_labels_near_a_threshold_come_from_exact_scores(monkeypatch):
+    _, w = brute.load_bundle(data_dir("sf0.001"))
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 30, size=200)
+    ids = rng.integers(0, 5000, size=sizes.sum())
+    net, rough = network_from_tensors(w), network_from_tensors(w, np.float32)
+    exact = predict_joined(net, ids, sizes)
+    off = predict_joined(rough, ids, sizes) - exact
+    assert 0 < np.abs(off).max() < 1e-6
+    # thresholds that single precision puts on the wrong side of a score
+    thresholds = tuple(exact[i] + off[i] / 2 for i in np.argsort(-np.abs(off))[:2])
+    runs = []
+    monkeypatch.setattr(scoring, "predict_joined", lambda n, i, s: runs.append((n, len(s))) or predict_joined(n, i, s))
+    found = scoring.predict_sides(rough, net, ids, sizes, thresholds)
+    for threshold in thresholds:
+        assert ((found < threshold) == (exact < threshold)).all()
+    assert runs[0] == (rough, 200) and runs[1][0] is net and 2 <= runs[1][1] < 200
+
+
+def test_labels_equal_those_of_scores(spark):
+    folder = data_dir("sf0.01")
+    scorer = Scorer(spark, M.landed_bundle(spark, folder, "retrained_tensors"))
+    texts = spark.read.parquet(f"{folder}/chat_records.parquet").select("id", "message")
+    scored = scorer.score_texts(texts, "message").drop("score")
+    labelled = scorer.label_texts(texts, "message")
+    assert labelled.columns == scored.columns and labelled.select("sentiment").distinct().count() == 4
+    assert labelled.exceptAll(scored).isEmpty() and scored.exceptAll(labelled).isEmpty()
