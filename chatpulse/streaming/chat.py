@@ -87,8 +87,8 @@ def windowed_counts(spark: SparkSession, stream: DataFrame, scorer: Scorer, out_
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch, batch_id, f"{out_path.rstrip('/')}-seen")
-        scored = scorer.score_texts(fresh, "message", keep=[*keys, "window_start", "message"])
-        counts = scored.groupBy(*keys, "window_start", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+        labelled = scorer.label_texts(fresh, "message", keep=[*keys, "window_start", "message"])
+        counts = labelled.groupBy(*keys, "window_start", "sentiment").agg(F.count(F.lit(1)).alias("n"))
         overwrite_batch(counts, out_path, batch_id)
 
     run_batches(timed, write, checkpoint, trigger)
