@@ -32,10 +32,17 @@ def scored_records(records: DataFrame, scorer: Scorer) -> DataFrame:
                          encode_result(F.col("text"), F.col("sentiment")).alias("value"))
 
 
+def labelled_records(records: DataFrame, scorer: Scorer) -> DataFrame:
+    """Topic records -> (partition, offset, text, sentiment, value), labelled as by ``scored_records``."""
+    decoded = records.select("partition", "offset", decode_payload("value").alias("text"))
+    return scorer.label_texts(decoded, "text").drop("cleaned").withColumn("value", encode_result(F.col("text"), F.col("sentiment")))
+
+
 @dataclass
 class ScoringOutputs:
-    """Where a scoring stream writes: the scored table and the result topic."""
-    scored_path: str
+    """Where a scoring stream writes: the scored table and the result topic.  Without a path for the
+    table, records are labelled and published only, which takes less time than scoring them."""
+    scored_path: str | None
     results: TopicStore
     result_topic: str = "results"
 
@@ -45,11 +52,12 @@ def start_scoring(spark: SparkSession, source: DataFrame, scorer: Scorer, output
                   keep_running: bool = False) -> StreamingQuery:
     """Run the scoring stream over ``source`` (a streaming DataFrame of topic records).
     With ``echo``, the size and the first ``echo_rows`` results of each batch are printed."""
-    scored = scored_records(source, scorer)
+    scored = (scored_records if outputs.scored_path else labelled_records)(source, scorer)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        overwrite_batch(batch, outputs.scored_path, batch_id)
+        if outputs.scored_path:
+            overwrite_batch(batch, outputs.scored_path, batch_id)
         publish(as_records(batch, outputs.result_topic, "value"), outputs.results, outputs.result_topic,
                 batch_name(batch, batch_id))
         if echo:
@@ -68,7 +76,7 @@ def running_counts(spark: SparkSession, source: DataFrame, scorer: Scorer, count
                    checkpoint: str, trigger: str | None = None) -> DataFrame:
     """Complete-mode totals per sentiment label.  Every micro-batch adds a table of its own to
     ``counts_path``, so that readers always find the latest one whole; see ``latest_counts``."""
-    totals = scored_records(source, scorer).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
+    totals = labelled_records(source, scorer).groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_once(batch.coalesce(1), counts_path, f"{batch_id:012}")

@@ -43,6 +43,16 @@ def test_chat_flows_through_topics_into_the_index(spark, tmp_path, trigger):
     assert len({r.message_id for r in found}) == len(sent)
 
 
+def test_labels_are_published_without_scores(spark, tmp_path):
+    folder, store = data_dir("sf0.001"), TopicStore(path=f"{tmp_path}/topics")
+    scorer = Scorer(spark, landed_bundle(spark, folder, "retrained_tensors"))
+    scoring.start_scoring(spark, read_table_stream(spark, folder, "feed_records"), scorer,
+                          scoring.ScoringOutputs(None, store), f"{tmp_path}/progress")
+    scored = scoring.scored_records(read_table(spark, folder, "feed_records"), scorer)
+    published = [bytes(r.value) for r in read_topic(spark, store, "results").collect()]
+    assert Counter(published) == Counter(r.value.encode() for r in scored.collect())
+
+
 def test_records_of_a_folder_topic_have_places_of_their_own(spark, tmp_path):
     store = TopicStore(path=str(tmp_path))
     texts = spark.range(50).select(F.col("id").cast("string").alias("t")).repartition(3)
