@@ -32,6 +32,18 @@ def test_leading_padding_runs_once(monkeypatch):
     assert sum(taken) == 40 + 3 * (1 + 2 + 5)
 
 
+def test_common_first_ids_run_once(monkeypatch):
+    _, w = brute.load_bundle(data_dir("sf0.001"))
+    taken, step = [], network._Runner.step
+    monkeypatch.setattr(network._Runner, "step", lambda run, ids: taken.append(len(ids)) or step(run, ids))
+    seqs = [[first, *range(1, n)] for first in (7, 9) for n in (1, 2, 3, 6)] + [[], [0, 0], [0, 5]]
+    for dtype, off in ((np.float64, 1e-12), (np.float32, 1e-6)):
+        taken.clear()
+        assert np.allclose(predict(network_from_tensors(w, dtype), seqs, max_rows=4), [brute.forward(s, w) for s in seqs], atol=off)
+        # both first ids, what follows them, two zeros, and the id behind one zero
+        assert sum(taken) == 2 + 2 * (1 + 2 + 5) + 2 + 1
+
+
 def test_texts_are_encoded_side_by_side():
     texts = pa.array(["good bad good", "unheard", "bad unheard good bad"])   # made-up comments
     given = texts, pa.array(["good", "bad"]), np.array([7, 9], np.int32)
