@@ -136,6 +136,15 @@ def test_sums_within_a_radius(spark, radius):
         assert found[a[:2]] == (len(near), pytest.approx(sum(b[3] for b in near)))
 
 
+def test_places_are_not_copied_for_empty_cubes(spark, monkeypatch):
+    rows = [(10.0 * i, 20.0 * i, 1) for i in range(5)]   # made-up places, far from each other
+    spots = spark.createDataFrame(rows, "latitude double, longitude double, n int")
+    sizes, join = [], type(spots).join
+    monkeypatch.setattr(type(spots), "join", lambda left, *given: sizes.append(left.count()) or join(left, *given))
+    assert sorted(map(tuple, sums_within(spots, 100.0, ["n"]).collect())) == rows
+    assert max(sizes) == len(rows)
+
+
 def test_mood_around_places(spark):
     mood = audience.local_viewer_mood(spark, FOLDER, radius_km=30_000).collect()
     alone = audience.local_viewer_mood(spark, FOLDER, radius_km=1e-9).collect()
